@@ -36,6 +36,7 @@ def _piece_aggs(with_points: bool) -> list[Column]:
         F.count(F.lit(1)).alias("n_points"),
         F.min("timestamp").alias("start_ts"),
         F.max("timestamp").alias("end_ts"),
+        F.min("time_ms").alias("start_ms"),
         F.min("seq").alias("start_seq"),
         F.bool_or("is_last").alias("is_last"),
         F.min("latitude").alias("min_lat_f"),
@@ -55,6 +56,7 @@ def _merge_aggs(with_points: bool) -> list[Column]:
         F.sum("n_points").alias("n_points"),
         F.min("start_ts").alias("start_ts"),
         F.max("end_ts").alias("end_ts"),
+        F.min("start_ms").alias("start_ms"),
         F.min("start_seq").alias("start_seq"),
         F.bool_or("is_last").alias("is_last"),
         F.min("min_lat_f").alias("min_lat_f"),
@@ -73,7 +75,8 @@ def collect_segments(
 ) -> DataFrame:
     """One row per (key, segment) with its ordered points and statistics.
 
-    Columns: keys, segment, n_points, start_ts, end_ts, start_seq, is_last,
+    Columns: keys, segment, n_points, start_ts, end_ts, start_ms (time of the
+    first point in milliseconds), start_seq, is_last,
     min/max of the float32 coordinates widened to double, and ``points``
     when ``with_points``.  Nothing is dropped here.
     """

@@ -25,6 +25,7 @@ from tripline.sources.files import (
     check_fixes_format,
     check_trajectory_format,
     join_path,
+    path_exists,
     scan_csv,
     scan_staged,
     scan_trajectories,
@@ -33,14 +34,6 @@ from tripline.sources.files import (
 )
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists, on any Hadoop-compatible file system."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
-
-
 def stage_one_done(spark: SparkSession, out: str) -> bool:
     """True when ``<out>/filtered-fcd`` was committed by a finished write."""
     return path_exists(spark, join_path(join_path(out, STAGED_FIXES_DIR), "_SUCCESS"))

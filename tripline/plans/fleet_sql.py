@@ -297,3 +297,17 @@ STREAM_AREA_WINDOW_COUNTS = "WITH " + _PAIRS + """
 SELECT area_id, to_timestamp((time // 3600000 - CASE WHEN time % 3600000 < 0 THEN 1 ELSE 0 END) * 3600)
          AS window_start, count(*) AS n_fixes
 FROM pairs WHERE time IS NOT NULL GROUP BY 1, 2"""
+
+FEED_LINE_QUARANTINE = _FEED + """
+SELECT file_name, line_no, line,
+       CASE WHEN header IS NULL THEN 'file has no header line'
+            WHEN p_id = 0 OR p_t = 0 OR p_lat = 0 OR p_lon = 0
+              THEN 'header lacks device_id, time, latitude or longitude'
+            WHEN t = '' THEN 'empty line'
+            WHEN regexp_replace(t, '^' || chr(65279), '') = header THEN 'repeated header'
+            WHEN len(f) <> len(names) THEN 'wrong field count'
+            WHEN v_id = '' THEN 'empty device id'
+            WHEN NOT coalesce(regexp_full_match(v_t, '-?[0-9]+') AND TRY_CAST(v_t AS BIGINT) IS NOT NULL, false)
+              THEN 'time is not integer epoch milliseconds'
+            ELSE 'latitude or longitude is not a plain decimal' END AS reason
+FROM checked WHERE NOT ok"""
