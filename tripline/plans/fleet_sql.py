@@ -257,7 +257,7 @@ WITH heads AS (
   FROM (SELECT file_name, regexp_replace(line, '^' || chr(65279), '') AS h0 FROM feed_lines WHERE line_no = 1) t
 ),
 heads2 AS (
-  SELECT hf, header, list_transform(string_split(header, ','), x -> trim(x)) AS names FROM heads
+  SELECT hf, header, list_transform(string_split(header, ','), lambda x: trim(x)) AS names FROM heads
 ),
 body AS (
   SELECT l.file_name, l.line_no, l.line, h.header, h.names,
