@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripline.functions.points import widen_coord
+from tripline.operators.sequencing import has_split_groups
 
 
 def point_struct() -> Column:
@@ -81,14 +82,27 @@ def collect_segments(
     when ``with_points``.  Nothing is dropped here.
     """
     keys = list(keys)
-    pieces = sequenced.groupBy(*keys, "part", "segment").agg(*_piece_aggs(with_points))
-    done = pieces.where(~F.col("needs_merge")).drop("part", "needs_merge")
-    stitched = (
-        pieces.where(F.col("needs_merge"))
-        .groupBy(*keys, "segment")
-        .agg(*_merge_aggs(with_points))
-    )
-    segments = done.unionByName(stitched)
+    def pieces(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*keys, "part", "segment").agg(*_piece_aggs(with_points))
+
+    if has_split_groups(sequenced):
+        # Rows are split before aggregating, on flags that are literals in
+        # each branch of the sequenced union: Catalyst prunes the other
+        # branch, so ordinary groups keep their window partitioning and are
+        # aggregated without a second exchange.  needs_merge is constant
+        # within a (key, part, segment) group.
+        split, merge = F.col("split"), F.col("needs_merge")
+        ordinary = pieces(sequenced.where(~split))
+        done = pieces(sequenced.where(split & ~merge))
+        stitched = (
+            pieces(sequenced.where(split & merge))
+            .groupBy(*keys, "segment")
+            .agg(*_merge_aggs(with_points))
+        )
+        segments = (ordinary.unionByName(done).drop("part", "needs_merge")
+                    .unionByName(stitched))
+    else:
+        segments = pieces(sequenced).drop("part", "needs_merge")
     return (
         segments.withColumn("min_lat", widen_coord("min_lat_f"))
         .withColumn("max_lat", widen_coord("max_lat_f"))
@@ -148,15 +162,17 @@ def group_by_device(sequenced: DataFrame, keys: tuple[str, ...] | list[str] = ("
     """
     keys = list(keys)
     ordered = F.sort_array(F.collect_list(F.struct(F.col("seq").alias("k"), point_struct().alias("p"))))
-    pieces = sequenced.groupBy(*keys, "part").agg(
-        F.transform(ordered, lambda x: x["p"]).alias("points"),
-        F.count(F.lit(1)).alias("n_points"),
-        F.bool_or("split").alias("split"),
-    )
-    whole = pieces.where(~F.col("split")).select(*keys, "points", "n_points")
+
+    def per_part(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*keys, "part").agg(
+            F.transform(ordered, lambda x: x["p"]).alias("points"), F.count(F.lit(1)).alias("n_points"))
+
+    if not has_split_groups(sequenced):
+        return per_part(sequenced).select(*keys, "points", "n_points")
+    whole = per_part(sequenced.where(~F.col("split"))).select(*keys, "points", "n_points")
     by_part = F.sort_array(F.collect_list(F.struct(F.col("part").alias("k"), F.col("points").alias("p"))))
     stitched = (
-        pieces.where(F.col("split"))
+        per_part(sequenced.where(F.col("split")))
         .groupBy(*keys)
         .agg(F.flatten(F.transform(by_part, lambda x: x["p"])).alias("points"),
              F.sum("n_points").alias("n_points"))

@@ -27,6 +27,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripline.sources.workspace import ensure_checkpoint_dir
+
 # Groups with more rows than this are split into time parts.
 DEFAULT_ROWS_PER_PART = 2_000_000
 
@@ -38,6 +40,8 @@ BROADCAST_MAX_ROWS = 500_000
 
 ORDER_COLS = ("time_ms", "lon_d", "lat_d")
 
+SPLIT_METADATA = "tripline.split_groups"
+
 
 @dataclass(frozen=True)
 class SplitPolicy:
@@ -52,30 +56,53 @@ def _null_safe_on(left: DataFrame, right: DataFrame, pairs) -> Column:
     return reduce(lambda a, b: a & b, [left[l].eqNullSafe(right[r]) for l, r in pairs])
 
 
-def _maybe_broadcast(df: DataFrame, row_bound: int, policy: SplitPolicy) -> DataFrame:
-    """Broadcast only when the row count is known to be under the limit."""
-    return F.broadcast(df) if row_bound <= policy.broadcast_max_rows else df
+def _find_hot_groups(points: DataFrame, keys: list[str], policy: SplitPolicy) -> tuple[DataFrame, int]:
+    """Return (hot key table, number of hot groups).
 
+    One aggregation with map-side partial counts.  A group is hot when it has
+    more than ``rows_per_part`` rows, so there are at most
+    ``rows / rows_per_part`` hot groups whatever the data.  When that count
+    is under the broadcast limit the keys are brought back and turned into a
+    small literal table, so later joins do not recompute the aggregation.
+    """
+    counts = points.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
+    stats = counts.where(F.col("__n") > F.lit(policy.rows_per_part)).select(
+        *[F.col(k).alias(f"__h_{k}") for k in keys])
+    n_hot = stats.count()
+    if 0 < n_hot <= policy.broadcast_max_rows:
+        spark = points.sparkSession
+        stats = F.broadcast(spark.createDataFrame(stats.collect(), stats.schema))
+    return stats, n_hot
+
+
+def _with_local_order(rows: DataFrame, part_keys: list[str], gap_seconds: int) -> DataFrame:
+    """Position, gaps, break flags and local segment numbers within ``part_keys``."""
+    w = Window.partitionBy(*part_keys).orderBy(*ORDER_COLS)
+    w_run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    w_all = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return (
+        rows.withColumn("__lseq", F.row_number().over(w).cast("bigint"))
+        .withColumn("__lgap", F.col("timestamp") - F.lag("timestamp").over(w))
+        .withColumn("__lnext", F.lead("timestamp").over(w) - F.col("timestamp"))
+        .withColumn("__lbrk", F.coalesce((F.col("__lgap") >= F.lit(gap_seconds)).cast("int"), F.lit(0)))
+        .withColumn("__lseg", F.sum("__lbrk").over(w_run).cast("bigint"))
+        .withColumn("__llast", F.max("__lseg").over(w_all))
+    )
 
-def _find_hot_groups(points: DataFrame, keys: list[str], policy: SplitPolicy):
-    """Return (hot key table, number of hot groups, bound on their parts).
 
-    One aggregation with map-side partial counts; only the few groups above
-    the threshold come back, so the result is small by construction.
-    """
-    stats = (
-        points.groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("__n"), F.min("time_ms").alias("__t0"),
-             F.max("time_ms").alias("__t1"))
-        .where(F.col("__n") > F.lit(policy.rows_per_part))
+def _whole_groups(rows: DataFrame, keys: list[str], gap_seconds: int) -> DataFrame:
+    """Sequencing of groups that fit one task: one exchange on the keys and one sort."""
+    local = _with_local_order(rows.withColumn("part", F.lit(0).cast("bigint")), keys, gap_seconds)
+    return (
+        local.withColumn("seq", F.col("__lseq"))
+        .withColumn("gap_s", F.col("__lgap"))
+        .withColumn("next_gap_s", F.col("__lnext"))
+        .withColumn("segment", F.col("__lseg"))
+        .withColumn("is_last", F.col("segment") == F.col("__llast"))
+        .withColumn("needs_merge", F.lit(False))
+        .withColumn("split", F.lit(False))
+        .drop("__lseq", "__lgap", "__lnext", "__lbrk", "__lseg", "__llast")
     )
-    span = (F.floor(F.col("__t1") / F.lit(policy.part_ms))
-            - F.floor(F.col("__t0") / F.lit(policy.part_ms)) + F.lit(1))
-    summary = stats.agg(F.count(F.lit(1)).alias("n_hot"), F.sum(span).alias("n_parts")).first()
-    n_hot = int(summary["n_hot"] or 0)
-    n_parts = int(summary["n_parts"] or 0)
-    hot = stats.select(*[F.col(k).alias(f"__h_{k}") for k in keys], F.lit(True).alias("__is_hot"))
-    return hot, n_hot, n_parts
 
 
 def sequence_points(
@@ -91,87 +118,60 @@ def sequence_points(
     column passes through.  Output adds ``seq``, ``gap_s``, ``next_gap_s``
     (the gap to the following point, null for the last), ``segment``,
     ``is_last`` and three bookkeeping columns, ``part``, ``split`` (the
-    group was cut into time parts) and ``needs_merge``, used by :func:`tripline.operators.segments.collect_segments` to stitch
-    segments of split groups.
+    group was cut into time parts) and ``needs_merge``, used by
+    :func:`tripline.operators.segments.collect_segments` to stitch segments
+    of split groups.
+
+    When some group is hot, its rows are sequenced per time part and written
+    once to the session's checkpoint folder; the small per-part boundary
+    table and the final row values are both read from that copy, so the hot
+    rows are sorted once and a lost executor never re-runs the whole plan.
     """
     policy = policy or SplitPolicy()
     keys = list(keys)
-    hot, n_hot, n_parts = _find_hot_groups(points, keys, policy)
-
+    hot, n_hot = _find_hot_groups(points, keys, policy)
     if n_hot == 0:
-        rows = points.withColumn("part", F.lit(0).cast("bigint")).withColumn("__is_hot", F.lit(False))
-    else:
-        hot_b = _maybe_broadcast(hot, n_hot, policy)
-        joined = points.join(hot_b, _null_safe_on(points, hot_b, [(k, f"__h_{k}") for k in keys]), "left")
-        is_hot = F.coalesce(F.col("__is_hot"), F.lit(False))
-        rows = (
-            joined.drop(*[f"__h_{k}" for k in keys])
-            .withColumn("__is_hot", is_hot)
-            .withColumn("part", F.when(is_hot, F.floor(F.col("time_ms") / F.lit(policy.part_ms)))
-                        .otherwise(F.lit(0)).cast("bigint"))
-        )
-
-    part_keys = keys + ["part"] if n_hot else keys
-    w = Window.partitionBy(*part_keys).orderBy(*ORDER_COLS)
-    w_run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    w_all = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    gap_local = F.col("timestamp") - F.lag("timestamp").over(w)
-    next_local = F.lead("timestamp").over(w) - F.col("timestamp")
-    rows = (
-        rows.withColumn("__lseq", F.row_number().over(w).cast("bigint"))
-        .withColumn("__lgap", gap_local)
-        .withColumn("__lnext", next_local)
-        .withColumn("__lbrk", F.coalesce((F.col("__lgap") >= F.lit(gap_seconds)).cast("int"), F.lit(0)))
-        .withColumn("__lseg", F.sum("__lbrk").over(w_run).cast("bigint"))
-        .withColumn("__llast", F.max("__lseg").over(w_all))
-    )
-
-    if n_hot == 0:
-        return (
-            rows.withColumn("seq", F.col("__lseq"))
-            .withColumn("gap_s", F.col("__lgap"))
-            .withColumn("next_gap_s", F.col("__lnext"))
-            .withColumn("segment", F.col("__lseg"))
-            .withColumn("is_last", F.col("segment") == F.col("__llast"))
-            .withColumn("needs_merge", F.lit(False))
-            .withColumn("split", F.lit(False))
-            .drop("__lseq", "__lgap", "__lnext", "__lbrk", "__lseg", "__llast", "__is_hot")
-        )
-
-    bounds = _part_boundaries(rows, keys, gap_seconds)
-    bounds_b = _maybe_broadcast(bounds, n_parts, policy)
-    on = _null_safe_on(rows, bounds_b, [(k, f"__b_{k}") for k in keys] + [("part", "__b_part")])
-    j = rows.join(bounds_b, on, "left")
-    hot_first = F.col("__is_hot") & (F.col("__lseq") == 1)
-    segment = F.col("__lseg") + F.coalesce(F.col("__seg_base"), F.lit(0))
-    return (
-        j.withColumn("seq", F.col("__lseq") + F.coalesce(F.col("__seq_off"), F.lit(0)))
-        .withColumn("gap_s", F.when(hot_first, F.col("__first_gap")).otherwise(F.col("__lgap")))
+        return mark_split(_whole_groups(points, keys, gap_seconds), False)
+
+    on = _null_safe_on(points, hot, [(k, f"__h_{k}") for k in keys])
+    ordinary = _whole_groups(points.join(hot, on, "left_anti"), keys, gap_seconds)
+
+    hot_rows = points.join(hot, on, "left_semi").withColumn(
+        "part", F.floor(F.col("time_ms") / F.lit(policy.part_ms)).cast("bigint"))
+    ensure_checkpoint_dir(points.sparkSession)
+    local = _with_local_order(hot_rows, keys + ["part"], gap_seconds).checkpoint(eager=True)
+    bounds = _part_boundaries(local, keys, gap_seconds).checkpoint(eager=True)
+    if bounds.count() <= policy.broadcast_max_rows:
+        bounds = F.broadcast(bounds)
+    on_b = _null_safe_on(local, bounds, [(k, f"__b_{k}") for k in keys] + [("part", "__b_part")])
+    j = local.join(bounds, on_b, "inner")
+    first = F.col("__lseq") == 1
+    segment = F.col("__lseg") + F.col("__seg_base")
+    split = (
+        j.withColumn("seq", F.col("__lseq") + F.col("__seq_off"))
+        .withColumn("gap_s", F.when(first, F.col("__first_gap")).otherwise(F.col("__lgap")))
         .withColumn("next_gap_s", F.coalesce(F.col("__lnext"), F.col("__next_gap")))
         .withColumn("segment", segment.cast("bigint"))
-        .withColumn("is_last", F.col("segment") == F.coalesce(F.col("__dev_last"), F.col("__llast")))
+        .withColumn("is_last", F.col("segment") == F.col("__dev_last"))
         .withColumn(
             "needs_merge",
-            F.coalesce(
-                ((F.col("segment") == F.col("__seg_base")) & F.col("__cont_from"))
-                | ((F.col("segment") == F.col("__seg_end")) & F.col("__cont_to")),
-                F.lit(False),
-            ),
+            ((F.col("segment") == F.col("__seg_base")) & F.col("__cont_from"))
+            | ((F.col("segment") == F.col("__seg_end")) & F.col("__cont_to")),
         )
-        .withColumn("split", F.col("__is_hot"))
+        .withColumn("split", F.lit(True))
         .drop(*[c for c in j.columns if c.startswith("__")])
     )
+    return mark_split(ordinary.unionByName(split), True)
 
 
 def _part_boundaries(rows: DataFrame, keys: list[str], gap_seconds: int) -> DataFrame:
     """One row per part of a hot group with the offsets that chain parts.
 
-    Built from per-part aggregates of hot rows only, so its size is the
-    number of parts, not the number of rows.
+    Built from per-part aggregates, so its size is the number of non-empty
+    parts, not the number of rows.
     """
     parts = (
-        rows.where(F.col("__is_hot"))
-        .groupBy(*keys, "part")
+        rows.groupBy(*keys, "part")
         .agg(F.count(F.lit(1)).alias("n"), F.min("timestamp").alias("first_ts"),
              F.max("timestamp").alias("last_ts"), F.sum("__lbrk").alias("n_brk"))
     )
@@ -202,3 +202,18 @@ def _part_boundaries(rows: DataFrame, keys: list[str], gap_seconds: int) -> Data
         (F.col("first_gap").isNotNull() & ~F.col("first_brk")).alias("__cont_from"),
         F.coalesce(~F.col("next_brk"), F.lit(False)).alias("__cont_to"),
     )
+
+
+def mark_split(sequenced: DataFrame, split: bool) -> DataFrame:
+    """Record on the ``part`` column whether any group was cut into time parts.
+
+    Later steps read it with :func:`has_split_groups` and, when nothing was
+    cut, skip the stitching branch (and its second pass over the data).
+    """
+    return sequenced.withColumn("part", F.col("part").alias("part", metadata={SPLIT_METADATA: split}))
+
+
+def has_split_groups(sequenced: DataFrame) -> bool:
+    """Whether :func:`sequence_points` cut any group of this frame into parts."""
+    return bool(sequenced.schema["part"].metadata.get(SPLIT_METADATA, True))
+
