@@ -66,8 +66,17 @@ class BoundingBox:
 
     def contains(self, lon: Column | str, lat: Column | str) -> Column:
         """Column: true when (lon, lat) lies inside this box, never null."""
-        return box_contains(lon, lat, F.lit(self.min_x), F.lit(self.min_y),
-                            F.lit(self.max_x), F.lit(self.max_y))
+        return F.coalesce(self.predicate(lon, lat), F.lit(False))
+
+    def predicate(self, lon: Column | str, lat: Column | str) -> Column:
+        """Filter condition: four literal range tests, null for null input.
+
+        A filter drops null and false alike, and this bare form is what the
+        optimizer turns into range filters at the file scan (row groups
+        whose statistics lie outside the box are skipped).
+        """
+        return _inside(_col(lon), _col(lat), F.lit(self.min_x), F.lit(self.min_y),
+                       F.lit(self.max_x), F.lit(self.max_y))
 
 
 def is_valid_box_text(text: str | None) -> bool:
@@ -86,12 +95,12 @@ def box_contains(lon, lat, min_x, min_y, max_x, max_y) -> Column:
     never matches.  Bounds may be columns, which lets one expression test a
     fix against the box of the area it was paired with.
     """
-    lon, lat = _col(lon), _col(lat)
-    inside = (
-        (lon >= _col(min_x)) & (lon <= _col(max_x))
-        & (lat >= _col(min_y)) & (lat <= _col(max_y))
-    )
-    return F.coalesce(inside, F.lit(False))
+    return F.coalesce(_inside(_col(lon), _col(lat), _col(min_x), _col(min_y), _col(max_x), _col(max_y)),
+                      F.lit(False))
+
+
+def _inside(lon: Column, lat: Column, min_x: Column, min_y: Column, max_x: Column, max_y: Column) -> Column:
+    return (lon >= min_x) & (lon <= max_x) & (lat >= min_y) & (lat <= max_y)
 
 
 def bbox_is_valid(text: Column | str) -> Column:

@@ -22,7 +22,7 @@ def flag_inside(fixes: DataFrame, box, lon_col: str = LON_COL, lat_col: str = LA
 
 def bbox_filter(fixes: DataFrame, box, lon_col: str = LON_COL, lat_col: str = LAT_COL) -> DataFrame:
     """Keep the fixes inside ``box`` with all their columns, repeats kept."""
-    return fixes.where(BoundingBox.coerce(box).contains(lon_col, lat_col))
+    return fixes.where(BoundingBox.coerce(box).predicate(lon_col, lat_col))
 
 
 def wgs84_filter(fixes: DataFrame, lon_col: str = LON_COL, lat_col: str = LAT_COL) -> DataFrame:
