@@ -67,15 +67,20 @@ def _text_options(fmt: str) -> dict:
     return {}
 
 
-def scan_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+def scan_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
+             multi_line: bool = True) -> DataFrame:
     """Read a folder of CSV fixes that start with a header row.
 
     Columns bind by header name, never by position, so files whose columns
     come in another order read the same.  With ``schema`` every named
     column is cast to its type and other columns stay text; without it types
     are inferred from the text (one extra pass over the input).
+
+    ``multi_line`` keeps quoted line breaks inside values exact, but then a
+    file is read by one task.  Inputs known to hold no such breaks can pass
+    ``False`` so that large files are split across tasks.
     """
-    reader = spark.read.options(**_text_options("csv"))
+    reader = spark.read.options(**_text_options("csv")).option("multiLine", str(multi_line).lower())
     if schema is None:
         return reader.option("inferSchema", "true").csv(path)
     raw = reader.option("inferSchema", "false").csv(path)
