@@ -68,11 +68,10 @@ def _find_hot_groups(points: DataFrame, keys: list[str], policy: SplitPolicy) ->
     counts = points.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
     stats = counts.where(F.col("__n") > F.lit(policy.rows_per_part)).select(
         *[F.col(k).alias(f"__h_{k}") for k in keys])
-    # One pass: bring back at most one key more than may be broadcast.
-    found = stats.limit(policy.broadcast_max_rows + 1).collect()
-    if 0 < len(found) <= policy.broadcast_max_rows:
-        return F.broadcast(points.sparkSession.createDataFrame(found, stats.schema)), len(found)
-    return stats, len(found)
+    n_hot = stats.count()
+    if 0 < n_hot <= policy.broadcast_max_rows:
+        return F.broadcast(points.sparkSession.createDataFrame(stats.collect(), stats.schema)), n_hot
+    return stats, n_hot
 
 
 def _with_local_order(rows: DataFrame, part_keys: list[str], gap_seconds: int) -> DataFrame:

@@ -202,7 +202,8 @@ class FinalTripsStore(TrajectoryStore):
         closed = ~F.col("is_last") & (F.col("n_points") >= F.lit(self.min_points))
         if watermark_ms is None:
             return F.lit(False)
-        return closed & (F.col("end_ts") + F.lit(self.gap_seconds) <= F.lit(int(watermark_ms) // 1000))
+        # A bare range on end_ts, so that row groups can be skipped at the scan.
+        return closed & (F.col("end_ts") <= F.lit(int(watermark_ms) // 1000 - self.gap_seconds))
 
     def merge_with_lateness(self, fixes: DataFrame, batch_id: int) -> None:
         spark = self.spark
