@@ -146,7 +146,7 @@ def judged(docs: DataFrame, model: str, min_words: int = 50, max_repeat_percent:
     limits = keep(bands(rows, lang_col, width, min_words), "bands")
     m = F.col("measures")
     failed = (m.n_words < min_words) | (100 * m.n_repeat_words > max_repeat_percent * m.n_words)
-    inside, wider = F.lit(True), F.greatest(F.lit(1.0), F.sqrt(limits["usual_words"] / m.n_words))
+    inside, wider = F.lit(True), F.greatest(F.lit(1.0), F.sqrt(limits["usual_words"] / F.greatest(m.n_words, F.lit(1))))
     for name in MEASURES:
         room = wider * limits[f"{name}_room"]
         inside &= F.coalesce(m[name].between(limits[f"{name}_low"] - room, limits[f"{name}_high"] + room), F.lit(True))
