@@ -32,7 +32,7 @@ def test_counts_of_all_prefixes_equal_the_library(text):
 def test_chunked_ids_equal_the_library(text):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     encoder = token_files.encoder_of(path)
-    ids = np.frombuffer(encoder.encode([text])[0], dtype="<u4").tolist()
+    ids = encoder.encode(text).tolist()
     assert ids == encoder.library.encode(text, add_special_tokens=False).ids
 
 
@@ -76,7 +76,7 @@ def test_token_files_hold_all_documents_in_order(spark, docs, vocabularies, tmp_
         with pa.memory_map(f.file + ".arrow") as source:
             table = pa.ipc.open_file(source).read_all()
             assert table.schema.field("ids").type.list_size == 64
-            mask = table["mask"].combine_chunks().flatten().to_numpy() if len(table) else np.array([])
+            mask = table["mask"].combine_chunks().flatten().to_numpy(zero_copy_only=False) if len(table) else np.array([])
             assert mask.sum() == f.n_ids and (np.diff(mask.astype(int)) <= 0).all()
     assert token_files.encode_corpus(docs([]), path, 2).count() == 0
 

@@ -8,39 +8,30 @@ before it, and most chunks of a corpus have been seen before.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
-#: A space belongs to the chunk that follows it; of more spaces, only the last one does.
-BEFORE_WORD = re.compile(r" (?=\S)")
-SPACE_RUN = re.compile(r" \s")
-#: For vocabularies with tokens of several spaces, a whole run of them stays with the next word.
+#: A run of spaces stays with the next word, as tokens can hold several.
 RUN_AND_WORD = re.compile(r" *[^ ]+| +\Z")
 #: Remembered chunks of one worker; about 100 MB.
 REMEMBERED = 400_000
 
 
 class ChunkMemory(dict):
-    """Values of chunks, computed many at a time and forgotten when there are too many."""
+    """Values of chunks, each computed when first asked for, and forgotten when there are too many."""
 
-    def __init__(self, compute: Callable[[list[str]], Sequence[bytes]], most: int = REMEMBERED):
+    def __init__(self, compute: Callable[[str], bytes], most: int = REMEMBERED):
         super().__init__()
         self.compute = compute
         self.most = most
 
-    def learn(self, texts: list[list[str]]) -> None:
-        """Make sure that every chunk of the texts has its value."""
+    def __missing__(self, chunk: str) -> bytes:
+        value = self[chunk] = self.compute(chunk)
+        return value
+
+    def trim(self) -> None:
+        """Start anew if the memory is full."""
         if len(self) > self.most:
             self.clear()
-        new = list({c for chunks in texts for c in chunks if c not in self})
-        self.update(zip(new, self.compute(new), strict=True))
-
-
-def words_after_space(text: str) -> list[str]:
-    """Chunks for vocabularies in which at most one space precedes a word.
-
-    The space before each chunk but the first is left out.
-    """
-    return BEFORE_WORD.split(text) if SPACE_RUN.search(text) else text.split(" ")
 
 
 def words_after_run(text: str) -> list[str]:

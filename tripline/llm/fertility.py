@@ -9,6 +9,7 @@ where plain counts show that it is too short or repeats itself.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -69,14 +70,14 @@ class Fertility:
         self.is_byte = np.fromiter(map(self.library.is_byte, range(size)), dtype=bool, count=size)
         self.tokens = ChunkMemory(self._encode)
 
-    def _encode(self, chunks: list[str]) -> list[bytes]:
-        return [np.array(ids, dtype="<u4").tobytes() for ids in self.library.encode(chunks, num_threads=1)]
+    def _encode(self, chunk: str) -> bytes:
+        return array("I", self.library.encode(chunk)).tobytes()
 
     def measure(self, texts: list[str]) -> list[tuple[float, float, float] | tuple[None, None, None]]:
         """Characters per token, share of byte tokens, and entropy of the tokens in bits."""
         chunks = [words_after_run(t.replace("▁", " ")) for t in texts]
-        self.tokens.learn(chunks)
-        return [self._of(t, np.frombuffer(b"".join(map(self.tokens.__getitem__, c)), dtype="<u4"))
+        self.tokens.trim()
+        return [self._of(t, np.frombuffer(b"".join(map(self.tokens.__getitem__, c)), dtype=np.uint32))
                 for t, c in zip(texts, chunks, strict=True)]
 
     def _of(self, text: str, ids: np.ndarray) -> tuple[float, float, float] | tuple[None, None, None]:

@@ -36,7 +36,7 @@ class PrefixCounter:
                       if not (library.is_control(i) or library.is_unknown(i) or library.is_byte(i) or library.is_unused(i))}
         self.longest = max(map(len, self.score))
         self.apart: dict[tuple[str, str], bool] = {}
-        self.steps = ChunkMemory(lambda chunks: [self.chunk_steps(c) for c in chunks])
+        self.steps = ChunkMemory(self.chunk_steps)
 
     def merged(self, text: str) -> list[str]:
         """Tokens of a short text: the best-scored neighbours merge first, from the left."""
@@ -84,7 +84,7 @@ class PrefixCounter:
     def text_steps(self, texts: list[str | None]) -> list[bytes]:
         """Steps of whole texts; the first byte is for the space that encoding puts before a text."""
         chunks = [words_after_run((t or "").replace(SPACE, " ")) for t in texts]
-        self.steps.learn(chunks)
+        self.steps.trim()
         return [b"".join(map(self.steps.__getitem__, c)) for c in chunks]
 
 

@@ -2,8 +2,8 @@
 
 Documents are encoded, closed with an end id, laid end to end in id order and
 cut into sequences of one length.  Each file is an Arrow IPC file whose
-batches hold two fixed-size-list columns: ``ids``, and a ``mask`` that is 1
-for a token and 0 for the padding after the file's last one.  Sequence n of a
+batches hold two fixed-size-list columns: ``ids``, and a ``mask`` that is true
+for a token and false for the padding after the file's last one.  Sequence n of a
 memory-mapped file is a view at a computed place; nothing is decoded or
 copied.  A second file beside it, ``*.docs.arrow``, tells where each document
 lies.
@@ -11,6 +11,8 @@ lies.
 
 from __future__ import annotations
 
+import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from zlib import crc32
@@ -23,37 +25,47 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 from tokenizers import Tokenizer
 
-from tripline.llm.chunks import ChunkMemory, words_after_space
+from tripline.llm.chunks import ChunkMemory
 from tripline.llm.storage import keep, new_file, open_file
 from tripline.sources.workspace import new_run_folder
 
 #: Sequences of one record batch.
 BATCH_ROWS = 256
+#: How these vocabularies split a text before they merge bytes, for texts without a rare character.
+LETTERS = "A-Za-zÀ-ÖØ-öø-ɏ"
+PARTS = re.compile(rf"'(?:[stmd]|re|ve|ll)| ?[{LETTERS}]+| ?[0-9]+| ?[^\s{LETTERS}0-9]+|\s+(?!\S)|\s+")
+#: The library itself splits texts that go beyond Latin letters and ASCII.
+RARE = re.compile(rf"[^\t\n\r -~{LETTERS}]")
+#: Byte-level vocabularies write each byte as a character: printable Latin-1 as itself, the others from U+0100 on.
+PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+BYTE_SYMBOLS = {b: b for b in PRINTABLE} | {b: 0x100 + n for n, b in enumerate(sorted({*range(256)} - {*PRINTABLE}))}
+
+
+def id_type(n_ids: int) -> np.dtype:
+    """The smallest type that holds all ids: two bytes for up to 65,536 of them."""
+    return np.dtype("<u2" if n_ids <= 1 << 16 else "<u4")
 
 
 class Encoder:
-    """Ids of a byte-level BPE vocabulary, as little-endian 32-bit numbers."""
+    """Ids of a byte-level BPE vocabulary, in the smallest type that holds them."""
 
     def __init__(self, vocabulary: str):
         self.library = Tokenizer.from_file(vocabulary)
         self.special = [t.content for t in self.library.get_added_tokens_decoder().values()]
-        self.ids = ChunkMemory(self._encode)
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        # In the memory's keys the space before a word is left out; the key of a text's first word starts with NUL.
-        whole = [t[1:] if t[:1] == "\0" else " " + t for t in texts]
-        return [np.array(e.ids, dtype="<u4").tobytes() for e in self.library.encode_batch_fast(whole, add_special_tokens=False)]
+        self.model = self.library.model
+        self.kind = id_type(self.library.get_vocab_size())
+        self.parts = ChunkMemory(self._merge)
 
-    def _chunks(self, text: str) -> list[str]:
-        if any(s in text for s in self.special):  # these cut the text by rules of their own
-            return ["\0" + text]
-        first, *rest = words_after_space(text)
-        return ["\0" + first, *rest] if "\0" not in text else ["\0" + text]
+    def _merge(self, part: str) -> bytes:
+        symbols = part.encode().decode("latin-1").translate(BYTE_SYMBOLS)
+        return array(self.kind.char, [t.id for t in self.model.tokenize(symbols)]).tobytes()
 
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        chunks = [self._chunks(t or "") for t in texts]
-        self.ids.learn(chunks)
-        return [b"".join(map(self.ids.__getitem__, c)) for c in chunks]
+    def encode(self, text: str) -> np.ndarray:
+        """Ids of a text, special tokens in it included."""
+        if RARE.search(text) or any(s in text for s in self.special):
+            return np.array(self.library.encode(text, add_special_tokens=False).ids, dtype=self.kind)
+        self.parts.trim()
+        return np.frombuffer(b"".join(map(self.parts.__getitem__, PARTS.findall(text))), dtype=self.kind)
 
 
 @lru_cache(1)
@@ -65,9 +77,9 @@ def encoder_of(vocabulary: str) -> Encoder:
 class SequenceWriter:
     """Cuts a stream of ids into sequences and writes them in batches."""
 
-    def __init__(self, sink, length: int):
+    def __init__(self, sink, length: int, kind: np.dtype):
         self.length = length
-        self.schema = pa.schema([("ids", pa.list_(pa.uint32(), length)), ("mask", pa.list_(pa.uint8(), length))])
+        self.schema = pa.schema([("ids", pa.list_(pa.from_numpy_dtype(kind), length)), ("mask", pa.list_(pa.bool_(), length))])
         self.file = pa.ipc.new_file(sink, self.schema)
         self.waiting: list[np.ndarray] = []
         self.n_waiting = 0
@@ -87,7 +99,7 @@ class SequenceWriter:
         ids = np.concatenate(self.waiting)
         self.waiting, self.n_waiting = [ids[n:]], len(ids) - n
         padding = -n % self.length
-        columns = np.pad(ids[:n], (0, padding)), np.pad(np.ones(n, dtype=np.uint8), (0, padding))
+        columns = np.pad(ids[:n], (0, padding)), np.pad(np.ones(n, dtype=bool), (0, padding))
         batch = pa.RecordBatch.from_arrays(
             [pa.FixedSizeListArray.from_arrays(pa.array(c), self.length) for c in columns], schema=self.schema)
         for at in range(0, len(batch), BATCH_ROWS):
@@ -107,16 +119,19 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: str, end_id: int
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, number = encoder_of(vocabulary), TaskContext.get().partitionId()
+        end = np.array([end_id], dtype=encoder.kind)
         name, n_docs, n_ids = f"part-{number:05d}", 0, 0
         places = pa.schema([("id", pa.int64()), ("start", pa.int64()), ("n_tokens", pa.int64())])
         with new_file(folder, f"{name}.arrow") as sink, new_file(folder, f"{name}.docs.arrow") as index:
-            sequences, docs_file = SequenceWriter(sink, length), pa.ipc.new_file(index, places)
+            sequences, docs_file = SequenceWriter(sink, length, encoder.kind), pa.ipc.new_file(index, places)
             for whole in batches:
                 for batch in (whole.slice(i, 256) for i in range(0, whole.num_rows, 256)):
                     sizes = []
-                    for ids in encoder.encode(batch.column(1).to_pylist()):
-                        sequences.add(np.append(np.frombuffer(ids, dtype="<u4"), np.uint32(end_id)))
-                        sizes.append(len(ids) // 4 + 1)
+                    for text in batch.column(1).to_pylist():
+                        ids = encoder.encode(text or "")
+                        sequences.add(ids)
+                        sequences.add(end)
+                        sizes.append(len(ids) + 1)
                     starts = n_ids + np.cumsum([0, *sizes])
                     docs_file.write_batch(pa.RecordBatch.from_arrays(
                         [batch.column(0), pa.array(starts[:-1]), pa.array(sizes, pa.int64())], schema=places))
@@ -134,7 +149,7 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: str, end_id: int
 
 def document_ids(sequences: pa.ipc.RecordBatchFileReader, sizes: Iterator[int]) -> Iterator[list[np.ndarray]]:
     """The ids of neighbouring documents of the given sizes, each as views into the batches."""
-    number, left = 0, np.empty(0, dtype=np.uint32)
+    number, left = 0, np.empty(0, dtype="<u2")
     for size in sizes:
         parts = []
         while size > len(left):
@@ -165,7 +180,7 @@ def read_documents(files: DataFrame) -> DataFrame:
                     for _ in range(len(index)):
                         value = 0
                         for part in next(documents):
-                            value = crc32(part, value)
+                            value = crc32(part.astype("<u4"), value)
                         sums.append(value)
                     yield pa.RecordBatch.from_arrays(
                         [index.column(0), pa.array(index.column(1).to_numpy() + row["first"]), index.column(2), pa.array(sums, pa.int64())],
