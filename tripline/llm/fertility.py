@@ -68,7 +68,7 @@ class Fertility:
         self.library = SentencePieceProcessor(model_file=model)
         size = self.library.get_piece_size()
         self.is_byte = np.fromiter(map(self.library.is_byte, range(size)), dtype=bool, count=size)
-        self.tokens = ChunkMemory(self._encode)
+        self.tokens = ChunkMemory(self._encode, 200_000)
 
     def _encode(self, chunk: str) -> bytes:
         return array("I", self.library.encode(chunk)).tobytes()
