@@ -23,12 +23,15 @@ def test_gap_quantiles_within_rank_error(spark, sf001):
                  F.count_if(F.col("gap_s") <= F.col("p50_gap_s")).alias("le50"),
                  F.count_if(F.col("gap_s") < F.col("p50_gap_s")).alias("lt50"),
                  F.count_if(F.col("gap_s") <= F.col("p90_gap_s")).alias("le90"),
-                 F.count_if(F.col("gap_s") < F.col("p90_gap_s")).alias("lt90"))
+                 F.count_if(F.col("gap_s") < F.col("p90_gap_s")).alias("lt90"),
+                 F.count_if(F.col("gap_s") <= F.col("p99_gap_s")).alias("le99"),
+                 F.count_if(F.col("gap_s") < F.col("p99_gap_s")).alias("lt99"))
              .collect())
     for r in ranks:
         slack = r["n"] / 10_000 + 1
         assert r["lt50"] - slack <= 0.5 * r["n"] <= r["le50"] + slack
         assert r["lt90"] - slack <= 0.9 * r["n"] <= r["le90"] + slack
+        assert r["lt99"] - slack <= 0.99 * r["n"] <= r["le99"] + slack
 
 
 def test_distinct_devices_per_area_close_to_exact(spark, sf001):

@@ -16,7 +16,7 @@ CASES = [
     ("epoch_seconds_of_fixes", q.EPOCH_SECONDS),
     ("narrowed_coords", q.NARROW_COORDS),
     ("validate_bboxes", q.VALIDATE_BBOXES),
-    ("parse_bboxes", q.PARSE_BBOXES),
+    ("parsed_or_null_bboxes", q.PARSE_BBOXES),
     ("area_box_quarantine", q.AREA_BOX_QUARANTINE),
     ("fix_area_pairs", q.FIX_AREA_PAIRS),
     ("area_fix_counts", q.AREA_FIX_COUNTS),
@@ -43,6 +43,7 @@ CASES = [
     ("gap_threshold_sweep", q.GAP_THRESHOLD_SWEEP),
     ("trajectories_per_area", q.TRAJECTORIES_PER_AREA),
     ("area_trajectory_counts", q.AREA_TRAJECTORY_COUNTS),
+    ("device_day_coverage", q.DEVICE_DAY_COVERAGE),
     ("fix_validation_report", q.FIX_VALIDATION_REPORT),
     ("duplicate_fix_report", q.DUPLICATE_FIX_REPORT),
     ("unregistered_device_counts", q.UNREGISTERED_DEVICE_COUNTS),
@@ -63,3 +64,14 @@ def test_split_devices_give_the_same_trips(spark, data_root, tables):
     policy = SplitPolicy(rows_per_part=40, part_ms=600_000)
     got = fleet.build_trajectories(spark, folder, policy=policy)
     assert_same(got, duck(folder), q.BUILD_TRAJECTORIES)
+
+
+@pytest.mark.parametrize("name,sql,keys", [("trip_speed_profile", q.TRIP_SPEED_PROFILE, 2), ("traffic_speed_map", q.TRAFFIC_SPEED_MAP, 3)])
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_measured_report_is_close_to_sql(spark, data_root, name, sql, keys, tables):
+    folder = f"{data_root}/{tables}"
+    got = {tuple(r)[:keys]: tuple(r)[keys:] for r in getattr(fleet, name)(spark, folder).collect()}
+    want = {r[:keys]: r[keys:] for r in duck(folder).sql(sql).fetchall()}
+    assert got.keys() == want.keys()
+    for key, values in want.items():
+        assert got[key] == pytest.approx(values, rel=1e-6, abs=1e-3), key

@@ -20,7 +20,9 @@ from tripline.functions.bbox import bbox_bounds, bbox_is_valid, box_contains
 
 # Cell edge of grid level 0, in degrees; level k has edge BASE_CELL_DEG * 2**k.
 BASE_CELL_DEG = 0.001
-MAX_LEVEL = 20
+# Boxes that reach beyond this many degrees take part in a single cell that every fix probes.
+GRID_REACH_DEG = 1000.0
+EVERYWHERE = -1
 # An area is placed on the finest level where it covers at most this many cells.
 MAX_CELLS_PER_AREA = 64
 # Cell tables up to this many rows are shipped to every task.
@@ -56,21 +58,23 @@ def area_cells(valid_areas: DataFrame) -> DataFrame:
     # Finest level whose edge gives at most sqrt(MAX_CELLS) cells per side,
     # counting the partial cells at both ends.
     per_side = int(math.isqrt(MAX_CELLS_PER_AREA)) - 2
-    level = F.least(
-        F.lit(MAX_LEVEL),
-        F.greatest(F.lit(0), F.ceil(F.log2(span / F.lit(per_side * BASE_CELL_DEG)))),
-    ).cast("int")
+    reach = F.greatest(*[F.abs(F.col(c)) for c in ("min_x", "min_y", "max_x", "max_y")])
+    level = F.when(reach > GRID_REACH_DEG, F.lit(EVERYWHERE)).otherwise(
+        F.greatest(F.lit(0), F.ceil(F.log2(span / F.lit(per_side * BASE_CELL_DEG)))).cast("int"))
     boxes = valid_areas.where((F.col("min_x") <= F.col("max_x")) & (F.col("min_y") <= F.col("max_y")))
     boxes = boxes.select("area_id", "min_x", "min_y", "max_x", "max_y", level.alias("level"))
     edge = _cell_edge(F.col("level"))
+    everywhere = boxes.where(F.col("level") == EVERYWHERE).select(
+        "area_id", "level", F.lit(0).cast("long").alias("cx"), F.lit(0).cast("long").alias("cy"))
     return (
-        boxes.select(
+        boxes.where(F.col("level") != EVERYWHERE).select(
             "area_id", "level",
             F.explode(F.sequence(F.floor(F.col("min_x") / edge), F.floor(F.col("max_x") / edge))).alias("cx"),
             F.floor(F.col("min_y") / edge).alias("cy0"),
             F.floor(F.col("max_y") / edge).alias("cy1"),
         )
         .select("area_id", "level", "cx", F.explode(F.sequence("cy0", "cy1")).alias("cy"))
+        .unionByName(everywhere)
     )
 
 
@@ -95,13 +99,15 @@ def fix_area_pairs(fixes: DataFrame, valid_areas: DataFrame, lon_col: str = "lon
     lon, lat = F.col(lon_col), F.col(lat_col)
     located = fixes.where(lon.isNotNull() & lat.isNotNull() & ~F.isnan(lon) & ~F.isnan(lat))
     if not levels:
-        return located.select(F.lit(None).cast("bigint").alias("area_id"), *keep).limit(0)
+        return located.select(F.lit(None).cast("bigint").alias("area_id"), *keep).where(F.lit(False))
+
+    def cell(value: F.Column, level: int) -> F.Column:
+        if level == EVERYWHERE:
+            return F.lit(0).cast("long")
+        return F.floor(value / F.lit(BASE_CELL_DEG * 2 ** level))
+
     probes = F.array(*[
-        F.struct(F.lit(lv).alias("level"),
-                 F.floor(lon / F.lit(BASE_CELL_DEG * 2 ** lv)).alias("cx"),
-                 F.floor(lat / F.lit(BASE_CELL_DEG * 2 ** lv)).alias("cy"))
-        for lv in levels
-    ])
+        F.struct(F.lit(lv).alias("level"), cell(lon, lv).alias("cx"), cell(lat, lv).alias("cy")) for lv in levels])
     probed = located.select(*keep, *[c for c in (lon_col, lat_col) if c not in keep],
                             F.explode(probes).alias("__p"))
     probed = probed.select("*", F.col("__p.level").alias("__lv"), F.col("__p.cx").alias("__cx"),

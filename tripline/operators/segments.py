@@ -112,6 +112,17 @@ def collect_segments(
     )
 
 
+def trip_points(sequenced: DataFrame, gap_seconds: int = 300, keep_last: bool = False) -> DataFrame:
+    """Only the points of segments that become trajectories of two or more points.
+
+    A point with a pause on both sides is a segment of its own.  Segments
+    stay whole, so they can be gathered from the rows that are left.
+    """
+    pause = F.lit(gap_seconds)
+    alone = F.coalesce(F.col("gap_s") >= pause, F.lit(True)) & F.coalesce(F.col("next_gap_s") >= pause, F.lit(True))
+    return sequenced.where(~alone if keep_last else ~alone & ~F.col("is_last"))
+
+
 def drop_short_segments(segments: DataFrame, min_points: int = 2) -> DataFrame:
     """Keep segments with at least ``min_points`` points, repeats counted."""
     return segments.where(F.col("n_points") >= F.lit(min_points))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tripline.operators.fixes import to_points
-from tripline.operators.segments import collect_segments, trajectories_from_segments
+from tripline.operators.segments import collect_segments, trajectories_from_segments, trip_points
 from tripline.operators.sequencing import SplitPolicy, sequence_points
 from tripline.schemas import ID_COL, LAT_COL, LON_COL, TIME_COL
 
@@ -40,5 +40,7 @@ def build_trajectories(fixes: DataFrame, gap_seconds: int = 300, min_points: int
     nested record ``id string, points array<struct<id, latitude, longitude,
     timestamp>>``, points in time order.
     """
-    segments = segments_of_fixes(fixes, gap_seconds, True, policy, **cols)
-    return trajectories_from_segments(segments, min_points, keep_last)
+    sequenced = sequence_fixes(fixes, gap_seconds, policy, **cols)
+    if min_points >= 2:
+        sequenced = trip_points(sequenced, gap_seconds, keep_last)
+    return trajectories_from_segments(collect_segments(sequenced), min_points, keep_last)

@@ -16,18 +16,18 @@ from tripline.functions.bbox import BoundingBox, bbox_bounds, bbox_is_valid
 from tripline.functions.points import epoch_seconds, narrow_coord
 from tripline.operators import areas as area_ops
 from tripline.operators import gaps as gap_ops
-from tripline.operators import quality
+from tripline.operators import motion, quality
 from tripline.operators.fixes import bbox_filter as keep_inside
 from tripline.operators.fixes import flag_inside, to_points
 from tripline.operators.fixes import wgs84_filter as keep_on_globe
 from tripline.operators.segments import (
     collect_segments as gather_segments,
     emitted,
-    flatten_trajectories,
     group_by_device as gather_devices,
-    trajectories_from_segments,
+    trip_points,
 )
 from tripline.operators.sequencing import SplitPolicy, sequence_points
+from tripline.operators.trajectories import build_trajectories as trips_of
 from tripline.operators.trajectories import sequence_fixes
 from tripline.schemas import DEFAULT_BOX_TEXT
 from tripline.sources.files import read_table
@@ -106,13 +106,18 @@ def validate_bboxes(spark: SparkSession, folder: str) -> DataFrame:
     return areas(spark, folder).select("area_id", "bbox", bbox_is_valid("bbox").alias("is_valid"))
 
 
-def parse_bboxes(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
+def parse_bboxes(spark: SparkSession, folder: str, strict: bool = True) -> DataFrame:
     """Each area's four bounds; invalid texts give nulls, or fail when ``strict``."""
     b = bbox_bounds("bbox", strict=strict)
     return areas(spark, folder).select("area_id", b.min_x.alias("min_x"), b.min_y.alias("min_y"),
                                        b.max_x.alias("max_x"), b.max_y.alias("max_y"))
 
 
+def parsed_or_null_bboxes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each area's four bounds, null where its text breaks the box format."""
+    return parse_bboxes(spark, folder, strict=False)
+
+
 def area_box_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Areas whose box text is invalid, unchanged (area_id, name, bbox)."""
     _, bad = area_ops.split_areas(areas(spark, folder))
@@ -138,10 +143,11 @@ def area_fix_counts(spark: SparkSession, folder: str) -> DataFrame:
     return _per_valid_area(spark, folder, counts, ("n_fixes", "n_devices"), with_name=True)
 
 
-def approx_distinct_devices_per_area(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
-    """Per valid area: approximate distinct devices (HyperLogLog++, ``rsd`` relative error)."""
+def approx_distinct_devices_per_area(spark: SparkSession, folder: str, sketch_bits: int = 14) -> DataFrame:
+    """Per valid area: approximate distinct devices, from sketches with ``2 ** sketch_bits`` cells."""
     pairs = fix_area_pairs(spark, folder)
-    counts = pairs.groupBy("area_id").agg(F.approx_count_distinct("device_id", rsd).alias("approx_devices"))
+    sketch = F.hll_sketch_agg("device_id", sketch_bits)
+    counts = pairs.groupBy("area_id").agg(F.hll_sketch_estimate(sketch).alias("approx_devices"))
     return _per_valid_area(spark, folder, counts, ("approx_devices",))
 
 
@@ -154,21 +160,20 @@ def _per_valid_area(spark, folder, counts, cols, with_name=False) -> DataFrame:
 
 def trajectories_per_area(spark: SparkSession, folder: str, policy: SplitPolicy | None = None) -> DataFrame:
     """The trip job run once per valid area, on the fixes inside its box alone."""
-    segs = _area_segments(spark, folder, True, policy)
-    return segs.where(emitted()).select("area_id", "id", "points")
+    trips = gather_segments(trip_points(_area_points(spark, folder, policy)), keys=("area_id", "id"))
+    return trips.select("area_id", "id", "points")
 
 
-def _area_segments(spark, folder, with_points, policy=None) -> DataFrame:
+def _area_points(spark, folder, policy=None) -> DataFrame:
     pairs = area_ops.fix_area_pairs(fixes(spark, folder), valid_areas(spark, folder),
                                     keep=("device_id", "time", "latitude", "longitude"))
     pts = to_points(pairs, keep=("area_id",))
-    seq = sequence_points(pts, keys=("area_id", "id"), policy=policy)
-    return gather_segments(seq, keys=("area_id", "id"), with_points=with_points)
+    return sequence_points(pts, keys=("area_id", "id"), policy=policy)
 
 
 def area_trajectory_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per valid area: trips completed inside it, their points and devices."""
-    segs = _area_segments(spark, folder, False).where(emitted())
+    segs = gather_segments(trip_points(_area_points(spark, folder)), keys=("area_id", "id"), with_points=False)
     counts = segs.groupBy("area_id").agg(
         F.count(F.lit(1)).alias("n_trajectories"), F.sum("n_points").alias("n_points"),
         F.count_distinct("id").alias("n_devices"))
@@ -215,12 +220,12 @@ def drop_last_segment(spark: SparkSession, folder: str) -> DataFrame:
 def build_trajectories(spark: SparkSession, folder: str, keep_last: bool = False,
                        policy: SplitPolicy | None = None) -> DataFrame:
     """Trips of every device over the whole fixes table."""
-    return trajectories_from_segments(_segments(spark, folder, policy=policy), 2, keep_last)
+    return trips_of(fixes(spark, folder), keep_last=keep_last, policy=policy)
 
 
 def trajectories_in_box(spark: SparkSession, folder: str, box: str = DEFAULT_BOX_TEXT) -> DataFrame:
     """Trips of every device built from the fixes inside ``box`` alone."""
-    return trajectories_from_segments(_segments(spark, folder, box=box))
+    return trips_of(keep_inside(fixes(spark, folder), box))
 
 
 def build_trajectories_keep_last(spark: SparkSession, folder: str) -> DataFrame:
@@ -230,8 +235,22 @@ def build_trajectories_keep_last(spark: SparkSession, folder: str) -> DataFrame:
 
 def trajectory_points_flat(spark: SparkSession, folder: str, box: str = DEFAULT_BOX_TEXT) -> DataFrame:
     """The batch job's trips inside ``box``, one row per point with its position."""
-    segs = _segments(spark, folder, box=box).where(emitted())
-    return flatten_trajectories(segs)
+    return motion.flat_trip_points(sequence_fixes(keep_inside(fixes(spark, folder), box))).drop("segment")
+
+
+def trip_speed_profile(spark: SparkSession, folder: str, max_kmh: float = 250.0) -> DataFrame:
+    """Distance and speeds of every trip on the globe, and its implausible jumps."""
+    return motion.trip_speed_profile(sequence_fixes(keep_on_globe(fixes(spark, folder))), max_kmh)
+
+
+def device_day_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every UTC day each device reported in."""
+    return motion.device_day_coverage(to_points(fixes(spark, folder)))
+
+
+def traffic_speed_map(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean reported speed per map cell and hour of day."""
+    return motion.traffic_speed_map(fixes(spark, folder))
 
 
 def narrowed_points_outside_box(spark: SparkSession, folder: str, box: str = DEFAULT_BOX_TEXT) -> DataFrame:

@@ -311,3 +311,26 @@ SELECT file_name, line_no, line,
               THEN 'time is not integer epoch milliseconds'
             ELSE 'latitude or longitude is not a plain decimal' END AS reason
 FROM checked WHERE NOT ok"""
+
+TRIP_SPEED_PROFILE = _with(_SEGMENTS, """
+SELECT id, start_ts, coalesce(sum(hop_m), 0) AS distance_m, coalesce(sum(hop_m), 0) / greatest(any_value(end_ts) - start_ts, 1) * 3.6 AS mean_kmh,
+       max(hop_m / greatest(t1 - t0, 1) * 3.6) AS top_kmh, count(*) FILTER (hop_m / greatest(t1 - t0, 1) * 3.6 > 250) AS n_jumps
+FROM (SELECT *, 2 * 6371000 * asin(sqrt(least(1.0, pow(sin(radians(y1 - y0) / 2), 2)
+             + cos(radians(y0)) * cos(radians(y1)) * pow(sin(radians(x1 - x0) / 2), 2)))) AS hop_m
+      FROM (SELECT id, segment, start_ts, end_ts, p[i]."timestamp" AS t0, p[i + 1]."timestamp" AS t1,
+                   p[i].latitude::DOUBLE AS y0, p[i + 1].latitude::DOUBLE AS y1, p[i].longitude::DOUBLE AS x0, p[i + 1].longitude::DOUBLE AS x1
+            FROM (SELECT *, points AS p, unnest(range(1, len(points))) AS i FROM segs WHERE n_points >= 2 AND NOT is_last) a) b) c
+GROUP BY id, segment, start_ts""", src="(SELECT * FROM gps_fixes WHERE longitude BETWEEN -180 AND 180 AND latitude BETWEEN -90 AND 90)")
+
+DEVICE_DAY_COVERAGE = _with(_POINTS, """
+SELECT id, CAST(to_timestamp(ts) AT TIME ZONE 'UTC' AS DATE) AS day, min(ts) AS first_ts, max(ts) AS last_ts, count(*) AS n_fixes,
+       CAST(count(DISTINCT extract('hour' FROM to_timestamp(ts) AT TIME ZONE 'UTC')) AS INTEGER) AS covered_hours
+FROM pts GROUP BY ALL""")
+
+TRAFFIC_SPEED_MAP = """
+SELECT CAST(floor(longitude * 128) AS BIGINT) AS cell_x, CAST(floor(latitude * 128) AS BIGINT) AS cell_y,
+       CAST(extract('hour' FROM make_timestamp(time * 1000)) AS INTEGER) AS hour,
+       count(*) AS n_fixes, count(DISTINCT device_id) AS n_devices, avg(speed_kmh) AS mean_kmh
+FROM gps_fixes
+WHERE time IS NOT NULL AND longitude BETWEEN -180 AND 180 AND latitude BETWEEN -90 AND 90 AND speed_kmh >= 0 AND NOT isnan(speed_kmh)
+GROUP BY ALL"""

@@ -77,3 +77,9 @@ DEFAULT_BOX_TEXT = "9.19,41.9,12.5,45.46"
 
 # Whole-world box in the same text format.
 WGS84_BOX_TEXT = "-180,-90,180,90"
+
+
+def fix_columns(id_col: str = ID_COL, time_col: str = TIME_COL, lon_col: str = LON_COL, lat_col: str = LAT_COL) -> T.StructType:
+    """The four columns that trajectories need, under the caller's names."""
+    return T.StructType([T.StructField(id_col, T.StringType()), T.StructField(time_col, T.LongType()),
+                         T.StructField(lat_col, T.DoubleType()), T.StructField(lon_col, T.DoubleType())])

@@ -22,6 +22,9 @@ TRAJECTORIES_DIR = "trajectories"
 FIXES_FORMATS = ("json", "parquet", "orc", "csv")
 TRAJECTORY_FORMATS = ("json", "parquet", "orc")
 
+# Stands for quoted empty text while a CSV file is read, where plain empty fields are null.
+EMPTY_MARK = "\u0001empty\u0001"
+
 # Text timestamps keep microseconds and an explicit offset.
 TEXT_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
@@ -68,13 +71,15 @@ def _text_options(fmt: str) -> dict:
 
 
 def scan_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
-             multi_line: bool = True) -> DataFrame:
+             multi_line: bool = True, required: tuple[str, ...] | None = None) -> DataFrame:
     """Read a folder of CSV fixes that start with a header row.
 
     Columns bind by header name, never by position, so files whose columns
     come in another order read the same.  With ``schema`` every named
     column is cast to its type and other columns stay text; without it types
-    are inferred from the text (one extra pass over the input).
+    are inferred from the text (one extra pass over the input).  The files must
+    have the ``required`` columns, by default all of ``schema``.  Quoted empty
+    text stays empty text, and an empty field is null.
 
     ``multi_line`` keeps quoted line breaks inside values exact, but then a
     file is read by one task.  Inputs known to hold no such breaks can pass
@@ -83,12 +88,19 @@ def scan_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
     reader = spark.read.options(**_text_options("csv")).option("multiLine", str(multi_line).lower())
     if schema is None:
         return reader.option("inferSchema", "true").csv(path)
-    raw = reader.option("inferSchema", "false").csv(path)
-    missing = [f.name for f in schema.fields if f.name not in raw.columns]
+    raw = reader.option("inferSchema", "false").option("emptyValue", EMPTY_MARK).csv(path)
+    missing = [c for c in (required or schema.fieldNames()) if c not in raw.columns]
     if missing:
         raise ValueError(f"CSV input at {path} lacks columns {missing}")
     types = {f.name: f.dataType for f in schema.fields}
-    return raw.select(*[F.col(c).cast(types[c]).alias(c) if c in types else F.col(c) for c in raw.columns])
+
+    def typed(name: str) -> F.Column:
+        value, kind = raw[name], types.get(name, T.StringType())
+        if isinstance(kind, T.StringType):
+            return F.when(value == EMPTY_MARK, F.lit("")).otherwise(value).alias(name)
+        return F.nullif(value, F.lit(EMPTY_MARK)).cast(kind).alias(name)
+
+    return raw.select(*[typed(c) for c in raw.columns])
 
 
 def write_fixes(fixes: DataFrame, base: str, fmt: str = "parquet") -> str:
