@@ -108,6 +108,35 @@ def test_filter_stream_restarts_exactly_once(spark, tmp_path):
     assert multiset(jobs.read_filtered(spark, out).collect()) == multiset(want.collect())
 
 
+@pytest.mark.parametrize("step", ["_versions", "_commit"])
+def test_a_merge_that_stops_leaves_the_table_and_can_be_repeated(spark, tmp_path, monkeypatch, step):
+    batches = _batches(spark, seed=8, n_batches=2)
+    store = TrajectoryStore(spark, str(tmp_path / "store"), buckets=2)
+    store.merge(batches[0][1], 0)
+    before = multiset(store.trajectories().collect())
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+    with monkeypatch.context() as broken, pytest.raises(RuntimeError):
+        broken.setattr(store, step, stop)
+        store.merge(batches[1][1], 1)
+    assert multiset(store.trajectories().collect()) == before
+    store.merge_all(batches)
+    want = build_trajectories(_union([d for _, d in batches]))
+    assert multiset(store.trajectories().collect()) == multiset(want.collect())
+
+
+def test_an_old_fix_rewrites_only_what_it_changes(spark, tmp_path):
+    day = 86_400
+    store = TrajectoryStore(spark, str(tmp_path / "store"), buckets=1)
+    first = [_at(20_000 * day + d * day + s) for d in range(6) for s in (0, 10)]
+    store.merge(spark.createDataFrame(first, FIXES_SCHEMA), 0)
+    old = set((tmp_path / "store/segments").iterdir())
+    store.merge(spark.createDataFrame([_at(20 * day)], FIXES_SCHEMA), 1)  # seconds taken for milliseconds, say
+    new, = {p for p in (tmp_path / "store/segments").iterdir() if p.name.startswith("version=")} - old
+    assert [p.name for p in (new / "bucket=0").iterdir()] == ["start_day=20"]
+
+
 def test_trajectory_stream_equals_rebuild(spark, tmp_path):
     batches = _batches(spark, seed=5)
     src, root, ckpt = str(tmp_path / "in"), str(tmp_path / "store"), str(tmp_path / "ckpt")

@@ -13,10 +13,13 @@ Layout under ``root`` (shared storage):
   ever writes its own ``batch`` partitions, so replaying it replaces
   exactly what it wrote before.
 - ``segments/``: every segment of every device (emitted or not), with its
-  points, partitioned by ``bucket`` and ``start_day``.
+  points, partitioned by ``version``, ``bucket`` and ``start_day``.  A merge
+  writes the partitions it changes under a version of its own.
 - ``cuts/batch=<id>``: per device touched by the batch, the time from
   which its segments were rebuilt.
-- ``_commits/batch=<id>``: written once a batch is fully merged.
+- ``_commits/batch=<id>``: written last, with the version that the merge
+  wrote.  Readers take each partition from its newest committed version, so
+  a merge that stops at any step leaves the table as it was.
 
 Why only a recent region needs recomputing: fixes earlier than a device's
 earliest new fix ``m`` keep their predecessors, so every segment start
@@ -24,10 +27,11 @@ before ``m`` survives.  Let ``cutoff`` be the last stored segment start
 before ``m`` (or ``m`` itself when there is none).  Segments starting
 before ``cutoff`` are closed by the fix at ``cutoff`` both before and after
 the batch, so they do not change; everything from ``cutoff`` on is rebuilt
-from the stored points.  The rebuilt rows replace the ``segments``
-partitions from the smallest cutoff day of each bucket on, using dynamic
-partition overwrite; a marker row is written into every partition of that
-range so that a partition left empty by the rebuild is replaced too.
+from the stored points.  A fix with a wrong, old time makes that region long,
+but most of what is rebuilt then equals what is stored: only partitions with
+a changed segment are written again.  A marker row in each of them keeps a
+partition known that a merge leaves without segments.  Superseded versions
+stay on storage until its expiry rules remove them.
 """
 
 from __future__ import annotations
@@ -56,6 +60,7 @@ SEGMENT_SCHEMA = T.StructType(
         T.StructField("is_last", T.BooleanType()),
         T.StructField("points", T.ArrayType(POINT_TYPE)),
         T.StructField("marker", T.BooleanType()),
+        T.StructField("version", T.StringType()),
         T.StructField("bucket", T.IntegerType()),
         T.StructField("start_day", T.LongType()),
     ]
@@ -97,23 +102,40 @@ class TrajectoryStore:
             return set()
         fs, hpath = _fs(self.spark, self.commits_path)
         names = [s.getPath().getName() for s in fs.listStatus(hpath)]
-        return {int(n.split("=", 1)[1]) for n in names if n.startswith("batch=")}
+        done = [n for n in names if n.startswith("batch=") and self._exists(join_path(self.commits_path, f"{n}/_SUCCESS"))]
+        return {int(n.split("=", 1)[1]) for n in done}
 
-    def _commit(self, batch_id: int) -> None:
-        fs, hpath = _fs(self.spark, join_path(self.commits_path, f"batch={batch_id}"))
-        fs.create(hpath, True).close()
+    def _versions(self) -> list[str]:
+        """Committed versions of the segments, oldest first."""
+        if not self._exists(self.commits_path):
+            return []
+        rows = self.spark.read.schema("version string, batch long").json(join_path(self.commits_path, "*")).where("version is not null")
+        return sorted({r.version for r in rows.collect()})
+
+    def _commit(self, batch_id: int, version: str | None = None) -> None:
+        """Note that a batch is merged; a batch merged again keeps the versions of its earlier merges."""
+        note = self.spark.createDataFrame([(version,)], "version string").coalesce(1)
+        note.write.mode("append").json(join_path(self.commits_path, f"batch={batch_id}"))
 
     def _bucket(self, id_col="id"):
         return F.pmod(F.xxhash64(F.col(id_col)), F.lit(self.buckets)).cast("int")
 
     # Reading.
 
+    def _current(self) -> DataFrame:
+        """Rows of the newest committed version of every partition, markers included."""
+        versions = self._versions()
+        if not versions:
+            return self.spark.createDataFrame([], SEGMENT_SCHEMA)
+        rows = self.spark.read.schema(SEGMENT_SCHEMA).parquet(self.segments_path).where(F.col("version").isin(versions))
+        newest = (rows.where("marker").groupBy(F.col("bucket").alias("__b"), F.col("start_day").alias("__d"))
+                  .agg(F.max("version").alias("__v")))
+        on = (rows["bucket"] == newest["__b"]) & (rows["start_day"] == newest["__d"]) & (rows["version"] == newest["__v"])
+        return rows.join(newest, on, "left_semi")
+
     def segments(self) -> DataFrame:
         """Every stored segment (markers removed)."""
-        if not self._exists(self.segments_path):
-            return self.spark.createDataFrame([], SEGMENT_SCHEMA).drop("marker")
-        seg = self.spark.read.schema(SEGMENT_SCHEMA).parquet(self.segments_path)
-        return seg.where(~F.col("marker")).drop("marker")
+        return self._current().where(~F.col("marker")).drop("marker", "version")
 
     def trajectories(self, min_points: int = 2, keep_last: bool = False) -> DataFrame:
         """The current trajectory table: (id, points)."""
@@ -163,46 +185,46 @@ class TrajectoryStore:
         for b, d in from_days.items():
             in_range = in_range | ((F.col("bucket") == b) & (F.col("day") >= d))
         cut_r = cut.select(F.col("id").alias("__cid"), F.col("bucket").alias("__cb"), "cutoff")
-        region_rows = stored.where(in_range)
-        region = region_rows.join(
-            cut_r, region_rows["id"].eqNullSafe(cut_r["__cid"]) & (region_rows["bucket"] == cut_r["__cb"])
-            & (region_rows["time_ms"] >= cut_r["cutoff"]), "left_semi")
-        rebuilt = collect_segments(sequence_points(region, ("id",), self.gap_seconds, self.policy))
-        rebuilt = rebuilt.select(
-            "id", "start_ms", "start_ts", "end_ts", "n_points", "is_last", "points",
-            F.lit(False).alias("marker"), self._bucket().alias("bucket"),
-            F.floor(F.col("start_ms") / F.lit(DAY_MS)).alias("start_day"))
 
-        seg_range = F.lit(False)
-        for b, d in from_days.items():
-            seg_range = seg_range | ((F.col("bucket") == b) & (F.col("start_day") >= d))
-        if self._exists(self.segments_path):
-            old_all = spark.read.schema(SEGMENT_SCHEMA).parquet(self.segments_path).where(seg_range)
-            old_rows = old_all.where(~F.col("marker"))
-            kept = old_rows.join(
-                cut_r, old_rows["id"].eqNullSafe(cut_r["__cid"]) & (old_rows["bucket"] == cut_r["__cb"])
-                & (old_rows["start_ms"] >= cut_r["cutoff"]), "left_anti")
-            markers = old_all.select("bucket", "start_day").distinct()
-        else:
-            kept = spark.createDataFrame([], SEGMENT_SCHEMA)
-            markers = spark.createDataFrame([], "bucket int, start_day bigint")
-        new_days = rebuilt.select("bucket", "start_day").distinct()
-        marker_rows = markers.unionByName(new_days).distinct().select(
-            *[F.lit(None).cast(f.dataType).alias(f.name) for f in SEGMENT_SCHEMA.fields
-              if f.name not in ("marker", "bucket", "start_day")],
-            F.lit(True).alias("marker"), "bucket", "start_day")
-        replacement = kept.unionByName(rebuilt).unionByName(marker_rows)
-
-        # Materialize the replacement first, so the overwrite never reads
-        # the partitions it is replacing.
-        work = join_path(self.root, f"_work/batch={batch_id}-{uuid.uuid4().hex[:8]}")
-        replacement.write.mode("overwrite").partitionBy("bucket", "start_day").parquet(work)
-        staged = spark.read.schema(SEGMENT_SCHEMA).parquet(work)
-        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("bucket", "start_day").parquet(self.segments_path))
+        def region(rows: DataFrame, time_col: str, how: str) -> DataFrame:
+            """Rows of the batch's devices from their cutoff on, or with ``left_anti`` all others."""
+            return rows.join(cut_r, rows["id"].eqNullSafe(cut_r["__cid"]) & (rows["bucket"] == cut_r["__cb"])
+                             & (rows[time_col] >= cut_r["cutoff"]), how)
+
+        points = region(stored.where(in_range), "time_ms", "left_semi")
+        rebuilt = collect_segments(sequence_points(points, ("id",), self.gap_seconds, self.policy)).select(
+            "id", "start_ms", "start_ts", "end_ts", "n_points", "is_last", "points", self._bucket().alias("bucket"),
+            F.floor(F.col("start_ms") / F.lit(DAY_MS)).alias("start_day"))
+        version = f"{len(self._versions()):08d}-{uuid.uuid4().hex[:8]}"
+        work = join_path(self.root, f"_work/{version}")
+        rebuilt.write.parquet(work)
+        rebuilt = spark.read.schema(rebuilt.schema).parquet(work)
+
+        # Partitions in which a segment is new, gone or different.
+        current = self.segments()
+        values = ("bucket", "start_day", "id", F.xxhash64("start_ms", "end_ts", "n_points", "is_last", "points").alias("digest"))
+        sides = (rebuilt.select(*values, F.lit(1).alias("side"))
+                 .unionByName(region(current, "start_ms", "left_semi").select(*values, F.lit(-1).alias("side"))))
+        changed = (sides.groupBy("bucket", "start_day", "id", "digest").agg(F.sum("side").alias("left")).where("left != 0")
+                   .select(F.col("bucket").alias("__pb"), F.col("start_day").alias("__pd")).distinct())
+        changed_path = join_path(self.root, f"_work/{version}-partitions")
+        changed.write.parquet(changed_path)
+        changed = spark.read.schema(changed.schema).parquet(changed_path)
+
+        def in_changed(rows: DataFrame) -> DataFrame:
+            return rows.join(changed, (rows["bucket"] == changed["__pb"]) & (rows["start_day"] == changed["__pd"]), "left_semi")
+
+        markers = changed.select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in rebuilt.schema.fields
+                                   if f.name not in ("bucket", "start_day")],
+                                 F.col("__pb").alias("bucket"), F.col("__pd").alias("start_day"), F.lit(True).alias("marker"))
+        kept = region(in_changed(current), "start_ms", "left_anti")
+        replacement = kept.unionByName(in_changed(rebuilt)).withColumn("marker", F.lit(False)).unionByName(markers)
+        (replacement.withColumn("version", F.lit(version)).repartition("bucket", "start_day")
+         .write.mode("append").partitionBy("version", "bucket", "start_day").parquet(self.segments_path))
+        self._commit(batch_id, version)
         fs, hpath = _fs(spark, work)
         fs.delete(hpath, True)
-        self._commit(batch_id)
+        fs.delete(_fs(spark, changed_path)[1], True)
         return cut
 
     def rebuilt_segments(self, cut: DataFrame) -> DataFrame:
