@@ -3,8 +3,9 @@
 import pytest
 
 from tests.helpers import assert_same, duck
+from tripline.operators.quality import curate_fixes
 from tripline.operators.sequencing import SplitPolicy
-from tripline.plans import fleet
+from tripline.plans import fleet, staged
 from tripline.plans import fleet_sql as q
 
 CASES = [
@@ -44,6 +45,8 @@ CASES = [
     ("trajectories_per_area", q.TRAJECTORIES_PER_AREA),
     ("area_trajectory_counts", q.AREA_TRAJECTORY_COUNTS),
     ("device_day_coverage", q.DEVICE_DAY_COVERAGE),
+    ("area_visits", q.AREA_VISITS),
+    ("area_trip_flows", q.AREA_TRIP_FLOWS),
     ("fix_validation_report", q.FIX_VALIDATION_REPORT),
     ("duplicate_fix_report", q.DUPLICATE_FIX_REPORT),
     ("unregistered_device_counts", q.UNREGISTERED_DEVICE_COUNTS),
@@ -66,6 +69,21 @@ def test_split_devices_give_the_same_trips(spark, data_root, tables):
     assert_same(got, duck(folder), q.BUILD_TRAJECTORIES)
 
 
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_split_devices_visit_the_same_areas(spark, data_root, tables):
+    folder = f"{data_root}/{tables}"
+    assert_same(fleet.area_visits(spark, folder, SplitPolicy(rows_per_part=40, part_ms=60_000)), duck(folder), q.AREA_VISITS)
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_curated_fixes_match_sql_and_stay_as_they_are(spark, data_root, tmp_path, tables):
+    folder = f"{data_root}/{tables}"
+    curated = staged.curate_fixes(spark, folder, str(tmp_path))
+    assert_same(curated, duck(folder), q.CURATE_FIXES)
+    again = curate_fixes(curated, fleet.devices(spark, folder))
+    assert again.drop("n_rows").exceptAll(curated.drop("n_rows")).count() == 0 and again.count() == curated.count()
+
+
 @pytest.mark.parametrize("name,sql,keys", [("trip_speed_profile", q.TRIP_SPEED_PROFILE, 2), ("traffic_speed_map", q.TRAFFIC_SPEED_MAP, 3)])
 @pytest.mark.parametrize("tables", ["sf0.01", "odd"])
 def test_measured_report_is_close_to_sql(spark, data_root, name, sql, keys, tables):

@@ -66,6 +66,30 @@ def duplicate_fix_report(fixes: DataFrame, id_col: str = ID_COL, time_col: str =
     ).select("id", *[F.col(c).cast("bigint") for c in ("n_rows", "n_exact_repeats", "n_same_fix")])
 
 
+def repaired_ids(fixes: DataFrame, devices: DataFrame) -> DataFrame:
+    """Unregistered device ids that are one registered id but for case and outer spaces: (written, registered).
+
+    Ids are made distinct before the join, so its size follows the number of
+    devices, not that of fixes.
+    """
+    plain = F.lower(F.trim("device_id"))
+    registry = devices.select("device_id").where("device_id is not null").distinct()
+    single = registry.groupBy(plain.alias("plain")).agg(F.min("device_id").alias("registered"), F.count(F.lit(1)).alias("n")).where("n = 1")
+    unknown = fixes.select("device_id").distinct().join(registry, "device_id", "left_anti")
+    return unknown.select(F.col("device_id").alias("written"), plain.alias("plain")).join(single, "plain").select("written", "registered")
+
+
+def curate_fixes(fixes: DataFrame, devices: DataFrame) -> DataFrame:
+    """Usable fixes under their registered ids, each once: when it was first received and its number of rows.
+
+    Rows with the same id, time and position are one fix; null ids are equal.
+    """
+    repairs = repaired_ids(fixes, devices)
+    known = fixes.join(repairs, fixes["device_id"] == repairs["written"], "left")
+    return known.groupBy(F.coalesce("registered", "device_id").alias("device_id"), "time", "latitude", "longitude").agg(
+        F.min("received_at").alias("received_at"), F.count(F.lit(1)).alias("n_rows"))
+
+
 def _strip_lower(c: F.Column) -> F.Column:
     return F.lower(F.regexp_replace(c, r"^\s+|\s+$", ""))
 

@@ -11,8 +11,9 @@ the device's final point.
 Plan shape.  A window partitioned by the group key does all of this in one
 shuffle and one sort.  That alone would put a device with a third of all
 rows into one task, so groups larger than ``rows_per_part`` are split into
-time parts (``part_ms`` wide) that are sequenced in parallel.  A small
-per-part boundary table (one row per part of a hot group) then carries the
+time parts that are sequenced in parallel.  Parts are ``part_ms`` wide, or
+narrower where a group's densest second calls for it.  A small per-part
+boundary table (one row per part of a hot group) then carries the
 running offsets across parts: the position offset, the gap to the previous
 part's last point, and the segment offset.  Ordinary groups keep ``part`` 0
 and need no correction, so at small scale the plan is the single-shuffle
@@ -32,7 +33,7 @@ from tripline.sources.workspace import ensure_checkpoint_dir
 # Groups with more rows than this are split into time parts.
 DEFAULT_ROWS_PER_PART = 2_000_000
 
-# Width of one time part of a split group, in milliseconds.
+# Widest time part of a split group, in milliseconds; whole seconds.
 DEFAULT_PART_MS = 60_000
 
 # Largest boundary or hot-key table that is shipped to every task.
@@ -56,22 +57,54 @@ def _null_safe_on(left: DataFrame, right: DataFrame, pairs) -> Column:
     return reduce(lambda a, b: a & b, [left[l].eqNullSafe(right[r]) for l, r in pairs])
 
 
-def _find_hot_groups(points: DataFrame, keys: list[str], policy: SplitPolicy) -> tuple[DataFrame, int]:
-    """Return (hot key table, number of hot groups).
+@dataclass(frozen=True)
+class LargeGroups:
+    """Groups that are cut into time parts: their ``keys``, and rows of key values and part widths.
+
+    ``rows`` is None when no group is large.
+    """
+
+    keys: tuple[str, ...]
+    rows: DataFrame | None
+
+    def matching(self, points: DataFrame) -> Column:
+        return _null_safe_on(points, self.rows, [(k, f"__h_{k}") for k in self.keys])
+
+    def with_width(self, part_ms: int) -> LargeGroups:
+        """The same groups with parts of another width."""
+        return self if self.rows is None else LargeGroups(self.keys, self.rows.withColumn("__width", F.lit(part_ms).cast("bigint")))
 
-    One aggregation with map-side partial counts.  A group is hot when it has
-    more than ``rows_per_part`` rows, so there are at most
-    ``rows / rows_per_part`` hot groups whatever the data.  When that count
-    is under the broadcast limit the keys are brought back and turned into a
-    small literal table, so later joins do not recompute the aggregation.
+
+def find_large_groups(points: DataFrame, keys: tuple[str, ...] | list[str] = ("id",), policy: SplitPolicy | None = None) -> LargeGroups:
+    """Groups of more than ``rows_per_part`` points, and how wide their time parts can be.
+
+    One aggregation with map-side partial counts finds them.  There are at
+    most ``rows / rows_per_part``, so up to the broadcast limit they are
+    brought back as a small table.  The densest second of each then gives the
+    width at which no part exceeds ``rows_per_part``; a second that does so by
+    itself is divided into milliseconds.
     """
+    policy = policy or SplitPolicy()
+    spark, keys = points.sparkSession, tuple(keys)
+
+    def small(table: DataFrame) -> DataFrame | None:
+        rows = table.limit(policy.broadcast_max_rows + 1).collect()
+        if len(rows) > policy.broadcast_max_rows:
+            ensure_checkpoint_dir(spark)
+            return table.checkpoint()
+        return F.broadcast(spark.createDataFrame(rows, table.schema)) if rows else None
+
     counts = points.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
-    stats = counts.where(F.col("__n") > F.lit(policy.rows_per_part)).select(
-        *[F.col(k).alias(f"__h_{k}") for k in keys])
-    n_hot = stats.count()
-    if 0 < n_hot <= policy.broadcast_max_rows:
-        return F.broadcast(points.sparkSession.createDataFrame(stats.collect(), stats.schema)), n_hot
-    return stats, n_hot
+    large = LargeGroups(keys, small(counts.where(F.col("__n") > F.lit(policy.rows_per_part)).select(
+        *[F.col(k).alias(f"__h_{k}") for k in keys])))
+    if large.rows is None:
+        return large
+    seconds = (points.join(large.rows, large.matching(points), "left_semi")
+               .groupBy(*keys, F.floor(F.col("time_ms") / 1000).alias("__s")).agg(F.count(F.lit(1)).alias("__n")))
+    fitting = F.floor(F.lit(policy.rows_per_part) / F.max("__n")) * 1000
+    width = F.least(F.lit(policy.part_ms), F.greatest(fitting, F.lit(1))).cast("bigint")
+    widths = seconds.groupBy(*keys).agg(width.alias("__width"))
+    return LargeGroups(keys, small(widths.select(*[F.col(k).alias(f"__h_{k}") for k in keys], "__width")))
 
 
 def _with_local_order(rows: DataFrame, part_keys: list[str], gap_seconds: int) -> DataFrame:
@@ -109,6 +142,7 @@ def sequence_points(
     keys: tuple[str, ...] | list[str] = ("id",),
     gap_seconds: int = 300,
     policy: SplitPolicy | None = None,
+    large: LargeGroups | None = None,
 ) -> DataFrame:
     """Order, gap and segment every group's points.
 
@@ -121,6 +155,10 @@ def sequence_points(
     :func:`tripline.operators.segments.collect_segments` to stitch segments
     of split groups.
 
+    ``large`` names the groups to cut, if they are known already.  Its keys
+    can be some of ``keys``: devices found large before their fixes are paired
+    with areas, say.
+
     When some group is hot, its rows are sequenced per time part and written
     once to the session's checkpoint folder; the small per-part boundary
     table and the final row values are both read from that copy, so the hot
@@ -128,15 +166,15 @@ def sequence_points(
     """
     policy = policy or SplitPolicy()
     keys = list(keys)
-    hot, n_hot = _find_hot_groups(points, keys, policy)
-    if n_hot == 0:
+    large = large or find_large_groups(points, keys, policy)
+    if large.rows is None:
         return mark_split(_whole_groups(points, keys, gap_seconds), False)
 
-    on = _null_safe_on(points, hot, [(k, f"__h_{k}") for k in keys])
-    ordinary = _whole_groups(points.join(hot, on, "left_anti"), keys, gap_seconds)
+    on = large.matching(points)
+    ordinary = _whole_groups(points.join(large.rows, on, "left_anti"), keys, gap_seconds)
 
-    hot_rows = points.join(hot, on, "left_semi").withColumn(
-        "part", F.floor(F.col("time_ms") / F.lit(policy.part_ms)).cast("bigint"))
+    hot_rows = points.join(large.rows, on).select(
+        *[points[c] for c in points.columns], F.floor(F.col("time_ms") / F.col("__width")).cast("bigint").alias("part"))
     ensure_checkpoint_dir(points.sparkSession)
     local = _with_local_order(hot_rows, keys + ["part"], gap_seconds).checkpoint(eager=True)
     bounds = _part_boundaries(local, keys, gap_seconds).checkpoint(eager=True)

@@ -16,7 +16,7 @@ from tripline.functions.bbox import BoundingBox, bbox_bounds, bbox_is_valid
 from tripline.functions.points import epoch_seconds, narrow_coord
 from tripline.operators import areas as area_ops
 from tripline.operators import gaps as gap_ops
-from tripline.operators import motion, quality
+from tripline.operators import geofence, motion, quality, simplify, stops
 from tripline.operators.fixes import bbox_filter as keep_inside
 from tripline.operators.fixes import flag_inside, to_points
 from tripline.operators.fixes import wgs84_filter as keep_on_globe
@@ -26,7 +26,7 @@ from tripline.operators.segments import (
     group_by_device as gather_devices,
     trip_points,
 )
-from tripline.operators.sequencing import SplitPolicy, sequence_points
+from tripline.operators.sequencing import SplitPolicy, find_large_groups, sequence_points
 from tripline.operators.trajectories import build_trajectories as trips_of
 from tripline.operators.trajectories import sequence_fixes
 from tripline.schemas import DEFAULT_BOX_TEXT
@@ -168,7 +168,9 @@ def _area_points(spark, folder, policy=None) -> DataFrame:
     pairs = area_ops.fix_area_pairs(fixes(spark, folder), valid_areas(spark, folder),
                                     keep=("device_id", "time", "latitude", "longitude"))
     pts = to_points(pairs, keep=("area_id",))
-    return sequence_points(pts, keys=("area_id", "id"), policy=policy)
+    # A fix is in an area once at most, so only large devices can be large within one.
+    large = find_large_groups(to_points(fixes(spark, folder)), policy=policy)
+    return sequence_points(pts, keys=("area_id", "id"), policy=policy, large=large)
 
 
 def area_trajectory_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -209,12 +211,14 @@ def collect_segments(spark: SparkSession, folder: str) -> DataFrame:
 
 def drop_short_segments(spark: SparkSession, folder: str, min_points: int = 2) -> DataFrame:
     """Segments with at least ``min_points`` points."""
-    return _segments(spark, folder).where(F.col("n_points") >= min_points).select(*SEGMENT_COLUMNS)
+    ordered = _sequenced(spark, folder)
+    segments = gather_segments(trip_points(ordered, keep_last=True) if min_points >= 2 else ordered)
+    return segments.where(F.col("n_points") >= min_points).select(*SEGMENT_COLUMNS)
 
 
 def drop_last_segment(spark: SparkSession, folder: str) -> DataFrame:
     """Segments closed by a later fix of their device."""
-    return _segments(spark, folder).where(~F.col("is_last")).select(*SEGMENT_COLUMNS)
+    return gather_segments(_sequenced(spark, folder).where(~F.col("is_last"))).select(*SEGMENT_COLUMNS)
 
 
 def build_trajectories(spark: SparkSession, folder: str, keep_last: bool = False,
@@ -253,6 +257,27 @@ def traffic_speed_map(spark: SparkSession, folder: str) -> DataFrame:
     return motion.traffic_speed_map(fixes(spark, folder))
 
 
+def stop_detection(spark: SparkSession, folder: str, radius_m: float = 100.0, min_time_s: int = 300,
+                   policy: SplitPolicy | None = None) -> DataFrame:
+    """Where and when each device stayed within ``radius_m`` for ``min_time_s`` or longer."""
+    return stops.find_stops(sequence_fixes(keep_on_globe(fixes(spark, folder)), policy=policy), radius_m, min_time_s)
+
+
+def simplify_trajectories(spark: SparkSession, folder: str, tolerance: float = 0.0005) -> DataFrame:
+    """Trips on the globe, thinned to the points that shape them."""
+    return simplify.simplify_trajectories(trips_of(keep_on_globe(fixes(spark, folder))), tolerance)
+
+
+def area_visits(spark: SparkSession, folder: str, policy: SplitPolicy | None = None) -> DataFrame:
+    """When each device entered and left each valid area."""
+    return geofence.area_visits(to_points(fixes(spark, folder)), valid_areas(spark, folder), policy=policy)
+
+
+def area_trip_flows(spark: SparkSession, folder: str) -> DataFrame:
+    """How many trips lead from each area to each other, and how long they take."""
+    return geofence.area_trip_flows(_sequenced(spark, folder), valid_areas(spark, folder))
+
+
 def narrowed_points_outside_box(spark: SparkSession, folder: str, box: str = DEFAULT_BOX_TEXT) -> DataFrame:
     """Trip points whose float32 position falls just outside the box their fix passed."""
     b = BoundingBox.coerce(box)

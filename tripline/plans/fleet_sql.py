@@ -334,3 +334,37 @@ SELECT CAST(floor(longitude * 128) AS BIGINT) AS cell_x, CAST(floor(latitude * 1
 FROM gps_fixes
 WHERE time IS NOT NULL AND longitude BETWEEN -180 AND 180 AND latitude BETWEEN -90 AND 90 AND speed_kmh >= 0 AND NOT isnan(speed_kmh)
 GROUP BY ALL"""
+
+CURATE_FIXES = """
+WITH single AS (SELECT lower(trim(device_id)) AS plain, min(device_id) AS registered FROM devices GROUP BY 1 HAVING count(DISTINCT device_id) = 1)
+SELECT CASE WHEN EXISTS (SELECT 1 FROM devices d WHERE d.device_id = f.device_id) THEN f.device_id
+            ELSE coalesce(s.registered, f.device_id) END AS device_id, time, latitude, longitude, min(received_at) AS received_at, count(*) AS n_rows
+FROM gps_fixes f LEFT JOIN single s ON lower(trim(f.device_id)) = s.plain
+WHERE time IS NOT NULL AND latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180 GROUP BY ALL"""
+
+LATEST_POSITIONS = """
+SELECT device_id, time, latitude, longitude FROM gps_fixes
+WHERE device_id IS NOT NULL AND time IS NOT NULL AND latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180
+QUALIFY row_number() OVER (PARTITION BY device_id ORDER BY time DESC, longitude DESC, latitude DESC) = 1"""
+
+_INSIDE = "{x} >= {a}.min_x AND {x} <= {a}.max_x AND {y} >= {a}.min_y AND {y} <= {a}.max_y"
+
+# Within a run of neighbouring fixes in an area, the position among all fixes grows like that among fixes inside.
+AREA_VISITS = _with(_VALID_AREAS + "," + _SEQUENCED, """,
+inside AS (
+  SELECT a.area_id, s.id, s.ts, s.seq + s.segment - row_number() OVER (PARTITION BY a.area_id, s.id ORDER BY s.seq) AS run
+  FROM seqd s JOIN valid_areas a ON """ + _INSIDE.format(x="s.lon_d", y="s.lat_d", a="a") + """
+)
+SELECT area_id, id, dense_rank() OVER (PARTITION BY area_id, id ORDER BY run) AS visit, min(ts) AS enter_ts, max(ts) AS exit_ts, count(*) AS n_fixes
+FROM inside GROUP BY area_id, id, run""")
+
+AREA_TRIP_FLOWS = _with(_VALID_AREAS + "," + _SEQUENCED, """,
+trips AS (
+  SELECT id, segment, segment = max(segment) OVER (PARTITION BY id) AS is_last, count(*) AS n, max(ts) - min(ts) AS duration_s,
+         arg_min(lon_d, seq) AS x0, arg_min(lat_d, seq) AS y0, arg_max(lon_d, seq) AS x1, arg_max(lat_d, seq) AS y1
+  FROM seqd GROUP BY id, segment
+)
+SELECT a.area_id AS from_area_id, b.area_id AS to_area_id, count(*) AS n_trips,
+       count(DISTINCT coalesce(id, chr(0) || 'null group')) AS n_devices, avg(duration_s) AS mean_duration_s
+FROM trips JOIN valid_areas a ON """ + _INSIDE.format(x="x0", y="y0", a="a") + " JOIN valid_areas b ON " + _INSIDE.format(x="x1", y="y1", a="b") + """
+WHERE n >= 2 AND NOT is_last GROUP BY ALL""")

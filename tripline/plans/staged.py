@@ -9,15 +9,15 @@ downstream job would see.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from tripline.operators import areas as area_ops
+from tripline.operators import quality
 from tripline.operators.fixes import split_invalid_fixes
 from tripline.operators.trajectories import build_trajectories
 from tripline.plans import batch
-from tripline.plans.fleet import areas, fixes
-from tripline.schemas import DEFAULT_BOX_TEXT, FEED_FIXES_SCHEMA, FEED_QUARANTINE_SCHEMA, FIXES_SCHEMA
+from tripline.plans.fleet import areas, devices, fixes
+from tripline.schemas import DEFAULT_BOX_TEXT, FIXES_SCHEMA
 from tripline.sources import feed
 from tripline.sources.files import (
     join_path,
@@ -29,9 +29,9 @@ from tripline.sources.files import (
 )
 from tripline.sources.workspace import new_run_folder
 
-FEED_FIXES_DIR = "feed-fixes"
-FEED_QUARANTINE_DIR = "feed-quarantine"
+FEED_DIR = "feed"
 CLEAN_FIXES_DIR = "clean-fixes"
+CURATED_FIXES_DIR = "curated-fixes"
 QUARANTINED_FIXES_DIR = "quarantined-fixes"
 VALID_AREAS_DIR = "valid-areas"
 QUARANTINED_AREAS_DIR = "quarantined-areas"
@@ -86,6 +86,16 @@ def quarantine_invalid_fixes(spark: SparkSession, folder: str, fmt: str = "parqu
     return spark.read.format(fmt).schema(FIXES_SCHEMA).load(join_path(out, QUARANTINED_FIXES_DIR))
 
 
+def curate_fixes(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write curated fixes, and the unusable rows unchanged beside them; returns the curated ones read back."""
+    out = out or new_run_folder(spark, "curated")
+    clean, bad = split_invalid_fixes(fixes(spark, folder))
+    bad.write.mode("overwrite").parquet(join_path(out, QUARANTINED_FIXES_DIR))
+    curated, path = quality.curate_fixes(clean, devices(spark, folder)), join_path(out, CURATED_FIXES_DIR)
+    curated.write.mode("overwrite").parquet(path)
+    return spark.read.schema(curated.schema).parquet(path)
+
+
 def area_box_quarantine(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Write areas with invalid box text aside and the valid ones for later jobs."""
     out = out or new_run_folder(spark, "area-quarantine")
@@ -95,42 +105,26 @@ def area_box_quarantine(spark: SparkSession, folder: str, out: str | None = None
     return spark.read.parquet(join_path(out, QUARANTINED_AREAS_DIR)).select("area_id", "name", "bbox")
 
 
-def ingest_feed(spark: SparkSession, lines: DataFrame, out: str, fmt: str = "parquet") -> tuple[str, str]:
-    """Parse vendor CSV lines once and write typed fixes and the quarantine.
-
-    The parsed lines are kept (memory, then disk) for the two writes; a
-    lost block is recomputed from the input.
-    """
-    parsed = feed.parse_feed_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        fixes_path = join_path(out, FEED_FIXES_DIR)
-        quarantine_path = join_path(out, FEED_QUARANTINE_DIR)
-        feed.feed_fixes(parsed).write.mode("overwrite").format(fmt).save(fixes_path)
-        feed.feed_quarantine(parsed).write.mode("overwrite").format(fmt).save(quarantine_path)
-    finally:
-        parsed.unpersist()
-    return fixes_path, quarantine_path
+def ingest_feed(spark: SparkSession, folder: str, out: str | None = None) -> str:
+    """Parse the vendor feed lines into typed fixes and a quarantine; returns the folder that holds both."""
+    path = join_path(out or new_run_folder(spark, "feed"), FEED_DIR)
+    feed.write_feed(feed.parse_feed_lines(read_table(spark, folder, "feed_lines")), path)
+    return path
 
 
 def ingest_feed_lines(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Typed fixes parsed from the vendor feed lines, read back from storage."""
-    out = out or new_run_folder(spark, "feed")
-    fixes_path, _ = ingest_feed(spark, read_table(spark, folder, "feed_lines"), out)
-    return spark.read.schema(FEED_FIXES_SCHEMA).parquet(fixes_path)
+    return feed.read_feed(spark, ingest_feed(spark, folder, out), valid=True)
 
 
 def feed_line_quarantine(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Vendor feed lines that cannot become fixes, with a reason, read back."""
-    out = out or new_run_folder(spark, "feed")
-    _, quarantine_path = ingest_feed(spark, read_table(spark, folder, "feed_lines"), out)
-    return spark.read.schema(FEED_QUARANTINE_SCHEMA).parquet(quarantine_path)
+    return feed.read_feed(spark, ingest_feed(spark, folder, out), valid=False)
 
 
 def feed_trajectories(spark: SparkSession, folder: str, box: str = DEFAULT_BOX_TEXT,
                       fmt: str = "parquet", out: str | None = None) -> DataFrame:
     """The whole job on vendor feeds: parse, quarantine, filter to the box, build trips."""
     out = out or new_run_folder(spark, "feed-job")
-    fixes_path, _ = ingest_feed(spark, read_table(spark, folder, "feed_lines"), out)
-    typed = spark.read.schema(FEED_FIXES_SCHEMA).parquet(fixes_path)
-    batch.filter_fcd_stage(typed, out, fmt, box)
+    batch.filter_fcd_stage(ingest_feed_lines(spark, folder, out), out, fmt, box)
     return batch.trajectories_stage(spark, out, fmt)

@@ -22,8 +22,11 @@ share of all lines.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StructField, StructType
+
+from tripline.schemas import FEED_FIXES_SCHEMA, FEED_QUARANTINE_SCHEMA
 
 REQUIRED_FEED_COLUMNS = ("device_id", "time", "latitude", "longitude")
 HEADER_BROADCAST_MAX_ROWS = 200_000
@@ -107,6 +110,20 @@ def parse_feed_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def write_feed(parsed: DataFrame, path: str, fmt: str = "parquet") -> None:
+    """Write parsed lines in one pass, valid and quarantined ones in partitions of their own."""
+    valid = F.col("reason").isNull()
+    rows = parsed.withColumn("line", F.when(~valid, F.col("line"))).withColumn("valid", valid)
+    rows.write.mode("overwrite").format(fmt).partitionBy("valid").save(path)
+
+
+def read_feed(spark: SparkSession, path: str, valid: bool, fmt: str = "parquet") -> DataFrame:
+    """Typed fixes, or else the quarantine, from the folder of ``write_feed`` or a folder of such folders."""
+    schema = FEED_FIXES_SCHEMA if valid else FEED_QUARANTINE_SCHEMA
+    rows = spark.read.format(fmt).schema(StructType([*schema.fields, StructField("valid", BooleanType())])).load(path)
+    return rows.where(F.col("valid") == valid).select(*schema.fieldNames())
+
+
 def feed_fixes(parsed: DataFrame) -> DataFrame:
     """Valid lines as typed fixes: file_name, line_no, device_id, time, latitude, longitude."""
     return parsed.where(F.col("reason").isNull()).select(

@@ -24,11 +24,9 @@ from pyspark.sql import types as T
 
 from tripline.functions.bbox import BoundingBox
 from tripline.operators.areas import fix_area_pairs
-from tripline.operators.fixes import bbox_filter
+from tripline.operators.fixes import bbox_filter, split_invalid_fixes
 from tripline.schemas import (
     DEFAULT_BOX_TEXT,
-    FEED_FIXES_SCHEMA,
-    FEED_QUARANTINE_SCHEMA,
     FIXES_SCHEMA,
     POINT_TYPE,
 )
@@ -111,20 +109,11 @@ def ingest_feed_stream(spark: SparkSession, source: str, out: str, checkpoint: s
     """Parse arriving feed lines into typed fixes and a quarantine.
 
     Files must arrive whole (a file's lines together in one input file), as
-    a receiver writes them; each line then lands in exactly one of
-    ``<out>/feed-fixes`` and ``<out>/feed-quarantine``.
+    a receiver writes them; each line then lands in exactly one of the two
+    partitions of its batch in ``out``.
     """
-    fixes_base = join_path(out, "feed-fixes")
-    quarantine_base = join_path(out, "feed-quarantine")
-
     def write_batch(lines: DataFrame, batch_id: int) -> None:
-        parsed = feed.parse_feed_lines(lines).persist()
-        try:
-            feed.feed_fixes(parsed).write.mode("overwrite").parquet(_batch_folder(fixes_base, batch_id))
-            feed.feed_quarantine(parsed).write.mode("overwrite").parquet(
-                _batch_folder(quarantine_base, batch_id))
-        finally:
-            parsed.unpersist()
+        feed.write_feed(feed.parse_feed_lines(lines), _batch_folder(out, batch_id))
 
     lines = _read_stream(spark, source, FEED_LINES_SCHEMA, max_files_per_trigger)
     writer = lines.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
@@ -133,19 +122,12 @@ def ingest_feed_stream(spark: SparkSession, source: str, out: str, checkpoint: s
 
 def read_feed_fixes(spark: SparkSession, out: str) -> DataFrame:
     """Typed fixes ingested so far."""
-    return _read_batches(spark, join_path(out, "feed-fixes"), FEED_FIXES_SCHEMA)
+    return feed.read_feed(spark, out, valid=True)
 
 
 def read_feed_quarantine(spark: SparkSession, out: str) -> DataFrame:
     """Quarantined feed lines ingested so far."""
-    return _read_batches(spark, join_path(out, "feed-quarantine"), FEED_QUARANTINE_SCHEMA)
-
-
-def _read_batches(spark: SparkSession, base: str, schema: T.StructType) -> DataFrame:
-    with_batch = T.StructType(schema.fields + [T.StructField("batch", T.LongType())])
-    if not path_exists(spark, base):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(with_batch).parquet(base).select(*schema.fieldNames())
+    return feed.read_feed(spark, out, valid=False)
 
 
 # Trips.
@@ -172,7 +154,8 @@ class FinalTripsStore(TrajectoryStore):
     appends trips to ``emitted/`` once no accepted fix can change them.
 
     The watermark after a batch is the largest fix time seen so far minus
-    ``allowed_lateness_ms``.  A fix older than the watermark of the batches
+    ``allowed_lateness_ms``.  A fix stamped later than it was received counts
+    as of its receipt, so a wrong clock does not make all others late.  A fix older than the watermark of the batches
     before it is dropped (and kept under ``late/`` for inspection).  A
     segment is final when a later fix closes it and the watermark is at
     least ``gap_seconds`` past its last point: every fix still accepted lies
@@ -217,7 +200,7 @@ class FinalTripsStore(TrajectoryStore):
         late.write.mode("overwrite").parquet(_batch_folder(self.late_path, batch_id))
         accepted = accepted.persist()
         try:
-            top = accepted.agg(F.max(t)).first()[0]
+            top = accepted.agg(F.max(F.when(t.isNotNull(), F.least(t, F.unix_millis("received_at"))))).first()[0]
             cut = self.merge(accepted, batch_id)
         finally:
             accepted.unpersist()
@@ -284,6 +267,33 @@ def final_trajectories_stream(spark: SparkSession, source: str, store_root: str,
     return _run(writer, processing_time)
 
 
+# Latest positions.
+
+def latest_positions_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
+                            max_files_per_trigger: int | None = None, processing_time: str | None = None):
+    """Keep the last known fix of every device, in time order, whatever order fixes arrive in.
+
+    The state is one row per device.  Each micro-batch writes the devices
+    whose rows it touched; :func:`read_latest_positions` takes the last of
+    each.  Unusable fixes and those without a device id are left out.
+    """
+    clean, _ = split_invalid_fixes(_read_stream(spark, source, FIXES_SCHEMA, max_files_per_trigger))
+    latest = clean.where(F.col("device_id").isNotNull()).groupBy("device_id").agg(
+        F.max(F.struct("time", "longitude", "latitude")).alias("fix")).select("device_id", "fix.*")
+
+    def write_batch(updates: DataFrame, batch_id: int) -> None:
+        updates.write.mode("overwrite").parquet(_batch_folder(out, batch_id))
+
+    return _run(latest.writeStream.outputMode("update").foreachBatch(write_batch).option("checkpointLocation", checkpoint), processing_time)
+
+
+def read_latest_positions(spark: SparkSession, out: str) -> DataFrame:
+    """One row per device: device_id, time, latitude and longitude of its last fix."""
+    updates = spark.read.schema("device_id string, time bigint, longitude double, latitude double").parquet(out)
+    return updates.groupBy("device_id").agg(F.max(F.struct("time", "longitude", "latitude")).alias("fix")).select(
+        "device_id", "fix.time", "fix.latitude", "fix.longitude")
+
+
 # Counts per area and hour.
 
 def area_hour_counts_stream(spark: SparkSession, source: str, valid_areas: DataFrame, out: str,
