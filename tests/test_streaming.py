@@ -245,3 +245,13 @@ def test_store_handles_split_devices(spark, tmp_path, seed):
     store.merge_all(batches)
     want = build_trajectories(_union([d for _, d in batches]))
     assert multiset(store.trajectories().collect()) == multiset(want.collect())
+
+
+def test_latest_positions_do_not_depend_on_arrival(spark, tmp_path):
+    src, out, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    first = [_at(50, "a"), _at(20, "b"), _at(99, None), _at(99, "a", lat=91.0)]
+    second = [_at(10, "a"), _at(50, "a", lon=0.7), _at(50, "a", lon=0.7), _at(30, "b")]
+    for name, rows in (("a0", first), ("a1", second)):
+        _deliver(spark, spark.createDataFrame(rows, FIXES_SCHEMA), src, name)
+        jobs.latest_positions_stream(spark, src, out, ckpt)
+    assert sorted(map(tuple, jobs.read_latest_positions(spark, out).collect())) == [("a", 50_000, 0.5, 0.7), ("b", 30_000, 0.5, 0.5)]
