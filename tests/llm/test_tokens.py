@@ -115,3 +115,17 @@ def test_quality_keeps_prose_and_rejects_noise(docs, vocabularies):
     kept = fertility.good_documents(docs(rows), model)
     assert kept.columns == docs([]).columns and kept.count() == sum(r.kept for r in got.values())
     assert fertility.judged(docs([]), model).count() == 0
+
+
+def test_quality_keeps_prose_beside_many_copies(docs, vocabularies):
+    # Prose, noise and copies are made up for the test.
+    rnd = random.Random(5)
+    vocabulary = "the people of that town would often walk along a quiet river before their evening meal with friends and music".split()
+    prose = [" ".join(rnd.choices(vocabulary, k=rnd.randrange(60, 200))) for _ in range(60)]
+    marked = [prose[0] + "\n" + prose[1], " ".join(rnd.choices(vocabulary, k=60)) + " 🦜"]
+    noise = [" ".join(w + "%%#" + str(rnd.randrange(10**9)) for w in rnd.choices(vocabulary, k=90)) for _ in range(5)]
+    copies = ["Copied " + " ".join(rnd.choices(vocabulary, k=120))] * 400
+    rows = list(enumerate([*prose, *marked, *noise, *copies]))
+    model = f"{vocabularies}/piece_bpe_32k.model"
+    kept = {r.doc_id for r in fertility.judged(docs(rows), model).where("kept").collect()}
+    assert kept == set(range(len(rows))) - set(range(62, 67))

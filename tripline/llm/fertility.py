@@ -26,6 +26,9 @@ SYMBOLS = "#*$%&|<>"
 REPEAT_WINDOW = 3
 #: Measures of a text's tokens that have a band for each language.
 MEASURES = ("chars_per_token", "byte_share", "token_entropy")
+#: Least room beyond the quartiles, as a share of the upper one and a constant.  Texts that hardly differ
+#: must not shut out other prose, nor one emoji, which can take four byte tokens, a text of 50 words.
+LEAST_ROOM = {"chars_per_token": (0.06, 0.0), "byte_share": (0.0, 0.06), "token_entropy": (0.0, 1.0)}
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 FIELDS = ", ".join([*(f"{c} long" for c in COUNTS), *(f"{m} double" for m in MEASURES)])
@@ -119,16 +122,20 @@ def bands(measures: DataFrame, lang_col: str, width: float, min_words: int) -> D
     """Quartiles of every measure and room beyond them, one row per language.
 
     A band reaches ``width`` times the distance between the quartiles beyond
-    them.  Measures of short texts scatter more, so ``usual_words``, the
-    median length, tells how much wider their band is.  All texts of at least
-    ``min_words`` words count; those without a language have their own bands.
+    them, and ``LEAST_ROOM`` at least.  Measures of short texts scatter more,
+    so ``usual_words``, the median length, tells how much wider their band is.
+    All texts of at least ``min_words`` words count, exact copies once; those
+    without a language have their own bands.
     """
     def ends(m: str) -> list[Column]:
-        low, high = (F.percentile_approx(f"measures.{m}", q, 10_000) for q in (0.25, 0.75))
-        return [low.alias(f"{m}_low"), high.alias(f"{m}_high"), (width * (high - low)).alias(f"{m}_room")]
+        low, high = (F.percentile_approx(m, q, 10_000) for q in (0.25, 0.75))
+        share, constant = LEAST_ROOM[m]
+        room = F.greatest(width * (high - low), share * high + constant)
+        return [low.alias(f"{m}_low"), high.alias(f"{m}_high"), room.alias(f"{m}_room")]
 
-    return (measures.where(F.col("measures.n_words") >= min_words).groupBy(F.col(lang_col).alias("band_of"))
-            .agg(F.percentile_approx("measures.n_words", 0.5).alias("usual_words"), *[e for m in MEASURES for e in ends(m)]))
+    texts = (measures.where(F.col("measures.n_words") >= min_words).groupBy(F.col(lang_col).alias("band_of"), F.col("measures.text_hash"))
+             .agg(*[F.any_value(f"measures.{m}").alias(m) for m in ("n_words", *MEASURES)]))
+    return texts.groupBy("band_of").agg(F.percentile_approx("n_words", 0.5).alias("usual_words"), *[e for m in MEASURES for e in ends(m)])
 
 
 def judged(docs: DataFrame, model: str, min_words: int = 50, max_repeat_percent: int = 50, width: float = 2.5,
@@ -139,10 +146,10 @@ def judged(docs: DataFrame, model: str, min_words: int = 50, max_repeat_percent:
     the struct ``measures``, ``base_failed`` (fewer than ``min_words`` words,
     or over ``max_repeat_percent`` of them in repeated runs) and ``kept``.  A
     document is kept if it passes these counts and each measure lies in the
-    band of its language.  The bands come from all documents, so a rerun on
-    the same rows gives the same verdicts.
+    band of its language.  The bands come from all distinct texts, so a rerun
+    on the same rows gives the same verdicts, and copies don't change them.
     """
-    rows = measured(docs, model, text_col)
+    rows = measured(docs, model, text_col).withColumn("measures", F.col("measures").withField("text_hash", F.xxhash64(text_col)))
     rows = keep(rows if keep_text else rows.drop(text_col), "measures")
     limits = keep(bands(rows, lang_col, width, min_words), "bands")
     m = F.col("measures")
@@ -152,7 +159,8 @@ def judged(docs: DataFrame, model: str, min_words: int = 50, max_repeat_percent:
         room = wider * limits[f"{name}_room"]
         inside &= F.coalesce(m[name].between(limits[f"{name}_low"] - room, limits[f"{name}_high"] + room), F.lit(True))
     joined = rows.join(limits, rows[lang_col].eqNullSafe(limits["band_of"]), "left")
-    return joined.select(*[rows[c] for c in rows.columns], failed.alias("base_failed"), (~failed & inside).alias("kept"))
+    columns = [m.dropFields("text_hash").alias(c) if c == "measures" else rows[c] for c in rows.columns]
+    return joined.select(*columns, failed.alias("base_failed"), (~failed & inside).alias("kept"))
 
 
 def good_documents(docs: DataFrame, model: str, lang_col: str = "lang", text_col: str = "text") -> DataFrame:
