@@ -124,6 +124,23 @@ def test_main_text():
     assert main_text.main_text("<p>a, b</p>" * 20_000).count("\n") == 19_999
 
 
+PROSE = [f"Paragraph {i} tells at some length, and with a comma, what happened." for i in range(10)]
+
+
+def test_main_text_within_wrappers_named_otherwise():
+    paragraphs = "".join(f"<p>{p}</p>" for p in PROSE)
+    side = "<div class=sidebar><p>Side text that is about as long as a paragraph.</p></div><div class=comments>" + "<p>A reader liked this article very much.</p>" * 40 + "</div>"
+    for start, end in (("<form id=aspnetForm>", "</form>"), ("<div class='elementor-widget-container'>", "</div>"), ("<div class='sidebar-right'>", "</div>"),
+                       ("<form><div class='page sidebar-right'>", "</div></form>"), ("<head><title>T</title><body>", ""), ("<div class='header-fixed'>", "</div>")):
+        for tag in ("article", "div"):
+            assert main_text.main_text(f"{start}<{tag}>{paragraphs}</{tag}>{side}{end}").split("\n") == PROSE, (start, tag)
+    widgets = "".join(f"<div class='widget w{i}'><div class=widget-box><p>{p}</p></div></div>" for i, p in enumerate(PROSE))
+    assert main_text.main_text(f"<article>{widgets}</article>{side}").split("\n") == PROSE
+    assert main_text.main_text(f"<article><p>Short.</p></article><div class=sidebar>{paragraphs}</div>") == "Short."
+    assert main_text.main_text(f"<div><p>Short.</p></div><footer>{paragraphs}</footer>") == "Short."
+    assert main_text.main_text(f"<p>Motto</p><div class='post comments-open'><h1>Title</h1>{paragraphs}</div>").split("\n")[-11:] == ["Title", *PROSE]
+
+
 def test_extracted_columns(spark):
     got = main_text.extract_text(pages_of(spark, [(1, "u", "<p>é 😀</p>"), (1, "u", "<p>é 😀</p>"), (None, None, None)]))
     assert got.columns == ["page_id", "url", "id", "text", "n_chars"]

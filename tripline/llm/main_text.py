@@ -11,6 +11,8 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from html import unescape
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -40,7 +42,7 @@ ENDED_BY = {
 }
 ENDED_BY = {tag: (frozenset(ends.split()), frozenset(limits.split())) for tag, (ends, limits) in ENDED_BY.items()}
 
-NOT_ARTICLE = frozenset("head nav aside footer form button select dialog menu object svg canvas template".split())
+NOT_ARTICLE = frozenset("head nav aside footer form button dialog menu".split())
 #: Words in names of elements around the article.
 NOT_ARTICLE_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies "
@@ -48,22 +50,37 @@ NOT_ARTICLE_NAMES = frozenset(
     "promotion recommended related replies respond share sharing sidebar signup skip social sponsor sponsored subscribe "
     "toolbar widget".split())
 HEADER_NAMES = frozenset(("header", "masthead"))
+#: Elements whose text is never shown as such.
+UNSEEN = frozenset("select object svg canvas template".split())
+#: These can be longer than the article, so their length doesn't make them one while there is other prose.
+LONG_NAMES = frozenset(
+    "ad ads advert adverts advertisement advertising comment comments consent cookie cookies disqus footer gdpr replies respond "
+    "sponsor sponsored".split())
+#: Characters outside links that make a block a paragraph.
+PARAGRAPH = 25
 STATE_WORDS = frozenset(("has", "with", "no", "without"))
 
 
 def _role(tag: str, attributes: str) -> str:
-    """Whether an element is ``out`` of the article, a ``header`` of which only headings stay, or neither."""
-    if tag in NOT_ARTICLE:
-        return "out"
+    """How an element relates to the article by its tag and names; empty if they don't tell.
+
+    It is ``unseen``, ``out`` of the article, ``long`` (out, and maybe longer
+    than the article), a ``widget``, as page builders call any block, or a
+    ``header``, of which only headings stay.
+    """
+    if tag in UNSEEN:
+        return "unseen"
     names = set()
     if attributes and tag not in ("html", "body", "article", "main"):
         if HIDDEN.search(attributes):
-            return "out"
+            return "unseen"
         for value in NAMED.finditer(attributes):
             words = [w.lower() for w in WORD.findall(value[1] or value[2] or value[3] or "")]
             names |= {w for before, w in zip(["", *words], words, strict=False) if before not in STATE_WORDS}
-    if names & NOT_ARTICLE_NAMES:
-        return "out"
+    if tag == "footer" or names & LONG_NAMES:
+        return "long"
+    if tag in NOT_ARTICLE or names & NOT_ARTICLE_NAMES:
+        return "widget" if tag not in NOT_ARTICLE and names & NOT_ARTICLE_NAMES == {"widget"} else "out"
     return "header" if tag == "header" or names & HEADER_NAMES else ""
 
 
@@ -71,11 +88,14 @@ class Page:
     """Elements of a page in order, and its texts with the block each belongs to."""
 
     def __init__(self, html: str):
-        self.tags, self.parents, self.out, self.in_link = [""], [0], [False], [False]
-        self.headers = [False]
+        self.tags, self.parents, self.roles, self.unseen, self.in_link = [""], [0], [""], [False], [False]
         self.texts: list[tuple[int, int, str]] = []  # element, block, text
         self.block = 0
         self._read(html)
+        if any(self.roles):
+            self._free_wrappers()
+            out = self._out()
+            self.texts = [t for t in self.texts if not out[t[0]]]
 
     def _read(self, html: str) -> None:
         open_elements, at = [0], 0
@@ -101,7 +121,7 @@ class Page:
         self._text(open_elements[-1], html[at:])
 
     def _text(self, element: int, text: str) -> None:
-        if text and not self.out[element]:
+        if text and not self.unseen[element]:
             self.texts.append((element, self.block, text))
 
     def _open(self, open_elements: list[int], tag: str, attributes: str) -> None:
@@ -109,12 +129,63 @@ class Page:
         role = _role(tag, attributes)
         self.tags.append(tag)
         self.parents.append(parent)
-        header = role == "header" or self.headers[parent] and tag not in HEADINGS
-        self.headers.append(header)
-        self.out.append(self.out[parent] and not (self.headers[parent] and tag in HEADINGS) or role == "out" or header)
+        self.roles.append(role)
+        self.unseen.append(self.unseen[parent] or role == "unseen")
         self.in_link.append(self.in_link[parent] or tag == "a")
         open_elements.append(len(self.tags) - 1)
 
+    def _out(self) -> list[bool]:
+        """Whether each element is out of the article by its role or that of one around it."""
+        out, headers = [False], [False]
+        for tag, parent, role in zip(self.tags[1:], self.parents[1:], self.roles[1:], strict=True):
+            header = role == "header" or headers[parent] and tag not in HEADINGS
+            out.append(out[parent] and not (headers[parent] and tag in HEADINGS) or role not in ("", "header") or header)
+            headers.append(header)
+        return out
+
+    def prose(self) -> list[int]:
+        """Characters outside links in the paragraphs that begin directly in each element."""
+        held = [0] * len(self.tags)
+        for _, block in groupby(self.texts, key=itemgetter(1)):
+            block = list(block)
+            length = sum(len(text.strip()) for element, _, text in block if not self.in_link[element])
+            held[block[0][0]] += length if length >= PARAGRAPH else 0
+        return held
+
+    def _free_wrappers(self) -> None:
+        """Clear the roles of elements that hold most of the page's prose: they are around the article, not beside it.
+
+        If an ``article`` or ``main`` with text is free already, only elements in it can be such.
+        """
+        n, parents, roles, out = len(self.tags), self.parents, self.roles, self._out()
+        own, long, titled = self.prose(), [False] * n, [tag in ("h1", "main") for tag in self.tags]
+        for i in range(n - 1, 0, -1):
+            titled[parents[i]] |= titled[i]
+        for i in range(1, n):
+            long[i] = long[parents[i]] or roles[i] == "long" and not titled[i]
+        if not all(out[element] or text.isspace() for element, _, text in self.texts) or any(
+                o for o, is_long in zip(own, long, strict=True) if not is_long):
+            own = [0 if is_long else o for o, is_long in zip(own, long, strict=True)]
+        held, has_text = own[:], [False] * n
+        for element, _, text in self.texts:
+            has_text[element] |= not out[element] and not text.isspace()
+        for i in range(n - 1, 0, -1):
+            held[parents[i]] += held[i]
+            has_text[parents[i]] |= has_text[i]
+        stated = [tag in ("article", "main") and has_text[i] and not out[i] for i, tag in enumerate(self.tags)]
+        inside = [not any(stated)] * n
+        for i in range(1, n):
+            inside[i] |= inside[parents[i]] or stated[i]
+            if inside[i] and roles[i] != "unseen" and 2 * held[i] > held[0]:
+                roles[i] = ""
+        # Many widgets can hold an article together.
+        blocked, in_widgets = [False] * n, [False] * n
+        for i in range(1, n):
+            blocked[i] = blocked[parents[i]] or roles[i] not in ("", "widget")
+            in_widgets[i] = in_widgets[parents[i]] or roles[i] == "widget" and inside[i]
+        if 2 * sum(o for o, b, w in zip(own, blocked, in_widgets, strict=True) if w and not b) > held[0]:
+            self.roles = ["" if role == "widget" and inside[i] else role for i, role in enumerate(roles)]
+
     def _close(self, open_elements: list[int], tag: str) -> None:
         for i in range(len(open_elements) - 1, 0, -1):
             if self.tags[open_elements[i]] == tag:
@@ -184,7 +255,8 @@ def main_text(html: str | None) -> str:
 
     Menus, headers but for their headings, footers, side columns, notices,
     adverts, forms, scripts, reader comments and hidden elements are left
-    out.  Character references are decoded.
+    out, unless they hold most of the page's prose and so the article itself.
+    Character references are decoded.
     """
     page = Page(html or "")
     if not page.texts:
