@@ -141,6 +141,15 @@ def test_main_text_within_wrappers_named_otherwise():
     assert main_text.main_text(f"<p>Motto</p><div class='post comments-open'><h1>Title</h1>{paragraphs}</div>").split("\n")[-11:] == ["Title", *PROSE]
 
 
+def test_main_text_without_article_element():
+    ten, other = "".join(f"<p>{p}</p>" for p in PROSE), "Another paragraph, similar to the ones before, follows here."
+    menu = "<div><a href=a>One</a> <a href=b>Two</a></div><ul><li><a href=c>Three</a></ul>"
+    for tag in ("section", "div"):
+        parts = f"<div><div><h1>Title</h1></div></div><div><{tag}>{ten}</{tag}></div><div><{tag}><p>{other}</p>{menu}</{tag}></div>"
+        for page in (f"{menu}{parts}", f"<div>Outside</div><main>{menu}{parts}</main>"):
+            assert main_text.main_text(page).split("\n") == ["Title", *PROSE, other]
+
+
 def test_extracted_columns(spark):
     got = main_text.extract_text(pages_of(spark, [(1, "u", "<p>é 😀</p>"), (1, "u", "<p>é 😀</p>"), (None, None, None)]))
     assert got.columns == ["page_id", "url", "id", "text", "n_chars"]

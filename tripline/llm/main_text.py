@@ -2,8 +2,8 @@
 
 Every paragraph earns points for its length and its commas and passes them to
 the elements around it, less with each step outwards.  Elements lose points
-for the share of their text that is in links.  The best one holds the
-article; elements beside it stay if they read like a part of it.
+for the share of their text that is in links.  The best one is in the
+article; what is around it stays if it reads like a part of it.
 """
 
 from __future__ import annotations
@@ -219,8 +219,13 @@ def _blocks(texts: list[tuple[int, int, str]]) -> Iterator[tuple[int, str]]:
         at = end
 
 
-def _article(page: Page) -> set[int]:
-    """The elements that hold the article: the best-scored one and its kept siblings."""
+def _article(page: Page) -> list[bool]:
+    """Whether each element is in the article.
+
+    An ``article`` element around the best-scored one holds it, with siblings
+    that read like a part of it.  Without one, the article is all of ``main``,
+    or of the page, but for elements beside the best one that are mostly links.
+    """
     size, linked, points = ([0.0] * len(page.tags) for _ in range(3))
     for element, _, text in page.texts:
         length = len(text.strip())
@@ -244,10 +249,29 @@ def _article(page: Page) -> set[int]:
     around = best
     while around and page.tags[around] != "article":
         around = page.parents[around]
-    best = around or best
-    beside = {i for i in range(1, len(page.tags)) if page.parents[i] == page.parents[best] and density[i] < 0.5
+    inside = [False] * len(page.tags)
+    if not around:
+        prose, path, top = page.prose(), {0}, best
+        for i in range(len(prose) - 1, 0, -1):
+            prose[page.parents[i]] += prose[i]
+        while top:
+            path.add(top)
+            if page.tags[top] == "main":
+                break
+            top = page.parents[top]
+        in_best = [i == best for i in range(len(inside))]
+        inside[top] = True
+        for i in range(top + 1, len(inside)):
+            in_best[i] |= in_best[page.parents[i]]
+            links = density[i] >= 0.5 and not prose[i] and page.tags[i] not in INLINE
+            inside[i] = inside[page.parents[i]] and (in_best[i] or i in path or not links)
+        return inside
+    best = around
+    kept = {best} | {i for i in range(1, len(page.tags)) if page.parents[i] == page.parents[best] and density[i] < 0.5
               and (page.tags[i] in TEXT_ELEMENTS or score[i] >= 0.2 * score[best])}
-    return beside | {best}
+    for i in range(len(inside)):
+        inside[i] = i in kept or inside[page.parents[i]]
+    return inside
 
 
 def main_text(html: str | None) -> str:
@@ -261,10 +285,7 @@ def main_text(html: str | None) -> str:
     page = Page(html or "")
     if not page.texts:
         return ""
-    kept = _article(page)
-    inside = [False] * len(page.tags)
-    for i in range(len(inside)):
-        inside[i] = i in kept or inside[page.parents[i]]
+    inside = _article(page)
     return "\n".join(text for _, text in _blocks([t for t in page.texts if inside[t[0]]]))
 
 
