@@ -2,7 +2,7 @@
 
 Every function takes a session and a folder with ``documents.parquet``,
 ``pages.parquet``, ``labels.parquet`` and ``benchmark.parquet``, and returns
-one row per document or page.  Vocabularies of public tokenizers are read
+one row per document or page, or per phrase.  Vocabularies of public tokenizers are read
 from the folder that the environment variable ``TOKENIZER_DIR`` names.
 """
 
@@ -10,11 +10,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripline.llm import (benchmark_overlap, fertility, main_text, mixture, prefix_counts, repeated_phrases, simhash,
-                          token_files, url_rules, warc)
+from tripline.llm import (benchmark_overlap, collocations, credentials, fertility, main_text, mixture, prefix_counts, repeated_phrases,
+                          simhash, token_files, url_rules, warc)
 from tripline.sources.files import read_table
 
 URL_RULES = (("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "block"), ("com/fr/", "allow"), ("com/de/", "block"))
@@ -85,3 +85,19 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document repeat an earlier one, and a digest of the others."""
     return repeated_phrases.without_repeats(read_table(spark, folder, "documents"), window=50).drop("kept_text")
+
+
+def credential_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document has credentials, and how many of each kind that is always reported."""
+    found = credentials.find_credentials(read_table(spark, folder, "documents"))
+    sure = F.filter("spans", lambda s: s["kind"].isin(*credentials.SURE))
+
+    def number(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(number, credentials.SURE), F.sha2(credentials.listed(sure), 256).alias("base_sha256"), credentials.listed(F.col("spans")).alias("spans"))
+
+
+def strongest_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 strongest phrases of every language, of those that occur 100 times or more."""
+    return collocations.collocations(read_table(spark, folder, "documents"))
