@@ -3,10 +3,14 @@
 import pytest
 
 from tests.helpers import assert_same, duck
+from tripline.operators.fixes import bbox_filter, wgs84_filter
+from tripline.operators.motion import flat_trip_points, trip_speed_profile
 from tripline.operators.quality import curate_fixes
-from tripline.operators.sequencing import SplitPolicy
+from tripline.operators.sequencing import SplitPolicy, has_split_groups
+from tripline.operators.trajectories import sequence_fixes
 from tripline.plans import fleet, staged
 from tripline.plans import fleet_sql as q
+from tripline.schemas import DEFAULT_BOX_TEXT
 
 CASES = [
     ("bbox_contains", q.BBOX_CONTAINS),
@@ -47,6 +51,8 @@ CASES = [
     ("device_day_coverage", q.DEVICE_DAY_COVERAGE),
     ("area_visits", q.AREA_VISITS),
     ("area_trip_flows", q.AREA_TRIP_FLOWS),
+    ("trip_speed_profile", q.TRIP_SPEED_PROFILE),
+    ("traffic_speed_map", q.TRAFFIC_SPEED_MAP),
     ("fix_validation_report", q.FIX_VALIDATION_REPORT),
     ("duplicate_fix_report", q.DUPLICATE_FIX_REPORT),
     ("unregistered_device_counts", q.UNREGISTERED_DEVICE_COUNTS),
@@ -84,12 +90,11 @@ def test_curated_fixes_match_sql_and_stay_as_they_are(spark, data_root, tmp_path
     assert again.drop("n_rows").exceptAll(curated.drop("n_rows")).count() == 0 and again.count() == curated.count()
 
 
-@pytest.mark.parametrize("name,sql,keys", [("trip_speed_profile", q.TRIP_SPEED_PROFILE, 2), ("traffic_speed_map", q.TRAFFIC_SPEED_MAP, 3)])
 @pytest.mark.parametrize("tables", ["sf0.01", "odd"])
-def test_measured_report_is_close_to_sql(spark, data_root, name, sql, keys, tables):
+def test_split_devices_have_the_same_trip_points_and_speeds(spark, data_root, tables):
     folder = f"{data_root}/{tables}"
-    got = {tuple(r)[:keys]: tuple(r)[keys:] for r in getattr(fleet, name)(spark, folder).collect()}
-    want = {r[:keys]: r[keys:] for r in duck(folder).sql(sql).fetchall()}
-    assert got.keys() == want.keys()
-    for key, values in want.items():
-        assert got[key] == pytest.approx(values, rel=1e-6, abs=1e-3), key
+    policy = SplitPolicy(rows_per_part=40, part_ms=60_000)
+    boxed = sequence_fixes(bbox_filter(fleet.fixes(spark, folder), DEFAULT_BOX_TEXT), policy=policy)
+    assert has_split_groups(boxed)
+    assert_same(flat_trip_points(boxed).drop("segment"), duck(folder), q.TRAJECTORY_POINTS_FLAT)
+    assert_same(trip_speed_profile(sequence_fixes(wgs84_filter(fleet.fixes(spark, folder)), policy=policy)), duck(folder), q.TRIP_SPEED_PROFILE)

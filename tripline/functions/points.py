@@ -19,6 +19,18 @@ def epoch_seconds(ms: Column | str) -> Column:
     return F.call_function("div", _col(ms).cast("bigint"), F.lit(1000).cast("bigint"))
 
 
+def utc_day(seconds: Column) -> Column:
+    """UTC date of epoch seconds; null outside the years 1 to 9999, which wrongly scaled times can reach."""
+    day = F.floor(seconds / F.lit(86_400))
+    return F.date_from_unix_date(F.when(day.between(-719_162, 2_932_896), day).cast("int"))
+
+
+def utc_hour(ms: Column) -> Column:
+    """Start of the UTC hour of epoch milliseconds; null outside the years 1 to 9999."""
+    hour = F.floor(ms / F.lit(3_600_000))
+    return F.timestamp_seconds(F.when(hour.between(-719_162 * 24, 2_932_897 * 24 - 1), hour) * 3600)
+
+
 def narrow_coord(value: Column | str) -> Column:
     """Nearest float32 to a double (ties to even); null and NaN pass through."""
     return _col(value).cast("float")

@@ -241,6 +241,26 @@ def _part_boundaries(rows: DataFrame, keys: list[str], gap_seconds: int) -> Data
     )
 
 
+def with_next(sequenced: DataFrame, *fields: str, keys: tuple[str, ...] | list[str] = ("id",)) -> DataFrame:
+    """Add ``next``, a struct of some fields of the group's following point; null for its last.
+
+    Split groups stay split: only the last point of each time part looks for
+    its follower in a table with the first point of every part.
+    """
+    keys, point = list(keys), F.struct(*fields)
+    in_part = Window.partitionBy(*keys, "part").orderBy("seq")
+    rows = sequenced.withColumn("next", F.lead(point).over(in_part))
+    if not has_split_groups(sequenced):
+        return rows
+    firsts = sequenced.where("split").groupBy(*keys, "part").agg(F.min(F.struct("seq", point.alias("point"))).alias("first"))
+    followers = firsts.select(*[F.col(k).alias(f"__f_{k}") for k in keys], F.col("part").alias("__f_part"),
+                              F.lead("first.point").over(Window.partitionBy(*keys).orderBy("part")).alias("__next"))
+    ends = F.col("split") & F.col("next").isNull()
+    joined = rows.where(ends).drop("next")
+    joined = joined.join(followers, _null_safe_on(joined, followers, [(k, f"__f_{k}") for k in keys + ["part"]]))
+    return rows.where(~ends).unionByName(joined.select(*sequenced.columns, F.col("__next").alias("next")))
+
+
 def mark_split(sequenced: DataFrame, split: bool) -> DataFrame:
     """Record on the ``part`` column whether any group was cut into time parts.
 

@@ -92,7 +92,7 @@ def trajectories_stage(spark: SparkSession, out: str, fmt: str = "parquet", gap_
     return scan_trajectories(spark, out, fmt)
 
 
-def read_raw_fixes(spark: SparkSession, input_path: str, multi_line: bool = True, **cols: str) -> DataFrame:
+def read_raw_fixes(spark: SparkSession, input_path: str, multi_line: bool | None = None, **cols: str) -> DataFrame:
     """Raw CSV fixes: the four needed columns, typed, and any others that the files have."""
     needed = fix_columns(**cols)
     others = [f for f in FIXES_SCHEMA.fields if f.name not in needed.fieldNames()]
@@ -100,13 +100,12 @@ def read_raw_fixes(spark: SparkSession, input_path: str, multi_line: bool = True
 
 
 def run_fcd_job(spark: SparkSession, input_path: str, out: str, fmt: str = "json", box: str = DEFAULT_BOX_TEXT,
-                policy: SplitPolicy | None = None, multi_line: bool = True, **cols: str) -> DataFrame:
+                policy: SplitPolicy | None = None, multi_line: bool | None = None, **cols: str) -> DataFrame:
     """The whole job from raw CSV fixes; rerunning replaces both outputs.
 
     The CSV needs a header and the four columns of id, time, longitude and
-    latitude, under the usual names or those in ``cols``, in any order.  With
-    ``multi_line=False`` large files are split across tasks; they must then
-    hold no quoted line breaks.  Returns ``<out>/trajectories`` read back.
+    latitude, under the usual names or those in ``cols``, in any order.
+    ``multi_line`` is that of :func:`~tripline.sources.files.scan_csv`.  Returns ``<out>/trajectories`` read back.
     """
     box = BoundingBox.coerce(box)
     check_trajectory_format(fmt)
@@ -115,7 +114,7 @@ def run_fcd_job(spark: SparkSession, input_path: str, out: str, fmt: str = "json
 
 
 def resume_fcd_job(spark: SparkSession, input_path: str, out: str, fmt: str = "json", box: str = DEFAULT_BOX_TEXT,
-                   policy: SplitPolicy | None = None, multi_line: bool = True, **cols: str) -> DataFrame:
+                   policy: SplitPolicy | None = None, multi_line: bool | None = None, **cols: str) -> DataFrame:
     """Finish a job, skipping stage one when it was finished with the same arguments.
 
     Whatever a stopped run left in ``<out>/trajectories`` is replaced; the

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripline.functions.bbox import BoundingBox, bbox_bounds, bbox_is_valid
-from tripline.functions.points import epoch_seconds, narrow_coord
+from tripline.functions.points import epoch_seconds, narrow_coord, utc_day
 from tripline.operators import areas as area_ops
 from tripline.operators import gaps as gap_ops
 from tripline.operators import geofence, motion, quality, simplify, stops
@@ -323,10 +323,9 @@ def device_trajectory_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_trajectory_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Trips per UTC day of their first point, with points and device groups."""
+    """Trips per UTC day of their first point, with points and device groups; the day is null where no calendar has it."""
     segs = _segments(spark, folder, with_points=False).where(emitted())
-    day = F.date_from_unix_date(F.floor(F.col("start_ts") / F.lit(86400)).cast("int"))
-    return segs.groupBy(day.alias("day")).agg(
+    return segs.groupBy(utc_day(F.col("start_ts")).alias("day")).agg(
         F.count(F.lit(1)).alias("n_trajectories"),
         F.sum("n_points").cast("bigint").alias("n_points"),
         F.count_distinct(F.struct("id")).alias("n_devices"),

@@ -70,8 +70,17 @@ def _text_options(fmt: str) -> dict:
     return {}
 
 
+def has_quoted_breaks(spark: SparkSession, path: str) -> bool:
+    """Whether some line of the CSV files ends within quotes.
+
+    Quotes within a quoted value are doubled, so such a line has an odd number.
+    """
+    n_quotes = F.length("value") - F.length(F.replace(F.col("value"), F.lit('"'), F.lit("")))
+    return bool(spark.read.text(path).agg(F.bool_or(n_quotes % 2 == 1)).first()[0])
+
+
 def scan_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
-             multi_line: bool = True, required: tuple[str, ...] | None = None) -> DataFrame:
+             multi_line: bool | None = None, required: tuple[str, ...] | None = None) -> DataFrame:
     """Read a folder of CSV fixes that start with a header row.
 
     Columns bind by header name, never by position, so files whose columns
@@ -81,10 +90,12 @@ def scan_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
     have the ``required`` columns, by default all of ``schema``.  Quoted empty
     text stays empty text, and an empty field is null.
 
-    ``multi_line`` keeps quoted line breaks inside values exact, but then a
-    file is read by one task.  Inputs known to hold no such breaks can pass
-    ``False`` so that large files are split across tasks.
+    Large files are split across tasks, unless values hold quoted line
+    breaks: then each file is read by one task.  One pass over the lines finds
+    out; callers that know can pass ``multi_line`` and save it.
     """
+    if multi_line is None:
+        multi_line = has_quoted_breaks(spark, path)
     reader = spark.read.options(**_text_options("csv")).option("multiLine", str(multi_line).lower())
     if schema is None:
         return reader.option("inferSchema", "true").csv(path)

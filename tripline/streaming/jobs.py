@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripline.functions.bbox import BoundingBox
+from tripline.functions.points import utc_hour
 from tripline.operators.areas import fix_area_pairs
 from tripline.operators.fixes import bbox_filter, split_invalid_fixes
 from tripline.schemas import (
@@ -305,13 +306,12 @@ def area_hour_counts_stream(spark: SparkSession, source: str, valid_areas: DataF
     the (area, hour) counts it changed, written to ``<out>/batch=<id>``;
     :func:`read_area_hour_counts` takes the newest count of every key.  No
     lateness limit applies, so every fix is counted whenever it arrives.
+    Times that no calendar has share a null hour.
     """
     fixes = _read_stream(spark, source, FIXES_SCHEMA, max_files_per_trigger)
-    timed = fixes.where(F.col("time").isNotNull()).withColumn("__ts", F.timestamp_millis("time"))
-    pairs = fix_area_pairs(timed, valid_areas, keep=("__ts",))
-    counts = (pairs.groupBy("area_id", F.window("__ts", "1 hour").alias("w"))
-              .agg(F.count(F.lit(1)).alias("n_fixes"))
-              .select("area_id", F.col("w.start").alias("window_start"), "n_fixes"))
+    timed = fixes.where(F.col("time").isNotNull()).withColumn("window_start", utc_hour(F.col("time")))
+    pairs = fix_area_pairs(timed, valid_areas, keep=("window_start",))
+    counts = pairs.groupBy("area_id", "window_start").agg(F.count(F.lit(1)).alias("n_fixes"))
 
     def write_batch(updates: DataFrame, batch_id: int) -> None:
         updates.write.mode("overwrite").parquet(_batch_folder(out, batch_id))
