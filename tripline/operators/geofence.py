@@ -1,8 +1,8 @@
-"""Visits of devices to areas, and trips between areas."""
+"""Visits of devices to areas, how full areas get, and trips between areas."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripline.operators.areas import fix_area_pairs
@@ -43,3 +43,28 @@ def area_trip_flows(sequenced: DataFrame, valid_areas: DataFrame, gap_seconds: i
         F.count(F.lit(1)).alias("n"), F.sum("duration_s").alias("total_s"))
     return by_device.groupBy("from_area_id", "to_area_id").agg(
         F.sum("n").alias("n_trips"), F.count(F.lit(1)).alias("n_devices"), (F.sum("total_s") / F.sum("n")).alias("mean_duration_s"))
+
+
+def area_peak_occupancy(visits: DataFrame, part_s: int = 86_400) -> DataFrame:
+    """The most devices in each area at the same second, and the first such second: area_id, peak_devices, peak_ts.
+
+    ``visits`` are those of :func:`area_visits`; a device is in the area from
+    enter_ts to exit_ts, both included, and counts once where two of its visits
+    share a second.  Arrivals and departures are added up in time order, in time
+    parts that start from the number of devices left by those before.
+    """
+    of_device = Window.partitionBy("area_id", "id").orderBy("visit")
+    start = F.greatest("enter_ts", F.lag("exit_ts").over(of_device) + 1)
+    stays = visits.select("area_id", start.alias("start"), (F.col("exit_ts") + 1).alias("end")).where("start < end")
+    changes = (stays.select("area_id", F.explode(F.array(F.struct(F.col("start").alias("ts"), F.lit(1).alias("change")),
+                                                         F.struct(F.col("end").alias("ts"), F.lit(-1).alias("change")))).alias("c"))
+               .groupBy("area_id", "c.ts").agg(F.sum("c.change").alias("change")).withColumn("part", F.floor(F.col("ts") / part_s)))
+    before = Window.partitionBy("of").orderBy("of_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = (changes.groupBy(F.col("area_id").alias("of"), F.col("part").alias("of_part")).agg(F.sum("change").alias("net"))
+             .select("of", "of_part", F.coalesce(F.sum("net").over(before), F.lit(0)).alias("already")))
+    so_far = Window.partitionBy("area_id", "part").orderBy("ts").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    inside = changes.join(parts, (F.col("area_id") == F.col("of")) & (F.col("part") == F.col("of_part"))).select(
+        "area_id", "ts", (F.col("already") + F.sum("change").over(so_far)).alias("n"))
+    peak = F.max(F.struct("n", (-F.col("ts")).alias("earliest")))
+    return inside.groupBy("area_id").agg(peak.alias("peak")).select(
+        "area_id", F.col("peak.n").alias("peak_devices"), (-F.col("peak.earliest")).alias("peak_ts"))
