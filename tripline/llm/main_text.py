@@ -59,24 +59,39 @@ LONG_NAMES = frozenset(
 #: Characters outside links that make a block a paragraph.
 PARAGRAPH = 25
 STATE_WORDS = frozenset(("has", "with", "no", "without"))
+#: Words in ids that tell what an element is for in the layout, not what it is about.
+LAYOUT_WORDS = frozenset("area bar block body box column container content group inner item items left link links list main module outer panel "
+                         "right row section slot top bottom wrap wrapper".split())
 
 
 def _role(tag: str, attributes: str) -> str:
     """How an element relates to the article by its tag and names; empty if they don't tell.
 
     It is ``unseen``, ``out`` of the article, ``long`` (out, and maybe longer
-    than the article), a ``widget``, as page builders call any block, or a
-    ``header``, of which only headings stay.
+    than the article), a ``widget``, as page builders call any block, a
+    ``header``, of which only headings stay, or ``open`` where an id such as
+    ``notice-period`` may be made from the title of a section.  Headings go by
+    what is around them.
     """
     if tag in UNSEEN:
         return "unseen"
-    names = set()
+    names, of_id = set(), set()
     if attributes and tag not in ("html", "body", "article", "main"):
         if HIDDEN.search(attributes):
             return "unseen"
         for value in NAMED.finditer(attributes):
             words = [w.lower() for w in WORD.findall(value[1] or value[2] or value[3] or "")]
-            names |= {w for before, w in zip(["", *words], words, strict=False) if before not in STATE_WORDS}
+            words = {w for before, w in zip(["", *words], words, strict=False) if before not in STATE_WORDS}
+            if value[0][:2].lower() == "id":
+                of_id = words
+            else:
+                names |= words
+    if tag in HEADINGS:
+        return ""
+    if tag not in NOT_ARTICLE and of_id - NOT_ARTICLE_NAMES - LAYOUT_WORDS and of_id & NOT_ARTICLE_NAMES and not (names | of_id) & LONG_NAMES and (
+            not names & NOT_ARTICLE_NAMES):
+        return "open"
+    names |= of_id
     if tag == "footer" or names & LONG_NAMES:
         return "long"
     if tag in NOT_ARTICLE or names & NOT_ARTICLE_NAMES:
@@ -93,6 +108,7 @@ class Page:
         self.block = 0
         self._read(html)
         if any(self.roles):
+            self._judge_sections()
             self._free_wrappers()
             out = self._out()
             self.texts = [t for t in self.texts if not out[t[0]]]
@@ -143,6 +159,21 @@ class Page:
             headers.append(header)
         return out
 
+    def _judge_sections(self) -> None:
+        """Sections that may be named after their title stay in an article if they hold more prose than links."""
+        if "open" not in self.roles:
+            return
+        prose, linked, stated = self.prose(), [0] * len(self.tags), [False] * len(self.tags)
+        for element, _, text in self.texts:
+            linked[element] += len(text.strip()) * self.in_link[element]
+        for i in range(len(self.tags) - 1, 0, -1):
+            prose[self.parents[i]] += prose[i]
+            linked[self.parents[i]] += linked[i]
+        for i in range(1, len(self.tags)):
+            stated[i] = stated[self.parents[i]] or self.tags[i] in ("article", "main")
+            if self.roles[i] == "open":
+                self.roles[i] = "" if stated[i] and prose[i] > linked[i] else "out"
+
     def prose(self) -> list[int]:
         """Characters outside links in the paragraphs that begin directly in each element."""
         held = [0] * len(self.tags)
@@ -223,7 +254,9 @@ def _article(page: Page) -> list[bool]:
     """Whether each element is in the article.
 
     An ``article`` element around the best-scored one holds it, with siblings
-    that read like a part of it.  Without one, the article is all of ``main``,
+    that read like a part of it; much shorter articles beside it are teasers.
+    If it has no title, the one before it in the same part of the page is its.
+    Without an ``article``, the article is all of ``main``,
     or of the page, but for elements beside the best one that are mostly links.
     """
     size, linked, points = ([0.0] * len(page.tags) for _ in range(3))
@@ -269,8 +302,16 @@ def _article(page: Page) -> list[bool]:
     best = around
     kept = {best} | {i for i in range(1, len(page.tags)) if page.parents[i] == page.parents[best] and density[i] < 0.5
               and (page.tags[i] in TEXT_ELEMENTS or score[i] >= 0.2 * score[best])}
+    container, beside = page.parents[best], [False] * len(page.tags)
+    beside[container] = page.tags[container] not in ("", "html", "body")
+    title = 0
     for i in range(len(inside)):
         inside[i] = i in kept or inside[page.parents[i]]
+        beside[i] |= beside[page.parents[i]]
+        title = i if page.tags[i] == "h1" and beside[i] and i < best else title
+    if title and not any(tag == "h1" and i for tag, i in zip(page.tags, inside, strict=True)):
+        for i in range(title, best):
+            inside[i] |= i == title or inside[page.parents[i]]
     return inside
 
 
@@ -280,7 +321,8 @@ def main_text(html: str | None) -> str:
     Menus, headers but for their headings, footers, side columns, notices,
     adverts, forms, scripts, reader comments and hidden elements are left
     out, unless they hold most of the page's prose and so the article itself.
-    Character references are decoded.
+    That goes for an article's own header too: an introduction in it is left
+    out with the author's name.  Character references are decoded.
     """
     page = Page(html or "")
     if not page.texts:
@@ -290,7 +332,11 @@ def main_text(html: str | None) -> str:
 
 
 def extract_text(pages: DataFrame, html_col: str = "html") -> DataFrame:
-    """The columns of ``pages`` without the page itself, and its ``text`` and ``n_chars``."""
+    """The columns of ``pages`` without the page itself, and its ``text`` and ``n_chars``.
+
+    One row per page, repeated ones included; null and empty pages have an
+    empty text.  Columns named like the new ones are replaced.
+    """
     def run(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in columns:
             yield pa.array([main_text(h.as_py()) for h in column], pa.string())
