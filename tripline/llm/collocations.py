@@ -21,15 +21,18 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
+from zstandard import ZstdCompressor, ZstdDecompressor
 
 from tripline.llm.storage import keep
 from tripline.llm.winnowing import MULTIPLIER
 
 #: Bytes of text whose words are counted together.
-SLICE_BYTES = 6_000_000
+SLICE_BYTES = 8_000_000
 #: Characters of text for each partition of the summaries; about as many sequences begin there.
 PARTITION_CHARS = 16_000_000
 MOST_PARTITIONS = 10_000
+#: Phrases whose counts a partition gathers before it adds them up.
+WAITING_PHRASES = 500_000
 #: Size of the sketch of surviving sequences, whatever the corpus.
 SKETCH_BITS = 1 << 26
 UNKNOWN_LANGUAGE = "und"
@@ -90,12 +93,12 @@ def place(hashes: np.ndarray, partitions: int) -> np.ndarray:
 
 
 def pack(values: np.ndarray) -> bytes:
-    """32-bit numbers with their bytes in order of weight, which compresses small ones well."""
-    return values.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+    """32-bit numbers, compressed with their bytes in order of weight, which suits small ones."""
+    return ZstdCompressor(level=1).compress(values.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes())
 
 
 def unpack(data: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, dtype=np.uint8).reshape(4, -1).T).view("<u4").ravel()
+    return np.ascontiguousarray(np.frombuffer(ZstdDecompressor().decompress(data), dtype=np.uint8).reshape(4, -1).T).view("<u4").ravel()
 
 
 class Summary:
@@ -161,8 +164,12 @@ def _survivors(texts: DataFrame, longest: int, least: int, partitions: int) -> n
                      for size, h in enumerate(sequence_hashes(words.hashes(xxh64_intdigest(lang)), longest), 1)]
             if not found:
                 continue
-            places, counts = np.unique(np.concatenate(found), return_counts=True)
-            counts = np.minimum(counts, 0xFFFFFFFF)
+            places = np.concatenate(found)
+            found.clear()
+            places.sort()
+            first = np.flatnonzero(np.concatenate([[True], places[1:] != places[:-1]])[:len(places)])
+            counts = np.diff(np.append(first, len(places)))
+            places = places[first]
             cuts = np.searchsorted(places, np.arange(partitions + 1, dtype=np.uint64) << np.uint64(32))
             used = np.flatnonzero(np.diff(cuts))
             spans = list(zip(cuts[used].tolist(), cuts[used + 1].tolist()))
@@ -223,8 +230,9 @@ def count_sequences(docs: DataFrame, longest: int = 5, least: int = 100, text_co
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for languages in _by_language(batches):
             for lang, words in languages:
-                yield _rows(lang, 0, pa.array([""]), np.array([len(words.codes)]))
+                yield _dealt(lang, [pa.array([""], pa.large_string())], [np.array([len(words.codes)])], np.zeros(1, dtype=np.int64))
                 names, ids, frequent = words.names, words.codes.astype(np.int64), np.ones(len(words.codes) + 1, dtype=bool)
+                phrases, counts, parts = [], [], []
                 for size, hashes in enumerate(sequence_hashes(words.hashes(xxh64_intdigest(lang)), longest), 1):
                     # Both shorter sequences within a frequent one are frequent.
                     frequent = frequent[:-1] & frequent[1:] & words.unbroken(size) if size > 1 else frequent[:-1]
@@ -242,15 +250,45 @@ def count_sequences(docs: DataFrame, longest: int = 5, least: int = 100, text_co
                         names = names.take(pa.array(keys))
                     ids = np.zeros(len(hashes), dtype=np.int64)
                     ids[at] = numbers
-                    yield _rows(lang, size, names, np.bincount(numbers, minlength=len(keys)))
+                    part = np.zeros(len(keys), dtype=np.int64)
+                    part[numbers] = place(hashes[at], partitions) >> np.uint64(32)
+                    phrases.append(names)
+                    counts.append(np.bincount(numbers, minlength=len(keys)))
+                    parts.append(part)
+                if phrases:
+                    yield _dealt(lang, phrases, counts, np.concatenate(parts))
 
-    rows = texts.mapInArrow(count, "lang string, size int, phrase string, n long")
-    return rows.groupBy("lang", "size", "phrase").agg(F.sum("n").alias("n")).where((F.col("n") >= least) | (F.col("size") == 0))
+    def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts, waiting = None, []
 
+        def merged() -> pa.Table:
+            rows = pa.concat_tables(([counts] if counts else []) + waiting)
+            return rows.group_by(["lang", "phrase"]).aggregate([("n", "sum")]).rename_columns(["lang", "phrase", "n"])
 
-def _rows(lang: str, size: int, phrases: pa.Array, counts: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array([lang] * len(counts), pa.string()), pa.array(np.full(len(counts), size), pa.int32()),
-                                       phrases.cast(pa.string()), pa.array(counts, pa.int64())], names=["lang", "size", "phrase", "n"])
+        for batch in batches:
+            lengths = batch.column("phrases").value_lengths().to_numpy(zero_copy_only=False)
+            waiting.append(pa.table({"lang": batch.column("lang").take(pa.array(np.repeat(np.arange(batch.num_rows), lengths))),
+                                     "phrase": batch.column("phrases").flatten(), "n": batch.column("counts").flatten()}))
+            if sum(len(w) for w in waiting) > WAITING_PHRASES:
+                counts, waiting = merged(), []
+        if counts or waiting:
+            rows = merged()
+            yield from rows.filter(pc.or_(pc.greater_equal(rows["n"], least), pc.equal(rows["phrase"], ""))).to_batches(max_chunksize=10_000)
+
+    dealt = texts.mapInArrow(count, "part int, lang string, phrases array<string>, counts array<long>").repartitionById(partitions, F.col("part"))
+    words = F.when(F.col("phrase") == "", 0).otherwise(F.size(F.split("phrase", " "))).alias("size")
+    return dealt.select("lang", "phrases", "counts").mapInArrow(total, "lang string, phrase string, n long").select("lang", words, "phrase", "n")
+
+
+def _dealt(lang: str, phrases: list[pa.Array], counts: list[np.ndarray], parts: np.ndarray) -> pa.RecordBatch:
+    """One row for each partition, with its phrases and their counts."""
+    order = np.argsort(parts, kind="stable")
+    used, starts = np.unique(parts[order], return_index=True)
+    offsets = pa.array(np.append(starts, len(order)), pa.int32())
+    return pa.RecordBatch.from_arrays(
+        [pa.array(used, pa.int32()), pa.array([lang] * len(used), pa.string()),
+         pa.ListArray.from_arrays(offsets, pa.concat_arrays(phrases).take(pa.array(order)).cast(pa.string())),
+         pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(counts)[order], pa.int64()))], names=["part", "lang", "phrases", "counts"])
 
 
 def collocations(docs: DataFrame, longest: int = 5, least: int = 100, covered_percent: int = 100, most: int = 2000,
