@@ -10,9 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripline.functions.bbox import BoundingBox
-from tripline.operators import geofence, motion, nearby, positions, quality
-from tripline.operators.fixes import split_invalid_fixes, to_points
+from tripline.operators import geofence, motion, nearby, positions, quality, similarity
+from tripline.operators.fixes import split_invalid_fixes, to_points, wgs84_filter
+from tripline.operators.segments import collect_segments, trip_points
 from tripline.operators.sequencing import SplitPolicy, sequence_points
+from tripline.operators.trajectories import sequence_fixes
 from tripline.plans import fleet
 from tripline.schemas import WGS84_BOX_TEXT
 
@@ -57,3 +59,11 @@ def area_peak_occupancy(spark: SparkSession, folder: str) -> DataFrame:
 def traffic_slowdowns(spark: SparkSession, folder: str, share: float = 0.5, min_devices: int = 2) -> DataFrame:
     """Cells and hours in which traffic was much slower than usual there."""
     return motion.traffic_slowdowns(fleet.fixes(spark, folder), share, min_devices)
+
+
+def similar_trips(spark: SparkSession, folder: str, tolerance: float = 0.005, min_distance_m: float = 1000.0) -> DataFrame:
+    """Pairs of trips on the globe that follow the same way in the same direction, of those at least ``min_distance_m`` long."""
+    ordered = sequence_fixes(wgs84_filter(fleet.fixes(spark, folder)).where(F.col("device_id").isNotNull()))
+    far = motion.trip_speed_profile(ordered).where(F.col("distance_m") >= min_distance_m).select("id", "start_ts")
+    trips = collect_segments(trip_points(ordered)).select("id", "start_ts", "points")
+    return similarity.similar_trips(trips.join(far, ["id", "start_ts"], "left_semi"), tolerance)
