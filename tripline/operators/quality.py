@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripline.operators.sequencing import BROADCAST_MAX_ROWS
 from tripline.schemas import ID_COL, LAT_COL, LON_COL, TIME_COL
+from tripline.sources.workspace import ensure_checkpoint_dir
 
 # The checks of the fix validation report, in report order.
 FIX_CHECKS = (
@@ -110,3 +112,41 @@ def unregistered_devices(fixes: DataFrame, devices: DataFrame, id_col: str = ID_
     near = missing.join(normalized, _strip_lower(missing["device_id"]) == normalized["__norm"], "left")
     return near.select("device_id", F.col("n_rows").cast("bigint"),
                        F.col("__norm").isNotNull().alias("near_match"))
+
+
+def repair_fixes(fixes: DataFrame, max_days: int = 365) -> DataFrame:
+    """The fixes with wrong time units and swapped axes put right, and the flags ``time_repaired`` and ``axes_swapped``.
+
+    A time more than ``max_days`` from its receipt is taken for seconds,
+    microseconds or nanoseconds if that brings it within them.  Latitude and
+    longitude change places if that is possible and brings the fix nearer to
+    the middle of its device's possible positions, the median of each
+    coordinate.  Ids that differ in case or outer spaces only are one device, and
+    null ids form a group.  Nulls and NaN stay, as do all rows and columns.
+    """
+    time, received = F.col(TIME_COL), F.unix_micros("received_at").cast("decimal(38,0)")
+
+    def fits(ms: F.Column) -> F.Column:
+        return F.abs(ms.cast("decimal(38,0)") * 1000 - received) <= max_days * 86_400_000_000
+
+    others = [F.try_multiply(time, F.lit(1000).cast("long")), *[F.call_function("div", time, F.lit(n).cast("long")) for n in (1000, 1_000_000)]]
+    better = F.when(~fits(time), F.coalesce(*[F.when(fits(o), o) for o in others]))
+
+    lat, lon = F.col(LAT_COL), F.col(LON_COL)
+    device = F.lower(F.trim(ID_COL))
+    centres = fixes.where(lat.between(-90, 90) & lon.between(-180, 180)).groupBy(device.alias("__device")).agg(
+        F.median(LAT_COL).alias("__lat"), F.median(LON_COL).alias("__lon"))
+    ensure_checkpoint_dir(fixes.sparkSession)
+    centres = centres.checkpoint()  # its size is then known, so that Spark sends it to the fixes if it is small
+    if centres.count() <= BROADCAST_MAX_ROWS:
+        centres = F.broadcast(centres)
+
+    def off(y: F.Column, x: F.Column) -> F.Column:
+        return F.hypot(y - F.col("__lat"), x - F.col("__lon"))
+
+    swapped = F.coalesce(lon.between(-90, 90) & lat.between(-180, 180) & (off(lon, lat) < off(lat, lon)), F.lit(False))
+    known = fixes.join(centres, device.eqNullSafe(F.col("__device")), "left").select(
+        *fixes.columns, better.alias("__time"), swapped.alias("axes_swapped"))
+    right = {TIME_COL: F.coalesce("__time", time), LAT_COL: F.when(F.col("axes_swapped"), lon).otherwise(lat),
+             LON_COL: F.when(F.col("axes_swapped"), lat).otherwise(lon)}
+    return known.select(*[right.get(c, F.col(c)).alias(c) for c in fixes.columns], F.col("__time").isNotNull().alias("time_repaired"), "axes_swapped")

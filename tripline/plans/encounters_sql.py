@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tripline.plans.fleet_sql import _VALID_AREAS, AREA_VISITS, CURATE_FIXES
+from tripline.plans.fleet_sql import _SEGMENTS, _VALID_AREAS, _with, AREA_VISITS, CURATE_FIXES
 
 _DISTANCE = """2 * 6371000 * asin(sqrt(least(1.0, pow(sin(radians({b}.latitude - {a}.latitude) / 2), 2)
   + cos(radians({a}.latitude)) * cos(radians({b}.latitude)) * pow(sin(radians({b}.longitude - {a}.longitude) / 2), 2))))"""
@@ -56,3 +56,31 @@ usual AS (SELECT cell_x, cell_y, median(speed_kmh) AS usual_kmh FROM speeds GROU
 SELECT cell_x, cell_y, hour, count(DISTINCT device) AS n_devices, avg(speed_kmh) AS mean_kmh, any_value(usual_kmh) AS usual_kmh
 FROM speeds JOIN usual USING (cell_x, cell_y) GROUP BY cell_x, cell_y, hour
 HAVING n_devices >= 2 AND mean_kmh < 0.5 * any_value(usual_kmh)"""
+
+REPAIR_FIXES = """
+WITH centres AS (
+  SELECT lower(trim(device_id)) AS device, median(latitude) AS cy, median(longitude) AS cx FROM gps_fixes
+  WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180 GROUP BY 1),
+timed AS (
+  SELECT *, epoch_us(received_at)::HUGEINT AS us, [time::HUGEINT, time::HUGEINT * 1000, time // 1000, time // 1000000] AS options FROM gps_fixes),
+judged AS (
+  SELECT *, [o FOR o IN options IF abs(o * 1000 - us) <= 365 * 86400000000::HUGEINT] AS fitting,
+         coalesce(longitude BETWEEN -90 AND 90 AND latitude BETWEEN -180 AND 180
+                  AND sqrt(pow(longitude - cy, 2) + pow(latitude - cx, 2)) < sqrt(pow(latitude - cy, 2) + pow(longitude - cx, 2)), false) AS axes_swapped
+  FROM timed LEFT JOIN centres ON lower(trim(device_id)) IS NOT DISTINCT FROM device)
+SELECT device_id, CASE WHEN len(fitting) > 0 THEN fitting[1]::BIGINT ELSE time END AS time,
+       CASE WHEN axes_swapped THEN longitude ELSE latitude END AS latitude, CASE WHEN axes_swapped THEN latitude ELSE longitude END AS longitude,
+       received_at, coalesce(len(fitting) > 0 AND fitting[1] <> time, false) AS time_repaired, axes_swapped
+FROM judged"""
+
+SHAREABLE_TRIPS = _with(_SEGMENTS, """,
+pts AS (
+  SELECT id, segment, i, p."timestamp" AS ts, p.latitude AS lat, p.longitude AS lon,
+         floor(p.longitude::DOUBLE * 128) AS cx, floor(p.latitude::DOUBLE * 128) AS cy
+  FROM (SELECT id, segment, unnest(points) AS p, unnest(range(len(points))) AS i FROM segs WHERE n_points >= 2 AND NOT is_last) t),
+open_cells AS (SELECT cx, cy FROM pts GROUP BY ALL HAVING count(DISTINCT lower(trim(id))) >= 3),
+runs AS (SELECT *, i - row_number() OVER (PARTITION BY id, segment ORDER BY i) AS run FROM pts SEMI JOIN open_cells USING (cx, cy)),
+stretches AS (SELECT *, min(ts) OVER (PARTITION BY id, segment, run) AS t0 FROM runs)
+SELECT t0 // 3600 AS start_hour, list(struct_pack(latitude := lat, longitude := lon, offset_s := ts - t0) ORDER BY i) AS points
+FROM stretches GROUP BY id, segment, run, t0 HAVING count(*) > 1""".replace("pts", "trip_pts"),
+                        src="(SELECT * FROM gps_fixes WHERE longitude BETWEEN -180 AND 180 AND latitude BETWEEN -90 AND 90)")

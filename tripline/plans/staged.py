@@ -12,9 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tripline.operators import areas as area_ops
-from tripline.operators import quality
-from tripline.operators.fixes import split_invalid_fixes
-from tripline.operators.trajectories import build_trajectories
+from tripline.operators import quality, sharing
+from tripline.operators.fixes import split_invalid_fixes, wgs84_filter
+from tripline.operators.trajectories import build_trajectories, sequence_fixes
 from tripline.plans import batch
 from tripline.plans.fleet import areas, devices, fixes
 from tripline.schemas import DEFAULT_BOX_TEXT, FIXES_SCHEMA
@@ -33,6 +33,8 @@ FEED_DIR = "feed"
 CLEAN_FIXES_DIR = "clean-fixes"
 CURATED_FIXES_DIR = "curated-fixes"
 QUARANTINED_FIXES_DIR = "quarantined-fixes"
+REPAIRED_FIXES_DIR = "repaired-fixes"
+SHAREABLE_TRIPS_DIR = "shareable-trips"
 VALID_AREAS_DIR = "valid-areas"
 QUARANTINED_AREAS_DIR = "quarantined-areas"
 
@@ -96,6 +98,22 @@ def curate_fixes(spark: SparkSession, folder: str, out: str | None = None) -> Da
     return spark.read.schema(curated.schema).parquet(path)
 
 
+def repair_fixes(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write the fixes with times and axes repaired, all columns kept; returns what can have changed, read back."""
+    repaired, path = quality.repair_fixes(fixes(spark, folder)), join_path(out or new_run_folder(spark, "repaired"), REPAIRED_FIXES_DIR)
+    repaired.write.mode("overwrite").parquet(path)
+    return spark.read.schema(repaired.schema).parquet(path).select(
+        "device_id", "time", "latitude", "longitude", "received_at", "time_repaired", "axes_swapped")
+
+
+def shareable_trips(spark: SparkSession, folder: str, min_devices: int = 3, out: str | None = None) -> DataFrame:
+    """Write the parts of trips that can be given to others, without ids; returns them read back."""
+    trips = sharing.shareable_trips(sequence_fixes(wgs84_filter(fixes(spark, folder))), min_devices)
+    path = join_path(out or new_run_folder(spark, "shareable"), SHAREABLE_TRIPS_DIR)
+    trips.write.mode("overwrite").parquet(path)
+    return spark.read.schema(trips.schema).parquet(path)
+
+
 def area_box_quarantine(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Write areas with invalid box text aside and the valid ones for later jobs."""
     out = out or new_run_folder(spark, "area-quarantine")
