@@ -1,4 +1,4 @@
-"""Reports on devices that are near each other, near places or together in areas.
+"""Reports on devices that are near each other, near places or together in areas, and on the ways they take.
 
 Like those of :mod:`tripline.plans.fleet`, every function takes a session and
 the folder that holds the fleet tables.
@@ -10,13 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripline.functions.bbox import BoundingBox
-from tripline.operators import geofence, motion, nearby, positions, quality, similarity
-from tripline.operators.fixes import split_invalid_fixes, to_points, wgs84_filter
+from tripline.operators import geofence, motion, nearby, positions, quality, similarity, smoothing
+from tripline.operators.fixes import bbox_filter, split_invalid_fixes, to_points, wgs84_filter
 from tripline.operators.segments import collect_segments, trip_points
 from tripline.operators.sequencing import SplitPolicy, sequence_points
 from tripline.operators.trajectories import sequence_fixes
 from tripline.plans import fleet
-from tripline.schemas import WGS84_BOX_TEXT
+from tripline.schemas import DEFAULT_BOX_TEXT, WGS84_BOX_TEXT
 
 
 def _curated_points(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,3 +67,8 @@ def similar_trips(spark: SparkSession, folder: str, tolerance: float = 0.005, mi
     far = motion.trip_speed_profile(ordered).where(F.col("distance_m") >= min_distance_m).select("id", "start_ts")
     trips = collect_segments(trip_points(ordered)).select("id", "start_ts", "points")
     return similarity.similar_trips(trips.join(far, ["id", "start_ts"], "left_semi"), tolerance)
+
+
+def smoothed_trips(spark: SparkSession, folder: str, speed: float = 15.0, box: str = DEFAULT_BOX_TEXT) -> DataFrame:
+    """The batch job's trips inside ``box``, one row per point, with position noise removed."""
+    return smoothing.smoothed_trips(sequence_fixes(bbox_filter(fleet.fixes(spark, folder), box), keep=("accuracy_m",)), speed)
