@@ -84,3 +84,9 @@ stretches AS (SELECT *, min(ts) OVER (PARTITION BY id, segment, run) AS t0 FROM
 SELECT t0 // 3600 AS start_hour, list(struct_pack(latitude := lat, longitude := lon, offset_s := ts - t0) ORDER BY i) AS points
 FROM stretches GROUP BY id, segment, run, t0 HAVING count(*) > 1""".replace("pts", "trip_pts"),
                         src="(SELECT * FROM gps_fixes WHERE longitude BETWEEN -180 AND 180 AND latitude BETWEEN -90 AND 90)")
+
+SILENCES = """
+WITH signs AS (SELECT DISTINCT lower(trim(device_id)) AS device_id, received_at FROM gps_fixes WHERE device_id IS NOT NULL),
+spans AS (SELECT device_id, received_at AS last_received_at, lead(received_at) OVER (PARTITION BY device_id ORDER BY received_at) AS resumed_at FROM signs)
+SELECT * FROM spans
+WHERE epoch_us(coalesce(resumed_at, (SELECT max(received_at) FROM gps_fixes))) - epoch_us(last_received_at) >= 12 * 3600 * 1000000::BIGINT"""
