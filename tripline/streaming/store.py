@@ -27,7 +27,7 @@ before ``m`` survives.  Let ``cutoff`` be the last stored segment start
 before ``m`` (or ``m`` itself when there is none).  Segments starting
 before ``cutoff`` are closed by the fix at ``cutoff`` both before and after
 the batch, so they do not change; everything from ``cutoff`` on is rebuilt
-from the stored points.  A fix with a wrong, old time makes that region long,
+from the stored points.  Only the buckets of the batch's devices are read.  A fix with a wrong, old time makes that region long,
 but most of what is rebuilt then equals what is stored: only partitions with
 a changed segment are written again.  A marker row in each of them keeps a
 partition known that a merge leaves without segments.  Superseded versions
@@ -122,20 +122,22 @@ class TrajectoryStore:
 
     # Reading.
 
-    def _current(self) -> DataFrame:
-        """Rows of the newest committed version of every partition, markers included."""
+    def _current(self, buckets: list[int] | None = None) -> DataFrame:
+        """Rows of the newest committed version of every partition, or of those of some buckets, markers included."""
         versions = self._versions()
         if not versions:
             return self.spark.createDataFrame([], SEGMENT_SCHEMA)
         rows = self.spark.read.schema(SEGMENT_SCHEMA).parquet(self.segments_path).where(F.col("version").isin(versions))
+        if buckets is not None:
+            rows = rows.where(F.col("bucket").isin(buckets))
         newest = (rows.where("marker").groupBy(F.col("bucket").alias("__b"), F.col("start_day").alias("__d"))
                   .agg(F.max("version").alias("__v")))
         on = (rows["bucket"] == newest["__b"]) & (rows["start_day"] == newest["__d"]) & (rows["version"] == newest["__v"])
         return rows.join(newest, on, "left_semi")
 
-    def segments(self) -> DataFrame:
-        """Every stored segment (markers removed)."""
-        return self._current().where(~F.col("marker")).drop("marker", "version")
+    def segments(self, buckets: list[int] | None = None) -> DataFrame:
+        """Every stored segment, or those of some buckets (markers removed)."""
+        return self._current(buckets).where(~F.col("marker")).drop("marker", "version")
 
     def trajectories(self, min_points: int = 2, keep_last: bool = False) -> DataFrame:
         """The current trajectory table: (id, points)."""
@@ -157,13 +159,15 @@ class TrajectoryStore:
         new = (new.withColumn("bucket", self._bucket())
                .withColumn("day", F.floor(F.col("time_ms") / F.lit(DAY_MS)))
                .withColumn("batch", F.lit(int(batch_id))))
-        (new.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        # Gathered by partition, so that each gets few files; large ones are divided.
+        (new.hint("rebalance", "bucket", "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("bucket", "day", "batch").parquet(self.fixes_path))
 
         stored = spark.read.parquet(self.fixes_path)
         arrived = (stored.where(F.col("batch") == int(batch_id))
                    .groupBy("id", "bucket").agg(F.min("time_ms").alias("m")))
-        old = self.segments().select(F.col("id").alias("__sid"), F.col("bucket").alias("__sb"), "start_ms")
+        touched = [r[0] for r in arrived.select("bucket").distinct().collect()]
+        old = self.segments(touched).select(F.col("id").alias("__sid"), F.col("bucket").alias("__sb"), "start_ms")
         on = arrived["id"].eqNullSafe(old["__sid"]) & (arrived["bucket"] == old["__sb"]) \
             & (old["start_ms"] < arrived["m"])
         cut = (arrived.join(old, on, "left")
@@ -201,7 +205,7 @@ class TrajectoryStore:
         rebuilt = spark.read.schema(rebuilt.schema).parquet(work)
 
         # Partitions in which a segment is new, gone or different.
-        current = self.segments()
+        current = self.segments(touched)
         values = ("bucket", "start_day", "id", F.xxhash64("start_ms", "end_ts", "n_points", "is_last", "points").alias("digest"))
         sides = (rebuilt.select(*values, F.lit(1).alias("side"))
                  .unionByName(region(current, "start_ms", "left_semi").select(*values, F.lit(-1).alias("side"))))
