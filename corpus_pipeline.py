@@ -54,7 +54,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents table."""
+    """Apply all stages to the documents table.
+
+    Documents with a null or empty text are too short for the quality rules and
+    go.  Of repeated rows one stays, as of all near-duplicates, unless the mix
+    takes it again.  An empty table gives empty token files.
+    """
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = keep(stage(spark, docs, sf_dir), name.replace(" ", "-"))
