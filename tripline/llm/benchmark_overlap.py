@@ -133,8 +133,9 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, window: int = 10, t
     A passage is any ``window`` neighbouring words of an item, or all words
     of a shorter one.  ``overlap`` has ``n_words``, the ``spans`` of words
     that passages cover (end exclusive, without overlaps), and the ids of
-    their ``items`` as strings, sorted.  Null texts have no words.  Items
-    without an id still cover words, but aren't listed.
+    their ``items`` as strings, sorted.  Null texts have no words, and repeated
+    rows are each judged.  Items without an id still cover words, but aren't
+    listed.
 
     Documents are not shuffled.  The benchmark is compared in blocks of
     bounded size, each sent to all executors; with more than one, the result
