@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripline.functions.bbox import BoundingBox
-from tripline.operators import geofence, motion, nearby, positions, quality, similarity, smoothing
+from tripline.operators import geofence, motion, nearby, positions, quality, routes, similarity, smoothing
 from tripline.operators.fixes import bbox_filter, split_invalid_fixes, to_points, wgs84_filter
 from tripline.operators.segments import collect_segments, trip_points
 from tripline.operators.sequencing import SplitPolicy, sequence_points
@@ -69,6 +69,12 @@ def similar_trips(spark: SparkSession, folder: str, tolerance: float = 0.005, mi
     return similarity.similar_trips(trips.join(far, ["id", "start_ts"], "left_semi"), tolerance)
 
 
+def frequent_routes(spark: SparkSession, folder: str, min_trips: int = 3, min_cells: int = 3, policy: SplitPolicy | None = None) -> DataFrame:
+    """Stretches of road that many trips on the globe share, as sequences of map cells."""
+    ordered = sequence_fixes(wgs84_filter(fleet.fixes(spark, folder)), policy=policy)
+    return routes.frequent_routes(routes.trip_ways(ordered, policy=policy), min_trips, min_cells)
+
+
 def smoothed_trips(spark: SparkSession, folder: str, speed: float = 15.0, box: str = DEFAULT_BOX_TEXT) -> DataFrame:
     """The batch job's trips inside ``box``, one row per point, with position noise removed."""
     return smoothing.smoothed_trips(sequence_fixes(bbox_filter(fleet.fixes(spark, folder), box), keep=("accuracy_m",)), speed)
