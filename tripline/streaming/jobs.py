@@ -32,8 +32,9 @@ from tripline.schemas import (
     POINT_TYPE,
 )
 from tripline.sources import feed
-from tripline.sources.files import join_path, path_exists
+from tripline.sources.files import join_path
 from tripline.streaming.store import TrajectoryStore
+from tripline.streaming.updates import UpdateLog
 
 FEED_LINES_SCHEMA = T.StructType(
     [
@@ -43,14 +44,6 @@ FEED_LINES_SCHEMA = T.StructType(
     ]
 )
 
-AREA_HOUR_SCHEMA = T.StructType(
-    [
-        T.StructField("area_id", T.LongType()),
-        T.StructField("window_start", T.TimestampType()),
-        T.StructField("n_fixes", T.LongType()),
-    ]
-)
-
 HOUR_MS = 3_600_000
 
 
@@ -270,6 +263,11 @@ def final_trajectories_stream(spark: SparkSession, source: str, store_root: str,
 
 # Latest positions.
 
+def _latest(spark: SparkSession, out: str) -> UpdateLog:
+    return UpdateLog(spark, out, "device_id string, time bigint, longitude double, latitude double", lambda rows: rows.groupBy("device_id").agg(
+        F.max(F.struct("time", "longitude", "latitude")).alias("fix")).select("device_id", "fix.*"))
+
+
 def latest_positions_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
                             max_files_per_trigger: int | None = None, processing_time: str | None = None):
     """Keep the last known fix of every device, in time order, whatever order fixes arrive in.
@@ -282,21 +280,23 @@ def latest_positions_stream(spark: SparkSession, source: str, out: str, checkpoi
     latest = clean.where(F.col("device_id").isNotNull()).groupBy("device_id").agg(
         F.max(F.struct("time", "longitude", "latitude")).alias("fix")).select("device_id", "fix.*")
 
-    def write_batch(updates: DataFrame, batch_id: int) -> None:
-        updates.write.mode("overwrite").parquet(_batch_folder(out, batch_id))
-
-    return _run(latest.writeStream.outputMode("update").foreachBatch(write_batch).option("checkpointLocation", checkpoint), processing_time)
+    writer = latest.writeStream.outputMode("update").foreachBatch(_latest(spark, out).write)
+    return _run(writer.option("checkpointLocation", checkpoint), processing_time)
 
 
 def read_latest_positions(spark: SparkSession, out: str) -> DataFrame:
     """One row per device: device_id, time, latitude and longitude of its last fix."""
-    updates = spark.read.schema("device_id string, time bigint, longitude double, latitude double").parquet(out)
-    return updates.groupBy("device_id").agg(F.max(F.struct("time", "longitude", "latitude")).alias("fix")).select(
-        "device_id", "fix.time", "fix.latitude", "fix.longitude")
+    return _latest(spark, out).read().select("device_id", "time", "latitude", "longitude")
 
 
 # Counts per area and hour.
 
+def _area_hours(spark: SparkSession, out: str) -> UpdateLog:
+    # Counts only grow, so the newest one is the largest.
+    return UpdateLog(spark, out, "area_id bigint, window_start timestamp, n_fixes bigint",
+                     lambda rows: rows.groupBy("area_id", "window_start").agg(F.max("n_fixes").alias("n_fixes")))
+
+
 def area_hour_counts_stream(spark: SparkSession, source: str, valid_areas: DataFrame, out: str,
                             checkpoint: str, max_files_per_trigger: int | None = None,
                             processing_time: str | None = None):
@@ -313,19 +313,11 @@ def area_hour_counts_stream(spark: SparkSession, source: str, valid_areas: DataF
     pairs = fix_area_pairs(timed, valid_areas, keep=("window_start",))
     counts = pairs.groupBy("area_id", "window_start").agg(F.count(F.lit(1)).alias("n_fixes"))
 
-    def write_batch(updates: DataFrame, batch_id: int) -> None:
-        updates.write.mode("overwrite").parquet(_batch_folder(out, batch_id))
-
-    writer = (counts.writeStream.outputMode("update").foreachBatch(write_batch)
+    writer = (counts.writeStream.outputMode("update").foreachBatch(_area_hours(spark, out).write)
               .option("checkpointLocation", checkpoint))
     return _run(writer, processing_time)
 
 
 def read_area_hour_counts(spark: SparkSession, out: str) -> DataFrame:
     """The current count of every (area, hour): the newest update of each key."""
-    with_batch = T.StructType(AREA_HOUR_SCHEMA.fields + [T.StructField("batch", T.LongType())])
-    if not path_exists(spark, out):
-        return spark.createDataFrame([], AREA_HOUR_SCHEMA)
-    updates = spark.read.schema(with_batch).parquet(out)
-    return updates.groupBy("area_id", "window_start").agg(
-        F.max_by("n_fixes", "batch").alias("n_fixes"))
+    return _area_hours(spark, out).read()

@@ -13,12 +13,18 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripline.schemas import FIXES_SCHEMA
-from tripline.streaming.jobs import _batch_folder, _read_stream, _run
+from tripline.streaming.jobs import _read_stream, _run
+from tripline.streaming.updates import UpdateLog
 
 SIGNS = "device_id string, window_start timestamp, first_at timestamp, last_at timestamp"
 HALF_DAY_S = 12 * 3600
 
 
+def _signs(spark: SparkSession, out: str) -> UpdateLog:
+    return UpdateLog(spark, out, SIGNS, lambda rows: rows.groupBy("device_id", "window_start").agg(
+        F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at")))
+
+
 def silence_stream(spark: SparkSession, source: str, out: str, checkpoint: str, limit_s: int = HALF_DAY_S, lateness: str | None = None,
                    max_files_per_trigger: int | None = None, processing_time: str | None = None):
     """Note signs of life as fixes arrive; :func:`read_silences` tells at any moment who is silent.
@@ -34,10 +40,8 @@ def silence_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
     signs = fixes.groupBy(F.lower(F.trim("device_id")).alias("device_id"), F.window("received_at", f"{limit_s} seconds").alias("w")).agg(
         F.min("received_at").alias("first_at"), F.max("received_at").alias("last_at")).select("device_id", F.col("w.start").alias("window_start"), "first_at", "last_at")
 
-    def write_batch(updates: DataFrame, batch_id: int) -> None:
-        updates.write.mode("overwrite").parquet(_batch_folder(out, batch_id))
-
-    return _run(signs.writeStream.outputMode("update").foreachBatch(write_batch).option("checkpointLocation", checkpoint), processing_time)
+    writer = signs.writeStream.outputMode("update").foreachBatch(_signs(spark, out).write)
+    return _run(writer.option("checkpointLocation", checkpoint), processing_time)
 
 
 def read_silences(spark: SparkSession, out: str, limit_s: int = HALF_DAY_S) -> DataFrame:
@@ -46,8 +50,7 @@ def read_silences(spark: SparkSession, out: str, limit_s: int = HALF_DAY_S) -> D
     ``resumed_at`` is null for devices that are silent still, as of the newest
     fix received from any.  Fixes without a device id count for that only.
     """
-    windows = spark.read.schema(SIGNS).parquet(out).groupBy("device_id", "window_start").agg(
-        F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"))
+    windows = _signs(spark, out).read()
     newest = windows.agg(F.max("last_at").alias("newest"))
     of_device = Window.partitionBy("device_id").orderBy("window_start")
     spans = windows.where(F.col("device_id").isNotNull()).select("device_id", F.col("last_at").alias("last_received_at"), F.lead("first_at").over(of_device).alias("resumed_at"))
