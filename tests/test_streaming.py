@@ -108,7 +108,7 @@ def test_filter_stream_restarts_exactly_once(spark, tmp_path):
     assert multiset(jobs.read_filtered(spark, out).collect()) == multiset(want.collect())
 
 
-@pytest.mark.parametrize("step", ["_versions", "_commit"])
+@pytest.mark.parametrize("step", ["_new_version", "_commit"])
 def test_a_merge_that_stops_leaves_the_table_and_can_be_repeated(spark, tmp_path, monkeypatch, step):
     batches = _batches(spark, seed=8, n_batches=2)
     store = TrajectoryStore(spark, str(tmp_path / "store"), buckets=2)
@@ -126,6 +126,21 @@ def test_a_merge_that_stops_leaves_the_table_and_can_be_repeated(spark, tmp_path
     assert multiset(store.trajectories().collect()) == multiset(want.collect())
 
 
+def test_many_merges_leave_a_short_manifest(spark, tmp_path):
+    day, fixes = 86_400, []
+    store = TrajectoryStore(spark, str(tmp_path / "store"), buckets=1)
+    store.manifest.fold_after = 3
+    for batch in range(7):
+        fixes.append(_at(20_000 * day + 10 * batch))
+        store.merge(spark.createDataFrame(fixes[-1:], FIXES_SCHEMA), batch)
+    store.merge(spark.createDataFrame([_at(20_001 * day)], FIXES_SCHEMA), 7)
+    assert store.manifest.read().count() == 2 and store.manifest._parts()[1] < 3
+    assert times(store.trajectories()) == [[20_000 * day + 10 * n for n in range(7)]]
+    # Old versions of the touched buckets are left out before their files are read.
+    plan = store.segments([0])._jdf.queryExecution().executedPlan().toString()
+    assert "dynamicpruning" in plan
+
+
 def test_an_old_fix_rewrites_only_what_it_changes(spark, tmp_path):
     day = 86_400
     store = TrajectoryStore(spark, str(tmp_path / "store"), buckets=1)

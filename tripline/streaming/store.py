@@ -17,9 +17,10 @@ Layout under ``root`` (shared storage):
   writes the partitions it changes under a version of its own.
 - ``cuts/batch=<id>``: per device touched by the batch, the time from
   which its segments were rebuilt.
-- ``_commits/batch=<id>``: written last, with the version that the merge
-  wrote.  Readers take each partition from its newest committed version, so
-  a merge that stops at any step leaves the table as it was.
+- ``manifest/``: the current version of every partition, updated as the last
+  step of a merge, so one that stops before leaves the table as it was.  Its
+  size depends on the number of partitions, not on that of merges.
+- ``_commits/batch=<id>``: the batches that are merged.
 
 Why only a recent region needs recomputing: fixes earlier than a device's
 earliest new fix ``m`` keep their predecessors, so every segment start
@@ -29,9 +30,8 @@ before ``cutoff`` are closed by the fix at ``cutoff`` both before and after
 the batch, so they do not change; everything from ``cutoff`` on is rebuilt
 from the stored points.  Only the buckets of the batch's devices are read.  A fix with a wrong, old time makes that region long,
 but most of what is rebuilt then equals what is stored: only partitions with
-a changed segment are written again.  A marker row in each of them keeps a
-partition known that a merge leaves without segments.  Superseded versions
-stay on storage until its expiry rules remove them.
+a changed segment are written again.  Superseded versions stay on storage
+until its expiry rules remove them.
 """
 
 from __future__ import annotations
@@ -47,6 +47,7 @@ from tripline.operators.segments import collect_segments
 from tripline.operators.sequencing import SplitPolicy, sequence_points
 from tripline.schemas import POINT_TYPE
 from tripline.sources.files import join_path
+from tripline.streaming.updates import UpdateLog
 
 DAY_MS = 86_400_000
 
@@ -59,7 +60,6 @@ SEGMENT_SCHEMA = T.StructType(
         T.StructField("n_points", T.LongType()),
         T.StructField("is_last", T.BooleanType()),
         T.StructField("points", T.ArrayType(POINT_TYPE)),
-        T.StructField("marker", T.BooleanType()),
         T.StructField("version", T.StringType()),
         T.StructField("bucket", T.IntegerType()),
         T.StructField("start_day", T.LongType()),
@@ -89,6 +89,8 @@ class TrajectoryStore:
         self.segments_path = join_path(self.root, "segments")
         self.commits_path = join_path(self.root, "_commits")
         self.cuts_path = join_path(self.root, "cuts")
+        self.manifest = UpdateLog(spark, join_path(self.root, "manifest"), "bucket int, start_day bigint, version string",
+                                  lambda rows: rows.groupBy("bucket", "start_day").agg(F.max("version").alias("version")))
 
     # Bookkeeping.
 
@@ -105,15 +107,15 @@ class TrajectoryStore:
         done = [n for n in names if n.startswith("batch=") and self._exists(join_path(self.commits_path, f"{n}/_SUCCESS"))]
         return {int(n.split("=", 1)[1]) for n in done}
 
-    def _versions(self) -> list[str]:
-        """Committed versions of the segments, oldest first."""
-        if not self._exists(self.commits_path):
-            return []
-        rows = self.spark.read.schema("version string, batch long").json(join_path(self.commits_path, "*")).where("version is not null")
-        return sorted({r.version for r in rows.collect()})
+    def _new_version(self) -> str:
+        """A version that sorts after all committed ones."""
+        return f"{self.manifest.next_id():012d}-{uuid.uuid4().hex[:8]}"
 
-    def _commit(self, batch_id: int, version: str | None = None) -> None:
-        """Note that a batch is merged; a batch merged again keeps the versions of its earlier merges."""
+    def _commit(self, batch_id: int, version: str | None = None, changed: DataFrame | None = None) -> None:
+        """Make a version current for the partitions that it changed, then note that the batch is merged."""
+        if changed is not None:
+            # One small file, which appears at once or not at all.
+            self.manifest.write(changed.withColumn("version", F.lit(version)).coalesce(1), int(version.split("-")[0]))
         note = self.spark.createDataFrame([(version,)], "version string").coalesce(1)
         note.write.mode("append").json(join_path(self.commits_path, f"batch={batch_id}"))
 
@@ -122,22 +124,17 @@ class TrajectoryStore:
 
     # Reading.
 
-    def _current(self, buckets: list[int] | None = None) -> DataFrame:
-        """Rows of the newest committed version of every partition, or of those of some buckets, markers included."""
-        versions = self._versions()
-        if not versions:
-            return self.spark.createDataFrame([], SEGMENT_SCHEMA)
-        rows = self.spark.read.schema(SEGMENT_SCHEMA).parquet(self.segments_path).where(F.col("version").isin(versions))
-        if buckets is not None:
-            rows = rows.where(F.col("bucket").isin(buckets))
-        newest = (rows.where("marker").groupBy(F.col("bucket").alias("__b"), F.col("start_day").alias("__d"))
-                  .agg(F.max("version").alias("__v")))
-        on = (rows["bucket"] == newest["__b"]) & (rows["start_day"] == newest["__d"]) & (rows["version"] == newest["__v"])
-        return rows.join(newest, on, "left_semi")
-
     def segments(self, buckets: list[int] | None = None) -> DataFrame:
-        """Every stored segment, or those of some buckets (markers removed)."""
-        return self._current(buckets).where(~F.col("marker")).drop("marker", "version")
+        """Every current segment, or those of some buckets."""
+        if not self._exists(self.segments_path):
+            return self.spark.createDataFrame([], SEGMENT_SCHEMA).drop("version")
+        rows = self.spark.read.schema(SEGMENT_SCHEMA).parquet(self.segments_path)
+        current = self.manifest.read()
+        if buckets is not None:
+            rows, current = (side.where(F.col("bucket").isin(buckets)) for side in (rows, current))
+        current = current.select(F.col("bucket").alias("__b"), F.col("start_day").alias("__d"), F.col("version").alias("__v"))
+        on = (rows["bucket"] == current["__b"]) & (rows["start_day"] == current["__d"]) & (rows["version"] == current["__v"])
+        return rows.join(current, on, "left_semi").drop("version")
 
     def trajectories(self, min_points: int = 2, keep_last: bool = False) -> DataFrame:
         """The current trajectory table: (id, points)."""
@@ -199,7 +196,7 @@ class TrajectoryStore:
         rebuilt = collect_segments(sequence_points(points, ("id",), self.gap_seconds, self.policy)).select(
             "id", "start_ms", "start_ts", "end_ts", "n_points", "is_last", "points", self._bucket().alias("bucket"),
             F.floor(F.col("start_ms") / F.lit(DAY_MS)).alias("start_day"))
-        version = f"{len(self._versions()):08d}-{uuid.uuid4().hex[:8]}"
+        version = self._new_version()
         work = join_path(self.root, f"_work/{version}")
         rebuilt.write.parquet(work)
         rebuilt = spark.read.schema(rebuilt.schema).parquet(work)
@@ -218,14 +215,11 @@ class TrajectoryStore:
         def in_changed(rows: DataFrame) -> DataFrame:
             return rows.join(changed, (rows["bucket"] == changed["__pb"]) & (rows["start_day"] == changed["__pd"]), "left_semi")
 
-        markers = changed.select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in rebuilt.schema.fields
-                                   if f.name not in ("bucket", "start_day")],
-                                 F.col("__pb").alias("bucket"), F.col("__pd").alias("start_day"), F.lit(True).alias("marker"))
         kept = region(in_changed(current), "start_ms", "left_anti")
-        replacement = kept.unionByName(in_changed(rebuilt)).withColumn("marker", F.lit(False)).unionByName(markers)
+        replacement = kept.unionByName(in_changed(rebuilt))
         (replacement.withColumn("version", F.lit(version)).repartition("bucket", "start_day")
          .write.mode("append").partitionBy("version", "bucket", "start_day").parquet(self.segments_path))
-        self._commit(batch_id, version)
+        self._commit(batch_id, version, changed.select(F.col("__pb").alias("bucket"), F.col("__pd").alias("start_day")))
         fs, hpath = _fs(spark, work)
         fs.delete(hpath, True)
         fs.delete(_fs(spark, changed_path)[1], True)
