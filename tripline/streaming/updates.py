@@ -53,10 +53,6 @@ class UpdateLog:
     def _read(self, parts: list[str]) -> DataFrame:
         return self.fold(self.spark.read.schema(self.schema).parquet(*parts) if parts else self.spark.createDataFrame([], self.schema))
 
-    def next_id(self) -> int:
-        """A batch id after all others, for writers that have none of their own."""
-        return max([-1, *self._ids(self.root, BATCH), *self._ids(self.snapshots, SNAPSHOT)]) + 1
-
     def write(self, updates: DataFrame, batch_id: int) -> None:
         """Keep the updates of one batch, and fold if it is time to."""
         here = join_path(self.root, f"{BATCH}{int(batch_id)}")
