@@ -108,7 +108,7 @@ def test_filter_stream_restarts_exactly_once(spark, tmp_path):
     assert multiset(jobs.read_filtered(spark, out).collect()) == multiset(want.collect())
 
 
-@pytest.mark.parametrize("step", ["_versions", "_commit"])
+@pytest.mark.parametrize("step", ["_new_version", "_commit"])
 def test_a_merge_that_stops_leaves_the_table_and_can_be_repeated(spark, tmp_path, monkeypatch, step):
     batches = _batches(spark, seed=8, n_batches=2)
     store = TrajectoryStore(spark, str(tmp_path / "store"), buckets=2)
@@ -137,6 +137,21 @@ def test_an_old_fix_rewrites_only_what_it_changes(spark, tmp_path):
     assert [p.name for p in (new / "bucket=0").iterdir()] == ["start_day=20"]
 
 
+def test_many_merges_leave_a_short_manifest_and_few_folders_to_read(spark, tmp_path):
+    day = 86_400
+    store = TrajectoryStore(spark, str(tmp_path / "store"), buckets=1)
+    store.manifest.fold_after = 3
+    for batch in range(5):
+        store.merge(spark.createDataFrame([_at(20_000 * day + 10 * batch)], FIXES_SCHEMA), batch)
+    store.merge(spark.createDataFrame([_at(20_001 * day)], FIXES_SCHEMA), 5)
+    assert store.manifest.read().count() == 2 and store.manifest._parts()[1] < 3
+    assert times(store.trajectories()) == [[20_000 * day + 10 * n for n in range(5)]]
+    folders = {name.split("/start_day=")[0] for name in store.segments().inputFiles()}
+    assert len(folders) <= 2  # of the six versions
+    later = store.segments({0: 20_001}).collect()
+    assert [row.start_ts for row in later] == [20_001 * day]
+
+
 def test_trajectory_stream_equals_rebuild(spark, tmp_path):
     batches = _batches(spark, seed=5)
     src, root, ckpt = str(tmp_path / "in"), str(tmp_path / "store"), str(tmp_path / "ckpt")

@@ -17,9 +17,13 @@ Layout under ``root`` (shared storage):
   writes the partitions it changes under a version of its own.
 - ``cuts/batch=<id>``: per device touched by the batch, the time from
   which its segments were rebuilt.
-- ``_commits/batch=<id>``: written last, with the version that the merge
-  wrote.  Readers take each partition from its newest committed version, so
-  a merge that stops at any step leaves the table as it was.
+- ``manifest/``: the current version of every partition.  A merge updates it
+  when all else is written, so one that stops before leaves the table as it
+  was.  Its size depends on the number of partitions, not on that of merges.
+- ``_commits/batch=<id>``: the batches that are merged.
+
+Readers open the folders that the manifest names and list no others, so
+superseded versions cost nothing but space, until storage rules expire them.
 
 Why only a recent region needs recomputing: fixes earlier than a device's
 earliest new fix ``m`` keep their predecessors, so every segment start
@@ -27,16 +31,18 @@ before ``m`` survives.  Let ``cutoff`` be the last stored segment start
 before ``m`` (or ``m`` itself when there is none).  Segments starting
 before ``cutoff`` are closed by the fix at ``cutoff`` both before and after
 the batch, so they do not change; everything from ``cutoff`` on is rebuilt
-from the stored points.  Only the buckets of the batch's devices are read.  A fix with a wrong, old time makes that region long,
-but most of what is rebuilt then equals what is stored: only partitions with
-a changed segment are written again.  A marker row in each of them keeps a
-partition known that a merge leaves without segments.  Superseded versions
-stay on storage until its expiry rules remove them.
+from the stored points.  Only the buckets of the batch's devices are read,
+and of their points only the days from the first cutoff on.  A fix with a
+wrong, old time makes that region long, but most of what is rebuilt then
+equals what is stored: only partitions with a changed segment are written
+again.  A marker row in each of them gives a folder to partitions that a merge
+leaves without segments.
 """
 
 from __future__ import annotations
 
 import uuid
+from math import inf
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,6 +53,7 @@ from tripline.operators.segments import collect_segments
 from tripline.operators.sequencing import SplitPolicy, sequence_points
 from tripline.schemas import POINT_TYPE
 from tripline.sources.files import join_path
+from tripline.streaming.updates import UpdateLog
 
 DAY_MS = 86_400_000
 
@@ -89,6 +96,8 @@ class TrajectoryStore:
         self.segments_path = join_path(self.root, "segments")
         self.commits_path = join_path(self.root, "_commits")
         self.cuts_path = join_path(self.root, "cuts")
+        self.manifest = UpdateLog(spark, join_path(self.root, "manifest"), "bucket int, start_day bigint, version string",
+                                  lambda rows: rows.groupBy("bucket", "start_day").agg(F.max("version").alias("version")))
 
     # Bookkeeping.
 
@@ -105,15 +114,15 @@ class TrajectoryStore:
         done = [n for n in names if n.startswith("batch=") and self._exists(join_path(self.commits_path, f"{n}/_SUCCESS"))]
         return {int(n.split("=", 1)[1]) for n in done}
 
-    def _versions(self) -> list[str]:
-        """Committed versions of the segments, oldest first."""
-        if not self._exists(self.commits_path):
-            return []
-        rows = self.spark.read.schema("version string, batch long").json(join_path(self.commits_path, "*")).where("version is not null")
-        return sorted({r.version for r in rows.collect()})
+    def _new_version(self) -> str:
+        """A version that sorts after all current ones."""
+        return f"{self.manifest.next_id():012d}-{uuid.uuid4().hex[:8]}"
 
-    def _commit(self, batch_id: int, version: str | None = None) -> None:
-        """Note that a batch is merged; a batch merged again keeps the versions of its earlier merges."""
+    def _commit(self, batch_id: int, version: str | None = None, changed: DataFrame | None = None) -> None:
+        """Make a version current for the partitions that it changed, then note that the batch is merged."""
+        if changed is not None:
+            # One file, which appears at once or not at all.
+            self.manifest.write(changed.withColumn("version", F.lit(version)).coalesce(1), int(version.split("-")[0]))
         note = self.spark.createDataFrame([(version,)], "version string").coalesce(1)
         note.write.mode("append").json(join_path(self.commits_path, f"batch={batch_id}"))
 
@@ -122,22 +131,23 @@ class TrajectoryStore:
 
     # Reading.
 
-    def _current(self, buckets: list[int] | None = None) -> DataFrame:
-        """Rows of the newest committed version of every partition, or of those of some buckets, markers included."""
-        versions = self._versions()
-        if not versions:
-            return self.spark.createDataFrame([], SEGMENT_SCHEMA)
-        rows = self.spark.read.schema(SEGMENT_SCHEMA).parquet(self.segments_path).where(F.col("version").isin(versions))
-        if buckets is not None:
-            rows = rows.where(F.col("bucket").isin(buckets))
-        newest = (rows.where("marker").groupBy(F.col("bucket").alias("__b"), F.col("start_day").alias("__d"))
-                  .agg(F.max("version").alias("__v")))
-        on = (rows["bucket"] == newest["__b"]) & (rows["start_day"] == newest["__d"]) & (rows["version"] == newest["__v"])
-        return rows.join(newest, on, "left_semi")
-
-    def segments(self, buckets: list[int] | None = None) -> DataFrame:
-        """Every stored segment, or those of some buckets (markers removed)."""
-        return self._current(buckets).where(~F.col("marker")).drop("marker", "version")
+    def segments(self, since: dict[int, float] | None = None) -> DataFrame:
+        """Every stored segment, or those of some buckets that start on a given day or later."""
+        parts = [p for p in self.manifest.read().collect() if since is None or p.start_day >= since.get(p.bucket, inf)]
+        if not parts:
+            return self.spark.createDataFrame([], SEGMENT_SCHEMA).drop("marker", "version")
+        folders = [join_path(self.segments_path, f"version={p.version}/bucket={p.bucket}/start_day={p.start_day}") for p in parts]
+        rows = self.spark.read.schema(SEGMENT_SCHEMA).option("basePath", self.segments_path).parquet(*folders)
+        return rows.where(~F.col("marker")).drop("marker", "version")
+
+    def _points(self, since: dict[int, int], schema: T.StructType) -> DataFrame:
+        """Stored points of some buckets, from a given day of each on."""
+        folders = []
+        for bucket, first in since.items():
+            fs, path = _fs(self.spark, join_path(self.fixes_path, f"bucket={bucket}"))
+            days = (status.getPath().getName().removeprefix("day=") for status in fs.listStatus(path))
+            folders += [join_path(self.fixes_path, f"bucket={bucket}/day={day}") for day in days if int(day) >= first]
+        return self.spark.read.schema(schema).option("basePath", self.fixes_path).parquet(*folders)
 
     def trajectories(self, min_points: int = 2, keep_last: bool = False) -> DataFrame:
         """The current trajectory table: (id, points)."""
@@ -163,11 +173,9 @@ class TrajectoryStore:
         (new.hint("rebalance", "bucket", "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("bucket", "day", "batch").parquet(self.fixes_path))
 
-        stored = spark.read.parquet(self.fixes_path)
-        arrived = (stored.where(F.col("batch") == int(batch_id))
-                   .groupBy("id", "bucket").agg(F.min("time_ms").alias("m")))
+        arrived = new.groupBy("id", "bucket").agg(F.min("time_ms").alias("m")).persist()
         touched = [r[0] for r in arrived.select("bucket").distinct().collect()]
-        old = self.segments(touched).select(F.col("id").alias("__sid"), F.col("bucket").alias("__sb"), "start_ms")
+        old = self.segments(dict.fromkeys(touched, -inf)).select(F.col("id").alias("__sid"), F.col("bucket").alias("__sb"), "start_ms")
         on = arrived["id"].eqNullSafe(old["__sid"]) & (arrived["bucket"] == old["__sb"]) \
             & (old["start_ms"] < arrived["m"])
         cut = (arrived.join(old, on, "left")
@@ -177,6 +185,7 @@ class TrajectoryStore:
         # see which region of each device was rebuilt.
         cut_path = join_path(self.cuts_path, f"batch={batch_id}")
         cut.write.mode("overwrite").parquet(cut_path)
+        arrived.unpersist()
         cut = spark.read.parquet(cut_path)
         from_days = {int(r["bucket"]): int(r["d"]) for r in
                      cut.groupBy("bucket").agg(F.min(F.floor(F.col("cutoff") / F.lit(DAY_MS))).alias("d"))
@@ -185,9 +194,6 @@ class TrajectoryStore:
             self._commit(batch_id)
             return None
 
-        in_range = F.lit(False)
-        for b, d in from_days.items():
-            in_range = in_range | ((F.col("bucket") == b) & (F.col("day") >= d))
         cut_r = cut.select(F.col("id").alias("__cid"), F.col("bucket").alias("__cb"), "cutoff")
 
         def region(rows: DataFrame, time_col: str, how: str) -> DataFrame:
@@ -195,17 +201,17 @@ class TrajectoryStore:
             return rows.join(cut_r, rows["id"].eqNullSafe(cut_r["__cid"]) & (rows["bucket"] == cut_r["__cb"])
                              & (rows[time_col] >= cut_r["cutoff"]), how)
 
-        points = region(stored.where(in_range), "time_ms", "left_semi")
+        points = region(self._points(from_days, new.schema), "time_ms", "left_semi")
         rebuilt = collect_segments(sequence_points(points, ("id",), self.gap_seconds, self.policy)).select(
             "id", "start_ms", "start_ts", "end_ts", "n_points", "is_last", "points", self._bucket().alias("bucket"),
             F.floor(F.col("start_ms") / F.lit(DAY_MS)).alias("start_day"))
-        version = f"{len(self._versions()):08d}-{uuid.uuid4().hex[:8]}"
+        version = self._new_version()
         work = join_path(self.root, f"_work/{version}")
         rebuilt.write.parquet(work)
         rebuilt = spark.read.schema(rebuilt.schema).parquet(work)
 
         # Partitions in which a segment is new, gone or different.
-        current = self.segments(touched)
+        current = self.segments(from_days)
         values = ("bucket", "start_day", "id", F.xxhash64("start_ms", "end_ts", "n_points", "is_last", "points").alias("digest"))
         sides = (rebuilt.select(*values, F.lit(1).alias("side"))
                  .unionByName(region(current, "start_ms", "left_semi").select(*values, F.lit(-1).alias("side"))))
@@ -225,7 +231,7 @@ class TrajectoryStore:
         replacement = kept.unionByName(in_changed(rebuilt)).withColumn("marker", F.lit(False)).unionByName(markers)
         (replacement.withColumn("version", F.lit(version)).repartition("bucket", "start_day")
          .write.mode("append").partitionBy("version", "bucket", "start_day").parquet(self.segments_path))
-        self._commit(batch_id, version)
+        self._commit(batch_id, version, changed.select(F.col("__pb").alias("bucket"), F.col("__pd").alias("start_day")))
         fs, hpath = _fs(spark, work)
         fs.delete(hpath, True)
         fs.delete(_fs(spark, changed_path)[1], True)
