@@ -123,8 +123,8 @@ class TrajectoryStore:
         if changed is not None:
             # One file, which appears at once or not at all.
             self.manifest.write(changed.withColumn("version", F.lit(version)).coalesce(1), int(version.split("-")[0]))
-        note = self.spark.createDataFrame([(version,)], "version string").coalesce(1)
-        note.write.mode("append").json(join_path(self.commits_path, f"batch={batch_id}"))
+        fs, done = _fs(self.spark, join_path(self.commits_path, f"batch={batch_id}/_SUCCESS"))
+        fs.create(done, True).close()
 
     def _bucket(self, id_col="id"):
         return F.pmod(F.xxhash64(F.col(id_col)), F.lit(self.buckets)).cast("int")
