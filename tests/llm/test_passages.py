@@ -2,6 +2,8 @@ import random
 import re
 from hashlib import sha256
 
+import pytest
+
 from tripline.llm import benchmark_overlap, repeated_phrases
 
 
@@ -55,12 +57,15 @@ def repeats_by_search(rows, window):
     return out
 
 
-def test_removed_repeats_match_plain_search(docs):
+@pytest.mark.parametrize("tasks", [20_000, 3])  # a task for each shard, and several shards in a task
+def test_removed_repeats_match_plain_search(docs, monkeypatch, tasks):
+    monkeypatch.setattr(repeated_phrases, "MOST_TASKS", tasks)
     rnd = random.Random(8)
     def text(n):
         return " ".join(rnd.choices(["a", "b", "cd", "é", "ef g", "A", "😀"], k=n))
     shared, long = text(20), text(3000)
     rows = [None, "", " ", shared, long, long, text(40) + "\n" + shared, shared + "  " + shared, shared[:25] + " x " + shared, "q" + shared, "ab " * 60, "ab " * 30,
+            *(f"{k} " + "often " * 400 for k in range(12)),  # one window that is frequent
             *(text(30) + " " + long[k * 10:k * 10 + 90] + " " + text(9) for k in range(30))]
     rows = list(enumerate(rows))
     rnd.shuffle(rows)

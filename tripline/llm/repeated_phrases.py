@@ -27,6 +27,8 @@ from tripline.llm.winnowing import gram_hashes, merged, winnow
 PHRASE_WORDS = 8
 #: Characters of text in a shard; its automaton takes a few times as many bytes at most.
 SHARD_CHARS = 32_000_000
+#: Most tasks that shards are dealt to; beyond it, a task has several shards, one after the other.
+MOST_TASKS = 20_000
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -79,18 +81,20 @@ def _phrases(docs: DataFrame, window: int) -> DataFrame:
 def _candidates(docs: DataFrame, copies: DataFrame, window: int, shards: int) -> DataFrame:
     """Per document that may repeat something: ``copied`` if its text is another's, or starts and hashes of windows."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automaton, whole_copies, ready = ahocorasick.Automaton(), set(), False
+        automaton, whole_copies, ready, shard = ahocorasick.Automaton(), set(), False, None
         for whole in batches:
             for batch in (whole.slice(i, 512) for i in range(0, whole.num_rows, 512)):
                 out = []
                 for r in batch.to_pylist():
+                    if r["shard"] != shard:
+                        automaton, whole_copies, ready, shard = ahocorasick.Automaton(), set(), False, r["shard"]
                     if r["phrase"] is not None:
                         automaton.add_word(f" {r['phrase']} ", True)
                         continue
                     if r["text"] is None:
                         whole_copies.add((r["id"], r["text_hash"]))
                         continue
-                    if not ready:  # phrases and copies come before all texts
+                    if not ready:  # phrases and copies come before all texts of the shard
                         automaton.make_automaton()
                         ready = True
                     key = r["id"], r["text_hash"]
@@ -112,10 +116,34 @@ def _candidates(docs: DataFrame, copies: DataFrame, window: int, shards: int) ->
                                           none.cast("string").alias("text"), "phrase")
             .unionByName(copies.select("shard", "id", "text_hash", none.cast("string").alias("text"), none.cast("string").alias("phrase")))
             .unionByName(docs.select("shard", "id", "text_hash", "text", none.cast("string").alias("phrase"))))
-    ready = rows.repartitionById(shards, F.col("shard")).sortWithinPartitions(F.col("text").isNotNull())
+    tasks = min(shards, MOST_TASKS)
+    ready = rows.repartitionById(tasks, F.pmod("shard", F.lit(tasks))).sortWithinPartitions("shard", F.col("text").isNotNull())
     return ready.mapInArrow(run, "id long, text_hash long, copied int, starts array<int>, hashes array<long>")
 
 
+def _first_seen(windows: DataFrame) -> DataFrame:
+    """Per hash that occurs in several documents, the ``first`` of them, and the number ``n`` of its windows."""
+    return (windows.groupBy("hash").agg(F.min("id").alias("first"), F.max("id").alias("last"), F.count("*").alias("n"))
+            .where("first < last").select("hash", "first", "n"))
+
+
+def _repeats(windows: DataFrame, total: int, tasks: int) -> DataFrame:
+    """Windows that an earlier document has too.
+
+    A hash with more windows than a task should get is frequent.  There are
+    fewer of these than tasks, so they are sent to all windows; only the
+    others are shuffled.  Frequent hashes are searched in crowded cells of a
+    histogram alone.
+    """
+    fair = total // tasks
+    crowded = windows.groupBy(F.pmod("hash", F.lit(8 * tasks)).alias("cell")).count().where(F.col("count") > fair).select("cell")
+    in_crowded = windows.join(F.broadcast(crowded), F.pmod("hash", F.lit(8 * tasks)) == F.col("cell"), "left_semi")
+    frequent = F.broadcast(keep(_first_seen(in_crowded).where(F.col("n") > fair).drop("n"), "frequent-passages"))
+    others = windows.join(frequent, "hash", "left_anti")
+    return (windows.join(frequent, "hash").unionByName(others.join(_first_seen(others).drop("n"), "hash"))
+            .where("id > first").drop("first"))
+
+
 def repeated_spans(docs: DataFrame, window: int = 50, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Rows ``(id, text_hash, starts, copied)`` for documents that repeat an earlier one.
 
@@ -135,8 +163,8 @@ def repeated_spans(docs: DataFrame, window: int = 50, id_col: str = "doc_id", te
     found = keep(_candidates(rows, copies, window, shards), "repeat-candidates")
     windows = found.where("copied = 0").select("id", "text_hash", F.explode(F.arrays_zip("starts", "hashes")).alias("w")).select(
         "id", "text_hash", F.col("w.starts").alias("start"), F.col("w.hashes").alias("hash"))
-    origins = windows.groupBy("hash").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
-    repeats = (windows.join(origins.select("hash", "first"), "hash").where("id > first")
+    total = found.agg(F.sum(F.size("starts"))).first()[0] or 0
+    repeats = (_repeats(windows, total, min(shards, MOST_TASKS))
                .groupBy("id", "text_hash").agg(F.collect_list("start").alias("starts")).withColumn("copied", F.lit(0)))
     return repeats.unionByName(found.where("copied > 0").select("id", "text_hash", F.col("starts"), "copied").distinct())
 
