@@ -8,6 +8,9 @@ exact distance is then measured for the few candidates.
 
 from __future__ import annotations
 
+from functools import partial
+from itertools import product
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,6 +24,8 @@ AXES = ("x", "y", "z")
 NEAREST_CUBE_M = 1000.0
 #: Cubes of the last level are wider than the globe.
 NEAREST_LEVELS = 15
+#: Steps from a small cube to all others that may hold positions within the radius.
+SHIFTS = [shift for shift in product(range(-2, 3), repeat=3) if any(shift)]
 
 
 def in_space(lat: Column, lon: Column) -> list[Column]:
@@ -34,7 +39,7 @@ def plain_id(device_id: str | Column) -> Column:
     return F.lower(F.trim(device_id))
 
 
-def _touched(rows: DataFrame, reach: dict[str, float], edge: dict[str, float]) -> DataFrame:
+def touched(rows: DataFrame, reach: dict[str, float], edge: dict[str, float]) -> DataFrame:
     """Each row once for every cell that lies within reach, with cells ``c_x``, ``c_y``, ..."""
     for axis, r in reach.items():
         first, last = (F.floor((F.col(axis) + d) / edge[axis]) for d in (-r, r))
@@ -56,7 +61,7 @@ def device_meetings(fixes: DataFrame, radius_m: float = 200.0, window_s: int = 6
     reach = {**dict.fromkeys(AXES, radius_m + 0.01), "t": float(window_s)}
     edge = {a: 4 * r for a, r in reach.items()}
     here = placed.select("*", *[F.floor(F.col(a) / edge[a]).alias(f"c_{a}") for a in reach])
-    there = _touched(placed, reach, edge)
+    there = touched(placed, reach, edge)
     a, b = (rows.select(*[F.col(c).alias(f"{side}_{c}") for c in ("id", "timestamp", "latitude", "longitude")], *[f"c_{c}" for c in reach])
             for side, rows in (("a", here), ("b", there)))
     pairs = a.join(b, [f"c_{c}" for c in reach]).where(
@@ -114,6 +119,35 @@ def nearest(places: DataFrame, positions: DataFrame, k: int = 5) -> DataFrame:
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("area_id", "rank", "id", "time", "distance_m")
 
 
+def small_cube(radius_m: float, shift: tuple[int, int, int] = (0, 0, 0)) -> Column:
+    """Number of the cube of a position, or of one beside it; all positions in a cube lie within the radius."""
+    edge = 0.999 * radius_m / 3 ** 0.5
+    x, y, z = (F.floor(F.col(a) / edge) + s + (1 << 20) for a, s in zip(AXES, shift))
+    return (x * (1 << 21) + y) * (1 << 21) + z
+
+
+def _near(a: Column, b: Column, radius_m: float) -> Column:
+    return haversine_m(a["latitude"], a["longitude"], b["latitude"], b["longitude"]) <= radius_m
+
+
+def linked_cubes(placed: DataFrame, around: Column, radius_m: float) -> DataFrame:
+    """Pairs of cubes, as rows (cube, other), that hold positions within the radius of each other.
+
+    ``around`` lists the cubes beside a row's own.  The outermost positions
+    settle most pairs; only the others are compared position by position.
+    """
+    position = F.struct("latitude", "longitude")
+    outermost = F.array(*[f(position, a) for a in AXES for f in (F.min_by, F.max_by)])
+    cubes = placed.groupBy("cube").agg(outermost.alias("ends"), *[F.first(a).alias(a) for a in AXES])
+    pairs = cubes.select("cube", "ends", F.explode(around).alias("other")).where("cube < other").join(
+        cubes.select(F.col("cube").alias("other"), F.col("ends").alias("other_ends")), "other")
+    judged = pairs.select("cube", "other", F.exists("ends", lambda a: F.exists("other_ends", lambda b: _near(a, b, radius_m))).alias("linked")).checkpoint()
+    each = placed.select("cube", position.alias("at")).distinct()
+    compared = (judged.where(~F.col("linked")).join(each, "cube").join(each.select(F.col("cube").alias("other"), F.col("at").alias("other_at")), "other")
+                .where(_near(F.col("at"), F.col("other_at"), radius_m)).select("cube", "other").distinct())
+    return judged.where("linked").select("cube", "other").unionByName(compared)
+
+
 def place_clusters(stops: DataFrame, radius_m: float = 500.0, min_devices: int = 2) -> DataFrame:
     """Places where several devices stop, from stops as :func:`~tripline.operators.stops.find_stops` returns them.
 
@@ -128,43 +162,23 @@ def place_clusters(stops: DataFrame, radius_m: float = 500.0, min_devices: int =
     linked as soon as any two of their outermost stops are near.  Only what this
     leaves open is compared stop by stop, so crowded places cost little.
     """
-    spark, edge = stops.sparkSession, 0.999 * radius_m / 3 ** 0.5
-    ensure_checkpoint_dir(spark)
-
-    def number(shift: tuple[int, int, int] = (0, 0, 0)) -> Column:
-        """A cube's place as one number."""
-        x, y, z = (F.floor(F.col(a) / edge) + s + (1 << 20) for a, s in zip(AXES, shift))
-        return (x * (1 << 21) + y) * (1 << 21) + z
-
-    def near(*sides: Column) -> Column:
-        (a_lat, a_lon), (b_lat, b_lon) = ((s["latitude"], s["longitude"]) for s in sides)
-        return haversine_m(a_lat, a_lon, b_lat, b_lon) <= radius_m
-
+    ensure_checkpoint_dir(stops.sparkSession)
+    number = partial(small_cube, radius_m)
     placed = stops.where(F.col("id").isNotNull()).select("*", *in_space(F.col("latitude"), F.col("longitude")), plain_id("id").alias("device"))
     placed = placed.withColumn("cube", number()).checkpoint()
     position = F.struct("latitude", "longitude")
-    shifts = [(x, y, z) for x in range(-2, 3) for y in range(-2, 3) for z in range(-2, 3) if (x, y, z) != (0, 0, 0)]
-    around = F.explode(F.array(*[number(s) for s in shifts]))
 
     crowded = placed.groupBy("cube").agg(F.count_distinct("device").alias("n")).where(F.col("n") >= min_devices).select("cube")
     open_stops = placed.join(crowded, "cube", "left_anti")
     seekers = open_stops.select("cube", "device", position.alias("at"), *AXES).distinct()
-    seekers = seekers.select("cube", "device", "at", F.explode(F.array(number(), *[number(s) for s in shifts])).alias("other"))
+    seekers = seekers.select("cube", "device", "at", F.explode(F.array(number(), *[number(s) for s in SHIFTS])).alias("other"))
     others = placed.select(F.col("cube").alias("other"), F.col("device").alias("other_device"), position.alias("other_at")).distinct()
-    seen = seekers.join(others, "other").where(near(F.col("at"), F.col("other_at")))
+    seen = seekers.join(others, "other").where(_near(F.col("at"), F.col("other_at"), radius_m))
     dense = seen.groupBy("cube", "device", "at").agg(F.count_distinct("other_device").alias("n")).where(F.col("n") >= min_devices)
     dense_stops = (placed.join(crowded, "cube", "left_semi")
                    .unionByName(open_stops.withColumn("at", position).join(dense, ["cube", "device", "at"], "left_semi").select(*placed.columns))).checkpoint()
 
-    outermost = F.array(*[f(position, a) for a in AXES for f in (F.min_by, F.max_by)])
-    cubes = dense_stops.groupBy("cube").agg(outermost.alias("ends"), *[F.first(a).alias(a) for a in AXES])
-    pairs = cubes.select("cube", "ends", around.alias("other")).where("cube < other").join(
-        cubes.select(F.col("cube").alias("other"), F.col("ends").alias("other_ends")), "other")
-    judged = pairs.select("cube", "other", F.exists("ends", lambda a: F.exists("other_ends", lambda b: near(a, b))).alias("linked")).checkpoint()
-    each = dense_stops.select("cube", position.alias("at")).distinct()
-    compared = (judged.where(~F.col("linked")).join(each, "cube").join(each.select(F.col("cube").alias("other"), F.col("at").alias("other_at")), "other")
-                .where(near(F.col("at"), F.col("other_at"))).select("cube", "other").distinct())
-    links = judged.where("linked").select("cube", "other").unionByName(compared)
+    links = linked_cubes(dense_stops, F.array(*[number(s) for s in SHIFTS]), radius_m)
     places = connected_components(links.toDF("a", "b")).toDF("cube", "place")
     first = F.min(F.struct("start_ts", "id"))
     return dense_stops.join(places, "cube", "left").groupBy(F.coalesce("place", "cube").alias("place")).agg(

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripline.functions.bbox import BoundingBox
+from tripline.operators import convoys as together
 from tripline.operators import geofence, motion, nearby, positions, quality, routes, similarity, smoothing
 from tripline.operators.fixes import bbox_filter, split_invalid_fixes, to_points, wgs84_filter
 from tripline.operators.segments import collect_segments, trip_points
@@ -51,6 +52,11 @@ def positions_at_times(spark: SparkSession, folder: str, step_s: int = 60, polic
     return positions.positions_at_times(sequence_points(_curated_points(spark, folder), policy=policy), step_s)
 
 
+def convoys(spark: SparkSession, folder: str, radius_m: float = 500.0, min_devices: int = 2, min_times: int = 3) -> DataFrame:
+    """Groups of devices that travel or wait together for a while."""
+    return together.convoys(positions_at_times(spark, folder), radius_m, min_devices, min_times)
+
+
 def area_peak_occupancy(spark: SparkSession, folder: str) -> DataFrame:
     """The most devices that were in each valid area at once, and when."""
     return geofence.area_peak_occupancy(fleet.area_visits(spark, folder))
