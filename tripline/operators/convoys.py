@@ -39,7 +39,7 @@ def groups_at_times(positions: DataFrame, radius_m: float, min_devices: int) ->
     met = touched(placed, reach, edge).groupBy("ts", *cell).agg(F.min("id").alias("one"), F.max("id").alias("other")).where("one < other")
     near = placed.select("*", *[F.floor(F.col(a) / edge[a]).alias(f"c_{a}") for a in AXES]).join(met, ["ts", *cell], "left_semi")
     near = near.withColumn("cube", F.struct("ts", small_cube(radius_m).alias("n"))).checkpoint()
-    around = F.array(*[F.struct(F.col("cube.ts").alias("ts"), small_cube(radius_m, s).alias("n")) for s in SHIFTS])
+    around = F.transform(F.lit(SHIFTS), lambda s: F.struct(F.col("cube.ts").alias("ts"), (F.col("cube.n") + s).alias("n")))
     roots = connected_components(linked_cubes(near, around, radius_m).toDF("a", "b")).toDF("cube", "root")
     return (near.join(roots, "cube", "left").groupBy(F.coalesce("root", "cube").alias("root"))
             .agg(F.array_sort(F.collect_set("id")).alias("ids")).where(F.size("ids") >= min_devices).select("root.ts", "ids"))

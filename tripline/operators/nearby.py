@@ -8,7 +8,6 @@ exact distance is then measured for the few candidates.
 
 from __future__ import annotations
 
-from functools import partial
 from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
@@ -24,8 +23,8 @@ AXES = ("x", "y", "z")
 NEAREST_CUBE_M = 1000.0
 #: Cubes of the last level are wider than the globe.
 NEAREST_LEVELS = 15
-#: Steps from a small cube to all others that may hold positions within the radius.
-SHIFTS = [shift for shift in product(range(-2, 3), repeat=3) if any(shift)]
+#: From the number of a small cube to those of all others that may hold positions within the radius.
+SHIFTS = [(x * (1 << 21) + y) * (1 << 21) + z for x, y, z in product(range(-2, 3), repeat=3) if x or y or z]
 
 
 def in_space(lat: Column, lon: Column) -> list[Column]:
@@ -119,10 +118,10 @@ def nearest(places: DataFrame, positions: DataFrame, k: int = 5) -> DataFrame:
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("area_id", "rank", "id", "time", "distance_m")
 
 
-def small_cube(radius_m: float, shift: tuple[int, int, int] = (0, 0, 0)) -> Column:
-    """Number of the cube of a position, or of one beside it; all positions in a cube lie within the radius."""
+def small_cube(radius_m: float) -> Column:
+    """Number of the cube of a position; all positions in a cube lie within the radius."""
     edge = 0.999 * radius_m / 3 ** 0.5
-    x, y, z = (F.floor(F.col(a) / edge) + s + (1 << 20) for a, s in zip(AXES, shift))
+    x, y, z = (F.floor(F.col(a) / edge) + (1 << 20) for a in AXES)
     return (x * (1 << 21) + y) * (1 << 21) + z
 
 
@@ -133,12 +132,12 @@ def _near(a: Column, b: Column, radius_m: float) -> Column:
 def linked_cubes(placed: DataFrame, around: Column, radius_m: float) -> DataFrame:
     """Pairs of cubes, as rows (cube, other), that hold positions within the radius of each other.
 
-    ``around`` lists the cubes beside a row's own.  The outermost positions
+    ``around`` lists the cubes beside that in column ``cube``.  The outermost positions
     settle most pairs; only the others are compared position by position.
     """
     position = F.struct("latitude", "longitude")
     outermost = F.array(*[f(position, a) for a in AXES for f in (F.min_by, F.max_by)])
-    cubes = placed.groupBy("cube").agg(outermost.alias("ends"), *[F.first(a).alias(a) for a in AXES])
+    cubes = placed.groupBy("cube").agg(outermost.alias("ends"))
     pairs = cubes.select("cube", "ends", F.explode(around).alias("other")).where("cube < other").join(
         cubes.select(F.col("cube").alias("other"), F.col("ends").alias("other_ends")), "other")
     judged = pairs.select("cube", "other", F.exists("ends", lambda a: F.exists("other_ends", lambda b: _near(a, b, radius_m))).alias("linked")).checkpoint()
@@ -163,22 +162,21 @@ def place_clusters(stops: DataFrame, radius_m: float = 500.0, min_devices: int =
     leaves open is compared stop by stop, so crowded places cost little.
     """
     ensure_checkpoint_dir(stops.sparkSession)
-    number = partial(small_cube, radius_m)
     placed = stops.where(F.col("id").isNotNull()).select("*", *in_space(F.col("latitude"), F.col("longitude")), plain_id("id").alias("device"))
-    placed = placed.withColumn("cube", number()).checkpoint()
+    placed = placed.withColumn("cube", small_cube(radius_m)).checkpoint()
     position = F.struct("latitude", "longitude")
 
     crowded = placed.groupBy("cube").agg(F.count_distinct("device").alias("n")).where(F.col("n") >= min_devices).select("cube")
     open_stops = placed.join(crowded, "cube", "left_anti")
-    seekers = open_stops.select("cube", "device", position.alias("at"), *AXES).distinct()
-    seekers = seekers.select("cube", "device", "at", F.explode(F.array(number(), *[number(s) for s in SHIFTS])).alias("other"))
+    seekers = open_stops.select("cube", "device", position.alias("at")).distinct()
+    seekers = seekers.select("cube", "device", "at", F.explode(F.transform(F.lit([0, *SHIFTS]), lambda s: F.col("cube") + s)).alias("other"))
     others = placed.select(F.col("cube").alias("other"), F.col("device").alias("other_device"), position.alias("other_at")).distinct()
     seen = seekers.join(others, "other").where(_near(F.col("at"), F.col("other_at"), radius_m))
     dense = seen.groupBy("cube", "device", "at").agg(F.count_distinct("other_device").alias("n")).where(F.col("n") >= min_devices)
     dense_stops = (placed.join(crowded, "cube", "left_semi")
                    .unionByName(open_stops.withColumn("at", position).join(dense, ["cube", "device", "at"], "left_semi").select(*placed.columns))).checkpoint()
 
-    links = linked_cubes(dense_stops, F.array(*[number(s) for s in SHIFTS]), radius_m)
+    links = linked_cubes(dense_stops, F.transform(F.lit(SHIFTS), lambda s: F.col("cube") + s), radius_m)
     places = connected_components(links.toDF("a", "b")).toDF("cube", "place")
     first = F.min(F.struct("start_ts", "id"))
     return dense_stops.join(places, "cube", "left").groupBy(F.coalesce("place", "cube").alias("place")).agg(
