@@ -121,3 +121,11 @@ def test_components_of_chains_and_loops(spark):
     links = [*zip(chain, chain[1:]), (1000, 1001), (1001, 1002), (1002, 1000), (7, 7), (2000, 2000), (1001, 1000)]
     got = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
     assert {r.member: r.root for r in got} == {**dict.fromkeys(range(300), 0), 1000: 1000, 1001: 1000, 1002: 1000} and len(got) == 303
+
+
+def test_components_stay_easy_to_plan_after_many_rounds(spark):
+    chain = list(range(300))
+    random.Random(3).shuffle(chain)
+    found = connected_components(spark.createDataFrame(list(zip(chain, chain[1:])), "a long, b long"))
+    assert found._jdf.queryExecution().optimizedPlan().constraints().size() <= 2
+    assert found.groupBy("root").count().collect() == [(0, 300)]

@@ -14,16 +14,8 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyarrow import fs
-from pyspark.sql import DataFrame
 
-from tripline.sources.workspace import new_run_folder
-
-
-def keep(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to a new folder of the shared storage and read it back."""
-    path = new_run_folder(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+from tripline.sources.workspace import keep as keep
 
 
 def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
