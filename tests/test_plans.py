@@ -3,8 +3,11 @@
 import io
 from contextlib import redirect_stdout
 
+from pyspark.sql import functions as F
+
 from tripline.operators import bbox_filter, build_trajectories
-from tripline.operators.sequencing import SplitPolicy
+from tripline.operators.sequencing import SplitPolicy, divided_groups, sequence_points, with_next
+from tripline.operators.stops import find_stops
 from tripline.plans import fleet
 
 
@@ -38,3 +41,21 @@ def test_split_devices_shuffle_ordinary_rows_once(spark, sf001):
     # One parquet scan feeds ordinary devices; hot devices are read from their checkpoint.
     assert len(scans) == 1, scans
     assert "EvalPython" not in plan and "PythonUDF" not in plan
+
+
+def test_whole_devices_stay_in_place_beside_divided_ones(spark):
+    fixes = [(i, n * 60_000, n * 60, 45.0 + n % 7 / 1000, 9.0) for i, many in (("a", 60), ("b", 10), (None, 5)) for n in range(many)]
+    points = spark.createDataFrame(fixes, "id string, time_ms long, timestamp long, lat_d double, lon_d double").selectExpr(
+        "*", "float(lat_d) AS latitude", "float(lon_d) AS longitude")
+    ordered = sequence_points(points, policy=SplitPolicy(rows_per_part=20, part_ms=600_000))
+
+    def plan(rows):
+        return rows._jdf.queryExecution().executedPlan().toString()
+
+    for made in (with_next(ordered, "time_ms"), find_stops(ordered)):
+        above, below = plan(made).split("Union", 1)
+        assert "Exchange" not in above and "Exchange" in below
+    numbered = ordered.select("id", "split", "lon_d", "lat_d", F.col("seq").alias("time_ms"), F.col("seq").alias("timestamp"))
+    again = sequence_points(numbered, large=divided_groups(ordered), divided=True)
+    assert plan(again.where(~F.col("split"))).count("Exchange hashpartitioning") == 1
+    assert again.where("seq <> time_ms").isEmpty() and again.count() == 75
