@@ -21,9 +21,9 @@ def area_visits(points: DataFrame, valid_areas: DataFrame, gap_seconds: int = 30
     """
     large = find_large_groups(points, policy=policy)
     ordered = sequence_points(points, gap_seconds=gap_seconds, policy=policy, large=large)
-    steps = ordered.select("id", "lon_d", "lat_d", F.col("timestamp").alias("at"), (F.col("seq") + F.col("segment")).alias("step"))
+    steps = ordered.select("id", "split", "lon_d", "lat_d", F.col("timestamp").alias("at"), (F.col("seq") + F.col("segment")).alias("step"))
     inside = fix_area_pairs(steps, valid_areas, "lon_d", "lat_d").withColumn("time_ms", F.col("step")).withColumnRenamed("step", "timestamp")
-    visits = sequence_points(inside, ("area_id", "id"), 2, policy, large.with_width(policy.part_ms if policy else DEFAULT_PART_MS))
+    visits = sequence_points(inside, ("area_id", "id"), 2, policy, large.with_width(policy.part_ms if policy else DEFAULT_PART_MS), divided=True)
     return visits.groupBy("area_id", "id", (F.col("segment") + 1).alias("visit")).agg(
         F.min("at").alias("enter_ts"), F.max("at").alias("exit_ts"), F.count(F.lit(1)).alias("n_fixes"))
 
