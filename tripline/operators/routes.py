@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tripline.functions.points import widen_coord
 from tripline.operators.motion import CELLS_PER_DEGREE
 from tripline.operators.segments import trip_points
-from tripline.operators.sequencing import SplitPolicy, sequence_points, with_next
+from tripline.operators.sequencing import DEFAULT_PART_MS, SplitPolicy, divided_groups, sequence_points, with_next
 from tripline.sources.workspace import ensure_checkpoint_dir
 
 TRIP = ("id", "trip")
@@ -36,9 +36,10 @@ def trip_ways(sequenced: DataFrame, gap_seconds: int = 300, policy: SplitPolicy
     points = trip_points(with_next(sequenced.withColumn("cell", F.struct(cell_x.alias("x"), cell_y.alias("y"))), "cell"), gap_seconds)
     leaves = (F.col("next_gap_s") >= gap_seconds) | (F.col("cell") != F.col("next.cell"))
     # The points that are left are numbered anew, in the order that they have.
-    left = points.where(leaves).select("id", F.col("segment").alias("trip"), "cell", F.col("seq").alias("time_ms"), F.lit(0).cast("long").alias("timestamp"),
+    left = points.where(leaves).select("id", "split", F.col("segment").alias("trip"), "cell", F.col("seq").alias("time_ms"), F.lit(0).cast("long").alias("timestamp"),
                                        F.lit(0.0).alias("lon_d"), F.lit(0.0).alias("lat_d"))
-    return sequence_points(left, TRIP, NEVER_S, policy).select(*TRIP, F.col("seq").alias("place"), F.col("cell.x").alias("cell_x"), F.col("cell.y").alias("cell_y"))
+    large = divided_groups(sequenced, part_ms=policy.part_ms if policy else DEFAULT_PART_MS)
+    return sequence_points(left, TRIP, NEVER_S, policy, large, divided=True).select(*TRIP, F.col("seq").alias("place"), F.col("cell.x").alias("cell_x"), F.col("cell.y").alias("cell_y"))
 
 
 def _shared(found: DataFrame, min_trips: int, *also: str) -> DataFrame:
