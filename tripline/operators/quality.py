@@ -81,14 +81,26 @@ def repaired_ids(fixes: DataFrame, devices: DataFrame) -> DataFrame:
     return unknown.select(F.col("device_id").alias("written"), plain.alias("plain")).join(single, "plain").select("written", "registered")
 
 
+def with_registered_ids(fixes: DataFrame, devices: DataFrame) -> DataFrame:
+    """The fixes with their ids repaired as :func:`repaired_ids` tells.
+
+    Repairs are few and sent to the fixes, so that those of a large device
+    don't meet in one task.
+    """
+    ensure_checkpoint_dir(fixes.sparkSession)
+    repairs = repaired_ids(fixes, devices).checkpoint()
+    if repairs.count() <= BROADCAST_MAX_ROWS:
+        repairs = F.broadcast(repairs)
+    known = fixes.join(repairs, fixes["device_id"] == repairs["written"], "left")
+    return known.select(*[F.coalesce("registered", "device_id").alias(c) if c == "device_id" else fixes[c] for c in fixes.columns])
+
+
 def curate_fixes(fixes: DataFrame, devices: DataFrame) -> DataFrame:
     """Usable fixes under their registered ids, each once: when it was first received and its number of rows.
 
     Rows with the same id, time and position are one fix; null ids are equal.
     """
-    repairs = repaired_ids(fixes, devices)
-    known = fixes.join(repairs, fixes["device_id"] == repairs["written"], "left")
-    return known.groupBy(F.coalesce("registered", "device_id").alias("device_id"), "time", "latitude", "longitude").agg(
+    return with_registered_ids(fixes, devices).groupBy("device_id", "time", "latitude", "longitude").agg(
         F.min("received_at").alias("received_at"), F.count(F.lit(1)).alias("n_rows"))
 
 
