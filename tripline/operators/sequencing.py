@@ -192,6 +192,8 @@ def sequence_points(
         ordinary = points.join(large.rows, large.matching(points), "left_anti")
     ordinary = _whole_groups(ordinary, keys, gap_seconds)
 
+    # Filtered before the widths are added: Spark can do that ahead of earlier aggregations, which then read these groups only.
+    points = points.join(large.rows, large.matching(points), "left_semi")
     hot_rows = points.join(large.rows, large.matching(points)).select(
         *[points[c] for c in points.columns], F.floor(F.col("time_ms") / F.col("__width")).cast("bigint").alias("part"))
     ensure_checkpoint_dir(points.sparkSession)
