@@ -1,14 +1,16 @@
 """Smoothed trips against the solution of the whole system of equations."""
 
 import math
+import tracemalloc
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tripline.operators.fixes import bbox_filter
 from tripline.operators.sequencing import SplitPolicy
-from tripline.operators.smoothing import smoothed, smoothed_trips
+from tripline.operators.smoothing import smoothed, smoothed_lists, smoothed_trips
 from tripline.operators.trajectories import sequence_fixes
 from tripline.plans import encounters, fleet
 from tripline.schemas import DEFAULT_BOX_TEXT
@@ -63,3 +65,15 @@ def test_split_devices_are_smoothed_alike(spark, data_root):
     whole, cut = ({tuple(r)[:4]: (round(r.latitude, 9), round(r.longitude, 9)) for r in smoothed_trips(sequence_fixes(fixes, policy=p, keep=("accuracy_m",))).collect()}
                   for p in (None, SplitPolicy(rows_per_part=40, part_ms=60_000)))
     assert whole == cut
+
+
+def test_smoothing_keeps_no_object_for_each_point():
+    n = 20_000
+    columns = [pa.array([np.linspace(1.0, 2.0, n)]), pa.array([np.linspace(3.0, 4.0, n)]), pa.array([np.full(n, 10.0)]), pa.array([np.arange(n)])]
+    tracemalloc.start()
+    try:
+        found = smoothed_lists(tuple(columns), 15.0)
+        assert tracemalloc.get_traced_memory()[1] < 200 * n
+    finally:
+        tracemalloc.stop()
+    assert len(found) == 1 and len(found[0]) == n

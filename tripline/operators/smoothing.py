@@ -39,6 +39,21 @@ def smoothed(values: np.ndarray, accuracy: np.ndarray, reach: np.ndarray) -> np.
     return x + middle
 
 
+def smoothed_lists(trips: tuple[pa.Array, ...], speed: float) -> pa.Array:
+    """Smoothed positions of trips given as lists of latitude, longitude, accuracy and timestamp.
+
+    They stay in arrays, as a Python object for each point would take many times their memory.
+    """
+    found = [np.empty((0, 2))]
+    for trip in zip(*trips, strict=True):
+        lat, lon, acc, ts = (c.values.to_numpy(zero_copy_only=False) for c in trip)
+        found.append(smoothed(np.stack([lat, lon], axis=1), acc, speed * np.maximum(np.diff(ts), 1)))
+    ends = np.cumsum([len(x) for x in found], dtype=np.int32)
+    both = np.concatenate(found)
+    positions = pa.StructArray.from_arrays([pa.array(both[:, 0]), pa.array(both[:, 1])], ["latitude", "longitude"])
+    return pa.ListArray.from_arrays(pa.array(ends), positions)
+
+
 def smoothed_trips(sequenced: DataFrame, speed: float = 15.0, gap_seconds: int = 300) -> DataFrame:
     """One row per point of each trip: id, start_ts, pos, timestamp, and smoothed latitude and longitude.
 
@@ -54,12 +69,7 @@ def smoothed_trips(sequenced: DataFrame, speed: float = 15.0, gap_seconds: int =
 
     def run(columns: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         for column in columns:
-            out = []
-            for trip in zip(*column, strict=True):
-                lat, lon, acc, ts = (c.values.to_numpy(zero_copy_only=False) for c in trip)
-                x = smoothed(np.stack([lat, lon], axis=1), acc, speed * np.maximum(np.diff(ts), 1))
-                out.append([{"latitude": a, "longitude": b} for a, b in x.tolist()])
-            yield pa.array(out, pa.list_(pa.struct([("latitude", pa.float64()), ("longitude", pa.float64())])))
+            yield smoothed_lists(column, speed)
 
     fields = (f"points.{c}" for c in ("latitude", "longitude", "accuracy", "timestamp"))
     positions = F.arrow_udf(run, "array<struct<latitude: double, longitude: double>>").asNondeterministic()(*fields)
