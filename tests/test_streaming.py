@@ -137,6 +137,18 @@ def test_an_old_fix_rewrites_only_what_it_changes(spark, tmp_path):
     assert [p.name for p in (new / "bucket=0").iterdir()] == ["start_day=20"]
 
 
+def test_a_new_trip_leaves_earlier_days_as_they_are(spark, tmp_path):
+    day = 86_400
+    store = TrajectoryStore(spark, str(tmp_path / "store"), buckets=1)
+    store.merge(spark.createDataFrame([_at(20_000 * day + s) for s in (0, 10)], FIXES_SCHEMA), 0)
+    old = set((tmp_path / "store/segments").iterdir())
+    assert times(store.trajectories()) == []
+    store.merge(spark.createDataFrame([_at(20_003 * day), _at(20 * day)], FIXES_SCHEMA), 1)
+    new, = {p for p in (tmp_path / "store/segments").iterdir() if p.name.startswith("version=")} - old
+    assert {p.name for p in (new / "bucket=0").iterdir()} == {"start_day=20", "start_day=20003"}
+    assert times(store.trajectories()) == [[20_000 * day, 20_000 * day + 10]]
+
+
 def test_many_merges_leave_a_short_manifest_and_few_folders_to_read(spark, tmp_path):
     day = 86_400
     store = TrajectoryStore(spark, str(tmp_path / "store"), buckets=1)

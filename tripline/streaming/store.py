@@ -15,8 +15,8 @@ Layout under ``root`` (shared storage):
 - ``segments/``: every segment of every device (emitted or not), with its
   points, partitioned by ``version``, ``bucket`` and ``start_day``.  A merge
   writes the partitions it changes under a version of its own.
-- ``cuts/batch=<id>``: per device touched by the batch, the time from
-  which its segments were rebuilt.
+- ``cuts/batch=<id>``: per device and day of the batch's fixes, the stretch that
+  was rebuilt, and the time from which segments may have changed or been closed.
 - ``manifest/``: the current version of every partition.  A merge updates it
   when all else is written, so one that stops before leaves the table as it
   was.  Its size depends on the number of partitions, not on that of merges.
@@ -25,23 +25,22 @@ Layout under ``root`` (shared storage):
 Readers open the folders that the manifest names and list no others, so
 superseded versions cost nothing but space, until storage rules expire them.
 
-Why only a recent region needs recomputing: fixes earlier than a device's
-earliest new fix ``m`` keep their predecessors, so every segment start
-before ``m`` survives.  Let ``cutoff`` be the last stored segment start
-before ``m`` (or ``m`` itself when there is none).  Segments starting
-before ``cutoff`` are closed by the fix at ``cutoff`` both before and after
-the batch, so they do not change; everything from ``cutoff`` on is rebuilt
-from the stored points.  Only the buckets of the batch's devices are read,
-and of their points only the days from the first cutoff on.  A fix with a
-wrong, old time makes that region long, but most of what is rebuilt then
-equals what is stored: only partitions with a changed segment are written
-again.  A marker row in each of them gives a folder to partitions that a merge
-leaves without segments.
+What a merge has to rebuild: the new fixes of a device and day can only change
+the segments that they fall into, reach within the gap, or lie between.  That
+stretch starts at the segment that the earliest of them joins, or at that fix, and
+ends with the segment that the latest one joins, or with that fix.  Stored fixes
+before and after it are a full gap away, so all other segments stay as they are.
+Only the days of such stretches are read and written again, so a late fix, or one
+with a wrong, old time, costs no more than a new one.  Which segment is a
+device's last is not stored but found by readers, as it would change with each
+trip.  A marker row in each partition gives a folder to those that a merge leaves
+without segments.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from math import inf
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,7 +49,7 @@ from pyspark.sql import types as T
 
 from tripline.operators.fixes import to_points
 from tripline.operators.segments import collect_segments
-from tripline.operators.sequencing import SplitPolicy, sequence_points
+from tripline.operators.sequencing import BROADCAST_MAX_ROWS, SplitPolicy, sequence_points
 from tripline.schemas import POINT_TYPE
 from tripline.sources.files import join_path
 from tripline.streaming.updates import UpdateLog
@@ -64,7 +63,6 @@ SEGMENT_SCHEMA = T.StructType(
         T.StructField("start_ts", T.LongType()),
         T.StructField("end_ts", T.LongType()),
         T.StructField("n_points", T.LongType()),
-        T.StructField("is_last", T.BooleanType()),
         T.StructField("points", T.ArrayType(POINT_TYPE)),
         T.StructField("marker", T.BooleanType()),
         T.StructField("version", T.StringType()),
@@ -131,22 +129,33 @@ class TrajectoryStore:
 
     # Reading.
 
-    def segments(self, since: dict[int, float] | None = None) -> DataFrame:
-        """Every stored segment, or those of some buckets that start on a given day or later."""
-        parts = [p for p in self.manifest.read().collect() if since is None or p.start_day >= since.get(p.bucket, inf)]
+    def _stored(self, wanted: Callable[[int, int], bool]) -> DataFrame:
+        """The stored segments of the partitions that are wanted, told by bucket and day of start."""
+        parts = [p for p in self.manifest.read().collect() if wanted(p.bucket, p.start_day)]
         if not parts:
             return self.spark.createDataFrame([], SEGMENT_SCHEMA).drop("marker", "version")
         folders = [join_path(self.segments_path, f"version={p.version}/bucket={p.bucket}/start_day={p.start_day}") for p in parts]
         rows = self.spark.read.schema(SEGMENT_SCHEMA).option("basePath", self.segments_path).parquet(*folders)
         return rows.where(~F.col("marker")).drop("marker", "version")
 
-    def _points(self, since: dict[int, int], schema: T.StructType) -> DataFrame:
-        """Stored points of some buckets, from a given day of each on."""
+    def segments(self, since: dict[int, float] | None = None) -> DataFrame:
+        """Every stored segment, or those of some buckets that start on a given day or later.
+
+        ``is_last`` marks the one that no later fix of its device has closed.
+        """
+        stored = self._stored(lambda bucket, day: since is None or day >= since.get(bucket, inf))
+        last = stored.groupBy(F.col("id").alias("__lid")).agg(F.max("start_ms").alias("__last"))
+        if last.count() <= BROADCAST_MAX_ROWS:
+            last = F.broadcast(last)
+        return stored.join(last, stored["id"].eqNullSafe(last["__lid"])).withColumn("is_last", F.col("start_ms") == F.col("__last")).drop("__lid", "__last")
+
+    def _points(self, days: set[tuple[int, int]], schema: T.StructType) -> DataFrame:
+        """Stored points of some buckets and days."""
         folders = []
-        for bucket, first in since.items():
+        for bucket in {bucket for bucket, _ in days}:
             fs, path = _fs(self.spark, join_path(self.fixes_path, f"bucket={bucket}"))
-            days = (status.getPath().getName().removeprefix("day=") for status in fs.listStatus(path))
-            folders += [join_path(self.fixes_path, f"bucket={bucket}/day={day}") for day in days if int(day) >= first]
+            found = (status.getPath().getName().removeprefix("day=") for status in fs.listStatus(path))
+            folders += [join_path(self.fixes_path, f"bucket={bucket}/day={day}") for day in found if (bucket, int(day)) in days]
         return self.spark.read.schema(schema).option("basePath", self.fixes_path).parquet(*folders)
 
     def trajectories(self, min_points: int = 2, keep_last: bool = False) -> DataFrame:
@@ -161,8 +170,8 @@ class TrajectoryStore:
     def merge(self, fixes: DataFrame, batch_id: int) -> DataFrame | None:
         """Merge one batch of raw fixes; rerunning the same batch changes nothing.
 
-        Returns the batch's cut table (id, bucket, cutoff), or None when the
-        batch held no usable fix.
+        Returns the batch's cut table (id, bucket, cutoff, first_ms, last_ts), or
+        None when the batch held no usable fix.
         """
         spark = self.spark
         new = to_points(fixes).select(*POINT_COLUMNS)
@@ -173,68 +182,52 @@ class TrajectoryStore:
         (new.hint("rebalance", "bucket", "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("bucket", "day", "batch").parquet(self.fixes_path))
 
-        arrived = new.groupBy("id", "bucket").agg(F.min("time_ms").alias("m")).persist()
-        touched = [r[0] for r in arrived.select("bucket").distinct().collect()]
-        old = self.segments(dict.fromkeys(touched, -inf)).select(F.col("id").alias("__sid"), F.col("bucket").alias("__sb"), "start_ms")
-        on = arrived["id"].eqNullSafe(old["__sid"]) & (arrived["bucket"] == old["__sb"]) \
-            & (old["start_ms"] < arrived["m"])
-        cut = (arrived.join(old, on, "left")
-               .groupBy("id", "bucket", "m").agg(F.max("start_ms").alias("__last_start"))
-               .select("id", "bucket", F.coalesce("__last_start", "m").alias("cutoff")))
-        # Keep the cut of this batch: it is read twice below, and later steps
-        # see which region of each device was rebuilt.
+        arrived = new.groupBy("id", "bucket", "day").agg(
+            F.min("time_ms").alias("m"), F.min("timestamp").alias("m_ts"), F.max("timestamp").alias("top_ts")).persist()
+        touched = {r[0] for r in arrived.select("bucket").distinct().collect()}
+        if not touched:
+            arrived.unpersist()
+            self._commit(batch_id)
+            return None
+        old = self._stored(lambda bucket, _: bucket in touched).select(F.col("id").alias("__sid"), F.col("bucket").alias("__sb"), "start_ms", "start_ts", "end_ts")
+        earlier, reached = F.col("start_ms") < F.col("m"), F.col("start_ts") - F.col("top_ts") < self.gap_seconds
+        near = (arrived.join(old, arrived["id"].eqNullSafe(old["__sid"]) & (arrived["bucket"] == old["__sb"]), "left")
+                .groupBy(*arrived.columns).agg(F.max(F.when(earlier, F.col("start_ms"))).alias("before_ms"),
+                                               F.max(F.when(earlier, F.col("end_ts"))).alias("before_ts"),
+                                               F.max(F.when(reached, F.col("end_ts"))).alias("reached_ts")))
+        joins = F.col("m_ts") - F.col("before_ts") < self.gap_seconds
+        # Keep the cut of this batch: it is read several times below, and later
+        # steps see which segments can have changed.
         cut_path = join_path(self.cuts_path, f"batch={batch_id}")
-        cut.write.mode("overwrite").parquet(cut_path)
+        near.select("id", "bucket", F.coalesce("before_ms", "m").alias("cutoff"), F.when(joins, F.col("before_ms")).otherwise(F.col("m")).alias("first_ms"),
+                    F.greatest("top_ts", "reached_ts").alias("last_ts")).write.mode("overwrite").parquet(cut_path)
         arrived.unpersist()
         cut = spark.read.parquet(cut_path)
-        from_days = {int(r["bucket"]): int(r["d"]) for r in
-                     cut.groupBy("bucket").agg(F.min(F.floor(F.col("cutoff") / F.lit(DAY_MS))).alias("d"))
-                     .collect()}
-        if not from_days:
-            self._commit(batch_id)
-            return None
+        between = F.sequence(F.floor(F.col("first_ms") / F.lit(DAY_MS)), F.floor(F.col("last_ts") / F.lit(DAY_MS // 1000)))
+        days = {(r[0], r[1]) for r in cut.select("bucket", F.explode(between)).distinct().collect()}
 
-        cut_r = cut.select(F.col("id").alias("__cid"), F.col("bucket").alias("__cb"), "cutoff")
+        stretches = cut.select(F.col("id").alias("__cid"), F.col("bucket").alias("__cb"), "first_ms", "last_ts")
+        if stretches.count() <= BROADCAST_MAX_ROWS:
+            stretches = F.broadcast(stretches)
 
-        def region(rows: DataFrame, time_col: str, how: str) -> DataFrame:
-            """Rows of the batch's devices from their cutoff on, or with ``left_anti`` all others."""
-            return rows.join(cut_r, rows["id"].eqNullSafe(cut_r["__cid"]) & (rows["bucket"] == cut_r["__cb"])
-                             & (rows[time_col] >= cut_r["cutoff"]), how)
+        def within(rows: DataFrame, ms: str, ts: str, how: str) -> DataFrame:
+            """Rows in the stretches to rebuild, or with ``left_anti`` all others."""
+            return rows.join(stretches, rows["id"].eqNullSafe(stretches["__cid"]) & (rows["bucket"] == stretches["__cb"])
+                             & (rows[ms] >= stretches["first_ms"]) & (rows[ts] <= stretches["last_ts"]), how)
 
-        points = region(self._points(from_days, new.schema), "time_ms", "left_semi")
+        points = within(self._points(days, new.schema), "time_ms", "timestamp", "left_semi")
         rebuilt = collect_segments(sequence_points(points, ("id",), self.gap_seconds, self.policy)).select(
-            "id", "start_ms", "start_ts", "end_ts", "n_points", "is_last", "points", self._bucket().alias("bucket"),
+            "id", "start_ms", "start_ts", "end_ts", "n_points", "points", self._bucket().alias("bucket"),
             F.floor(F.col("start_ms") / F.lit(DAY_MS)).alias("start_day"))
         version = self._new_version()
-        work = join_path(self.root, f"_work/{version}")
-        rebuilt.write.parquet(work)
-        rebuilt = spark.read.schema(rebuilt.schema).parquet(work)
-
-        # Partitions in which a segment is new, gone or different.
-        current = self.segments(from_days)
-        values = ("bucket", "start_day", "id", F.xxhash64("start_ms", "end_ts", "n_points", "is_last", "points").alias("digest"))
-        sides = (rebuilt.select(*values, F.lit(1).alias("side"))
-                 .unionByName(region(current, "start_ms", "left_semi").select(*values, F.lit(-1).alias("side"))))
-        changed = (sides.groupBy("bucket", "start_day", "id", "digest").agg(F.sum("side").alias("left")).where("left != 0")
-                   .select(F.col("bucket").alias("__pb"), F.col("start_day").alias("__pd")).distinct())
-        changed_path = join_path(self.root, f"_work/{version}-partitions")
-        changed.write.parquet(changed_path)
-        changed = spark.read.schema(changed.schema).parquet(changed_path)
-
-        def in_changed(rows: DataFrame) -> DataFrame:
-            return rows.join(changed, (rows["bucket"] == changed["__pb"]) & (rows["start_day"] == changed["__pd"]), "left_semi")
-
-        markers = changed.select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in rebuilt.schema.fields
-                                   if f.name not in ("bucket", "start_day")],
-                                 F.col("__pb").alias("bucket"), F.col("__pd").alias("start_day"), F.lit(True).alias("marker"))
-        kept = region(in_changed(current), "start_ms", "left_anti")
-        replacement = kept.unionByName(in_changed(rebuilt)).withColumn("marker", F.lit(False)).unionByName(markers)
+        changed = spark.createDataFrame(sorted(days), "bucket int, start_day bigint")
+        markers = changed.select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in rebuilt.schema.fields if f.name not in changed.columns],
+                                 *changed.columns, F.lit(True).alias("marker"))
+        kept = within(self._stored(lambda bucket, day: (bucket, day) in days), "start_ms", "start_ts", "left_anti")
+        replacement = kept.unionByName(rebuilt).withColumn("marker", F.lit(False)).unionByName(markers)
         (replacement.withColumn("version", F.lit(version)).repartition("bucket", "start_day")
          .write.mode("append").partitionBy("version", "bucket", "start_day").parquet(self.segments_path))
-        self._commit(batch_id, version, changed.select(F.col("__pb").alias("bucket"), F.col("__pd").alias("start_day")))
-        fs, hpath = _fs(spark, work)
-        fs.delete(hpath, True)
-        fs.delete(_fs(spark, changed_path)[1], True)
+        self._commit(batch_id, version, changed)
         return cut
 
     def rebuilt_segments(self, cut: DataFrame) -> DataFrame:
