@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.helpers import assert_same, duck
 from tripline.operators import nearby
 from tripline.operators.components import connected_components
+from tripline.operators.positions import latest_positions
 from tripline.operators.sequencing import SplitPolicy
 from tripline.operators.stops import distance_m
 from tripline.plans import encounters, encounters_sql as q, fleet
@@ -129,3 +130,10 @@ def test_components_stay_easy_to_plan_after_many_rounds(spark):
     found = connected_components(spark.createDataFrame(list(zip(chain, chain[1:])), "a long, b long"))
     assert found._jdf.queryExecution().optimizedPlan().constraints().size() <= 2
     assert found.groupBy("root").count().collect() == [(0, 300)]
+
+
+def test_latest_positions_compare_only_points_of_the_latest_time(spark):
+    rows = [("a", 1, 5.0, 5.0), ("a", 9, 1.0, 2.0), ("a", 9, 2.0, 1.0), ("a", 9, 2.0, 1.0), (None, 3, 0.0, 0.0), (None, 2, 9.0, 9.0)]
+    latest = latest_positions(spark.createDataFrame(rows, "id string, time_ms long, lon_d double, lat_d double"))
+    assert {tuple(r) for r in latest.collect()} == {("a", 9, 1.0, 2.0), (None, 3, 0.0, 0.0)}
+    assert "LeftSemi" in latest._jdf.queryExecution().optimizedPlan().toString()

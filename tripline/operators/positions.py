@@ -5,13 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripline.operators.sequencing import with_next
+from tripline.operators.sequencing import BROADCAST_MAX_ROWS, with_next
+from tripline.sources.workspace import ensure_checkpoint_dir
 
 
 def latest_positions(points: DataFrame) -> DataFrame:
-    """The last point of every device, in the order of time, longitude and latitude: id, time, latitude, longitude."""
+    """The last point of every device, in the order of time, longitude and latitude: id, time, latitude, longitude.
+
+    The latest time of each device is found first, which takes memory for
+    devices and not for points.  Only points of that time are then compared.
+    """
+    ensure_checkpoint_dir(points.sparkSession)
+    newest = points.groupBy(F.col("id").alias("__id")).agg(F.max("time_ms").alias("__newest")).checkpoint()
+    if newest.count() <= BROADCAST_MAX_ROWS:
+        newest = F.broadcast(newest)
+    latest = points.join(newest, points["id"].eqNullSafe(newest["__id"]) & (points["time_ms"] == newest["__newest"]), "left_semi")
     last = F.max(F.struct(F.col("time_ms").alias("time"), F.col("lon_d").alias("longitude"), F.col("lat_d").alias("latitude")))
-    return points.groupBy("id").agg(last.alias("last")).select("id", "last.time", "last.latitude", "last.longitude")
+    return latest.groupBy("id").agg(last.alias("last")).select("id", "last.time", "last.latitude", "last.longitude")
 
 
 def positions_at_times(sequenced: DataFrame, step_s: int = 60, gap_seconds: int = 300) -> DataFrame:
