@@ -137,3 +137,13 @@ def test_latest_positions_compare_only_points_of_the_latest_time(spark):
     latest = latest_positions(spark.createDataFrame(rows, "id string, time_ms long, lon_d double, lat_d double"))
     assert {tuple(r) for r in latest.collect()} == {("a", 9, 1.0, 2.0), (None, 3, 0.0, 0.0)}
     assert "LeftSemi" in latest._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_fixes_are_not_shuffled_again_to_be_compared(spark):
+    fixes = spark.createDataFrame([("a", 0, 45.0, 9.0), ("b", 30, 45.0, 9.001)], "id string, timestamp long, latitude double, longitude double")
+    with nearby.joined_in_place(spark):
+        pairs = nearby.close_in_time(fixes, 200.0, 60)
+        plan = pairs._jdf.queryExecution().executedPlan().toString()
+        assert pairs.count() == 1
+    assert plan.count("Exchange hashpartitioning") == 2
+    assert spark.conf.get(nearby.ALL_KEYS) == "true"
