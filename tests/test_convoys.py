@@ -3,9 +3,10 @@
 import random
 from itertools import combinations
 
+import numpy as np
 import pytest
 
-from tripline.operators.convoys import convoys
+from tripline.operators.convoys import convoys, groups_at_times, linked_positions
 from tripline.operators.stops import distance_m
 
 
@@ -64,3 +65,19 @@ def test_nobody_and_one_device_make_no_convoy(spark):
     schema = "id string, ts long, latitude double, longitude double"
     assert convoys(spark.createDataFrame([], schema)).count() == 0
     assert convoys(spark.createDataFrame([("a", 60 * k, 1.0, 1.0) for k in range(9)], schema)).count() == 0
+
+
+def test_devices_are_grouped_after_one_shuffle(spark):
+    rows = [("a", 0, 45.0, 9.0), ("b", 0, 45.004, 9.0), ("c", 0, 45.008, 9.0), ("d", 0, 46.0, 9.0), ("a", 60, 45.0, 9.0)]
+    found = groups_at_times(spark.createDataFrame(rows, "id string, ts long, latitude double, longitude double"), 500.0, 2)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert [(r.ts, r.ids) for r in found.collect()] == [(0, ["a", "b", "c"])]
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_linked_positions_equal_a_comparison_of_all(seed):
+    pick = random.Random(seed)
+    at = {k: (45 + pick.uniform(0, 0.05), 9 + pick.uniform(0, 0.07)) for k in range(120)}
+    numbers = linked_positions(*(np.array(c) for c in zip(*at.values(), strict=True)), 500.0)
+    assert {frozenset(np.flatnonzero(numbers == n).tolist()) for n in numbers} == {frozenset(g) for g in groups(at).values()}

@@ -10,39 +10,104 @@ its earliest start and reported when its members part.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from itertools import batched, groupby
+from itertools import batched, groupby, pairwise
 from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripline.operators.components import connected_components
-from tripline.operators.nearby import AXES, SHIFTS, in_space, linked_cubes, small_cube, touched
+from tripline.operators.motion import EARTH_RADIUS_M
+from tripline.operators.nearby import SHIFTS
 from tripline.sources.workspace import ensure_checkpoint_dir
 
 CONVOYS = pa.schema([("ids", pa.list_(pa.string())), ("start_ts", pa.int64()), ("end_ts", pa.int64())])
 
+#: From a cube to the neighbours with higher numbers, so that each pair is seen once.
+LATER_SHIFTS = np.array([s for s in SHIFTS if s > 0])
+#: Cubes whose neighbours are looked up together, which bounds the memory for it.
+CUBES_AT_ONCE = 10_000
+
 Convoy = tuple[list[str], int, int]
 
 
+def moments(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of each moment, of batches in the order of ``ts``."""
+    rows: list[pa.RecordBatch] = []
+    for batch in batches:
+        ts = batch.column("ts").to_numpy()
+        for start, end in pairwise([0, *(np.flatnonzero(np.diff(ts)) + 1).tolist(), len(ts)]):
+            if rows and start < end and rows[0]["ts"][0].as_py() != ts[start]:
+                yield pa.Table.from_batches(rows)
+                rows = []
+            if start < end:
+                rows.append(batch.slice(start, end - start))
+    if rows:
+        yield pa.Table.from_batches(rows)
+
+
+def linked_positions(lat: np.ndarray, lon: np.ndarray, radius_m: float) -> np.ndarray:
+    """A number for each position, equal for those linked by steps of at most ``radius_m``.
+
+    Positions are filed in small cubes whose positions are all linked, so a
+    crowded depot makes no pairs.  Neighbouring cubes are compared only while
+    nothing else has linked them.
+    """
+    lat, lon = np.radians(lat), np.radians(lon)
+    edge = 0.999 * radius_m / 3 ** 0.5
+    x, y, z = (np.floor(EARTH_RADIUS_M * c / edge).astype(np.int64) + (1 << 20) for c in (np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)))
+    cubes, first, cube = np.unique((x * (1 << 21) + y) * (1 << 21) + z, return_index=True, return_inverse=True)
+    order, ends = np.argsort(cube, kind="stable"), np.cumsum(np.bincount(cube))
+    root = list(range(len(cubes)))
+
+    def top(c: int) -> int:
+        while root[c] != c:
+            root[c] = c = root[root[c]]
+        return c
+
+    def near(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        chord = np.sin((lat[b] - lat[a]) / 2) ** 2 + np.cos(lat[a]) * np.cos(lat[b]) * np.sin((lon[b] - lon[a]) / 2) ** 2
+        return 2 * EARTH_RADIUS_M * np.arcsin(np.sqrt(np.minimum(chord, 1.0))) <= radius_m
+
+    for start in range(0, len(cubes), CUBES_AT_ONCE):
+        beside = cubes[start:start + CUBES_AT_ONCE, None] + LATER_SHIFTS
+        found = np.minimum(np.searchsorted(cubes, beside), len(cubes) - 1)
+        a, shift = np.nonzero(cubes[found] == beside)
+        b, a = found[a, shift], a + start
+        at_once = near(first[a], first[b])
+        for c, d in zip(a[at_once].tolist(), b[at_once].tolist(), strict=True):
+            root[top(c)] = top(d)
+        for c, d in zip(a[~at_once].tolist(), b[~at_once].tolist(), strict=True):
+            if top(c) != top(d):
+                here, there = sorted((order[ends[k - 1] if k else 0:ends[k]] for k in (c, d)), key=len)
+                if any(near(one, there).any() for one in here):
+                    root[top(c)] = top(d)
+    return np.array([top(c) for c in range(len(cubes))])[cube]
+
+
 def groups_at_times(positions: DataFrame, radius_m: float, min_devices: int) -> DataFrame:
     """Devices linked at each moment, directly or through others: rows (ts, ids), of ``min_devices`` or more.
 
-    Devices with nobody near are dropped first.  The others are filed in small
-    cubes whose devices are all linked, so a crowded depot makes no pairs.
+    Positions are shuffled once, by moment.  A task holds those of one moment
+    at a time, which are no more than there are devices.
     """
-    placed = positions.where(F.col("id").isNotNull()).select("id", "ts", "latitude", "longitude", *in_space(F.col("latitude"), F.col("longitude")))
-    reach = dict.fromkeys(AXES, radius_m + 0.01)
-    edge = {a: 8 * r for a, r in reach.items()}
-    cell = [f"c_{a}" for a in AXES]
-    met = touched(placed, reach, edge).groupBy("ts", *cell).agg(F.min("id").alias("one"), F.max("id").alias("other")).where("one < other")
-    near = placed.select("*", *[F.floor(F.col(a) / edge[a]).alias(f"c_{a}") for a in AXES]).join(met, ["ts", *cell], "left_semi")
-    near = near.withColumn("cube", F.struct("ts", small_cube(radius_m).alias("n"))).checkpoint()
-    around = F.transform(F.lit(SHIFTS), lambda s: F.struct(F.col("cube.ts").alias("ts"), (F.col("cube.n") + s).alias("n")))
-    roots = connected_components(linked_cubes(near, around, radius_m).toDF("a", "b")).toDF("cube", "root")
-    return (near.join(roots, "cube", "left").groupBy(F.coalesce("root", "cube").alias("root"))
-            .agg(F.array_sort(F.collect_set("id")).alias("ids")).where(F.size("ids") >= min_devices).select("root.ts", "ids"))
+    def group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = ((rows["ts"][0].as_py(), sorted(ids)) for rows in moments(batches) if len(rows) >= min_devices for ids in together(rows))
+        for some in batched(found, 1024):
+            ts, ids = zip(*some, strict=True)
+            yield pa.RecordBatch.from_arrays([pa.array(ts, pa.int64()), pa.array(ids, pa.list_(pa.string()))], names=["ts", "ids"])
+
+    def together(rows: pa.Table) -> Iterator[set[str]]:
+        number = linked_positions(rows["latitude"].to_numpy(), rows["longitude"].to_numpy(), radius_m)
+        order = np.argsort(number, kind="stable")
+        for some in np.split(order, np.flatnonzero(np.diff(number[order])) + 1):
+            if len(some) >= min_devices and len(ids := set(rows["id"].take(pa.array(some)).to_pylist())) >= min_devices:
+                yield ids
+
+    known = positions.where(F.col("id").isNotNull()).select("id", "ts", "latitude", "longitude")
+    return known.repartition("ts").sortWithinPartitions("ts").mapInArrow(group, "ts long, ids array<string>")
 
 
 def follow(groups: Iterable[tuple[int, int, list[str]]], step_s: int, min_devices: int, min_times: int) -> Iterator[Convoy]:
