@@ -126,6 +126,29 @@ def test_a_merge_that_stops_leaves_the_table_and_can_be_repeated(spark, tmp_path
     assert multiset(store.trajectories().collect()) == multiset(want.collect())
 
 
+def test_a_merge_reads_its_batch_once(spark, tmp_path):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(time):
+        read.add(1)
+        return time
+    fixes = spark.createDataFrame([_at(20_000 * 86_400 + s) for s in (0, 10, 900)], FIXES_SCHEMA)
+    store = TrajectoryStore(spark, str(tmp_path / "store"), buckets=2)
+    store.merge(fixes.withColumn("time", F.udf(counted, "long").asNondeterministic()("time")), 0)
+    assert read.value == 3
+    assert times(store.trajectories()) == [[20_000 * 86_400, 20_000 * 86_400 + 10]]
+
+
+def test_batches_without_usable_fixes_change_nothing(spark, tmp_path):
+    store = TrajectoryStore(spark, str(tmp_path / "store"), buckets=2)
+    fixes = spark.createDataFrame([_at(20_000 * 86_400 + s) for s in (0, 10, 900)], FIXES_SCHEMA)
+    store.merge(fixes, 0)
+    for batch, none in enumerate((fixes.limit(0), fixes.withColumn("time", F.lit(None).cast("long"))), 1):
+        assert store.merge(none, batch) is None
+    assert store.merged_batches() == {0, 1, 2}
+    assert times(store.trajectories()) == [[20_000 * 86_400, 20_000 * 86_400 + 10]]
+
+
 def test_an_old_fix_rewrites_only_what_it_changes(spark, tmp_path):
     day = 86_400
     store = TrajectoryStore(spark, str(tmp_path / "store"), buckets=1)

incremental_trajectory_merge: read each batch from its source once

Symptom: Every merge evaluated its batch twice, once to store the fixes and once to find which devices and days they touch. Where a batch is a filter over a large table, that table was scanned twice a day.
Evidence: In Spark's event log, the first four daily merges over 3.65 million fixes read 31.0 million rows in 110 jobs. The manifest was also read twice a merge, and readers of the table searched twice for each device's last segment.
Fix: The write notes which partitions it fills, and the new fixes are read back from those. The manifest is read once a merge, and last segments are checkpointed before they are counted and joined.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2783 -> 2560 s, shuffle 7.96 -> 7.95 GB, spill 0.00 -> 0.00 GB, read 60.19 -> 35.10 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 105 -> 105 MB; at 6 GB of input CPU 18157 -> 15792 s, shuffle 76.43 -> 76.31 GB, spill 0.00 -> 0.00 GB, read 488.50 -> 337.97 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 750 -> 750 MB; with hot keys, at 1 GB of input CPU 6378 -> 5711 s, shuffle 20.33 -> 20.31 GB, spill 0.00 -> 0.00 GB, read 83.03 -> 57.98 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 612 -> 612 MB.

@@ -43,7 +43,7 @@ import uuid
 from collections.abc import Callable
 from math import inf
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -52,6 +52,7 @@ from tripline.operators.segments import collect_segments
 from tripline.operators.sequencing import BROADCAST_MAX_ROWS, SplitPolicy, sequence_points
 from tripline.schemas import POINT_TYPE
 from tripline.sources.files import join_path
+from tripline.sources.workspace import ensure_checkpoint_dir
 from tripline.streaming.updates import UpdateLog
 
 DAY_MS = 86_400_000
@@ -129,9 +130,12 @@ class TrajectoryStore:
 
     # Reading.
 
-    def _stored(self, wanted: Callable[[int, int], bool]) -> DataFrame:
-        """The stored segments of the partitions that are wanted, told by bucket and day of start."""
-        parts = [p for p in self.manifest.read().collect() if wanted(p.bucket, p.start_day)]
+    def _stored(self, wanted: Callable[[int, int], bool], current: list[Row] | None = None) -> DataFrame:
+        """The stored segments of the partitions that are wanted, told by bucket and day of start.
+
+        ``current`` holds the rows of the manifest, if they are read already.
+        """
+        parts = [p for p in (self.manifest.read().collect() if current is None else current) if wanted(p.bucket, p.start_day)]
         if not parts:
             return self.spark.createDataFrame([], SEGMENT_SCHEMA).drop("marker", "version")
         folders = [join_path(self.segments_path, f"version={p.version}/bucket={p.bucket}/start_day={p.start_day}") for p in parts]
@@ -144,7 +148,8 @@ class TrajectoryStore:
         ``is_last`` marks the one that no later fix of its device has closed.
         """
         stored = self._stored(lambda bucket, day: since is None or day >= since.get(bucket, inf))
-        last = stored.groupBy(F.col("id").alias("__lid")).agg(F.max("start_ms").alias("__last"))
+        ensure_checkpoint_dir(self.spark)
+        last = stored.groupBy(F.col("id").alias("__lid")).agg(F.max("start_ms").alias("__last")).checkpoint()
         if last.count() <= BROADCAST_MAX_ROWS:
             last = F.broadcast(last)
         return stored.join(last, stored["id"].eqNullSafe(last["__lid"])).withColumn("is_last", F.col("start_ms") == F.col("__last")).drop("__lid", "__last")
@@ -155,8 +160,11 @@ class TrajectoryStore:
         for bucket in {bucket for bucket, _ in days}:
             fs, path = _fs(self.spark, join_path(self.fixes_path, f"bucket={bucket}"))
             found = (status.getPath().getName().removeprefix("day=") for status in fs.listStatus(path))
-            folders += [join_path(self.fixes_path, f"bucket={bucket}/day={day}") for day in found if (bucket, int(day)) in days]
-        return self.spark.read.schema(schema).option("basePath", self.fixes_path).parquet(*folders)
+            folders += [f"bucket={bucket}/day={day}" for day in found if (bucket, int(day)) in days]
+        return self._fixes(folders, schema)
+
+    def _fixes(self, folders: list[str], schema: T.StructType) -> DataFrame:
+        return self.spark.read.schema(schema).option("basePath", self.fixes_path).parquet(*[join_path(self.fixes_path, f) for f in folders])
 
     def trajectories(self, min_points: int = 2, keep_last: bool = False) -> DataFrame:
         """The current trajectory table: (id, points)."""
@@ -173,36 +181,23 @@ class TrajectoryStore:
         Returns the batch's cut table (id, bucket, cutoff, first_ms, last_ts), or
         None when the batch held no usable fix.
         """
-        spark = self.spark
         new = to_points(fixes).select(*POINT_COLUMNS)
         new = (new.withColumn("bucket", self._bucket())
                .withColumn("day", F.floor(F.col("time_ms") / F.lit(DAY_MS)))
                .withColumn("batch", F.lit(int(batch_id))))
         # Gathered by partition, so that each gets few files; large ones are divided.
-        (new.hint("rebalance", "bucket", "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        # Noting the partitions on the way lets the batch be read back from them, and not from its source again.
+        filled = Observation()
+        (new.hint("rebalance", "bucket", "day").observe(filled, F.collect_set(F.struct("bucket", "day")).alias("parts"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("bucket", "day", "batch").parquet(self.fixes_path))
-
-        arrived = new.groupBy("id", "bucket", "day").agg(
-            F.min("time_ms").alias("m"), F.min("timestamp").alias("m_ts"), F.max("timestamp").alias("top_ts")).persist()
-        touched = {r[0] for r in arrived.select("bucket").distinct().collect()}
-        if not touched:
-            arrived.unpersist()
+        parts = [(p.bucket, p.day) for p in filled.get["parts"]]
+        if not parts:
             self._commit(batch_id)
             return None
-        old = self._stored(lambda bucket, _: bucket in touched).select(F.col("id").alias("__sid"), F.col("bucket").alias("__sb"), "start_ms", "start_ts", "end_ts")
-        earlier, reached = F.col("start_ms") < F.col("m"), F.col("start_ts") - F.col("top_ts") < self.gap_seconds
-        near = (arrived.join(old, arrived["id"].eqNullSafe(old["__sid"]) & (arrived["bucket"] == old["__sb"]), "left")
-                .groupBy(*arrived.columns).agg(F.max(F.when(earlier, F.col("start_ms"))).alias("before_ms"),
-                                               F.max(F.when(earlier, F.col("end_ts"))).alias("before_ts"),
-                                               F.max(F.when(reached, F.col("end_ts"))).alias("reached_ts")))
-        joins = F.col("m_ts") - F.col("before_ts") < self.gap_seconds
-        # Keep the cut of this batch: it is read several times below, and later
-        # steps see which segments can have changed.
-        cut_path = join_path(self.cuts_path, f"batch={batch_id}")
-        near.select("id", "bucket", F.coalesce("before_ms", "m").alias("cutoff"), F.when(joins, F.col("before_ms")).otherwise(F.col("m")).alias("first_ms"),
-                    F.greatest("top_ts", "reached_ts").alias("last_ts")).write.mode("overwrite").parquet(cut_path)
-        arrived.unpersist()
-        cut = spark.read.parquet(cut_path)
+        stored = self._fixes([f"bucket={bucket}/day={day}/batch={batch_id}" for bucket, day in parts], new.schema)
+        current = self.manifest.read().collect()
+        cut = self._write_cut(stored, {bucket for bucket, _ in parts}, batch_id, current)
         between = F.sequence(F.floor(F.col("first_ms") / F.lit(DAY_MS)), F.floor(F.col("last_ts") / F.lit(DAY_MS // 1000)))
         days = {(r[0], r[1]) for r in cut.select("bucket", F.explode(between)).distinct().collect()}
 
@@ -220,16 +215,37 @@ class TrajectoryStore:
             "id", "start_ms", "start_ts", "end_ts", "n_points", "points", self._bucket().alias("bucket"),
             F.floor(F.col("start_ms") / F.lit(DAY_MS)).alias("start_day"))
         version = self._new_version()
-        changed = spark.createDataFrame(sorted(days), "bucket int, start_day bigint")
+        changed = self.spark.createDataFrame(sorted(days), "bucket int, start_day bigint")
         markers = changed.select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in rebuilt.schema.fields if f.name not in changed.columns],
                                  *changed.columns, F.lit(True).alias("marker"))
-        kept = within(self._stored(lambda bucket, day: (bucket, day) in days), "start_ms", "start_ts", "left_anti")
+        kept = within(self._stored(lambda bucket, day: (bucket, day) in days, current), "start_ms", "start_ts", "left_anti")
         replacement = kept.unionByName(rebuilt).withColumn("marker", F.lit(False)).unionByName(markers)
         (replacement.withColumn("version", F.lit(version)).repartition("bucket", "start_day")
          .write.mode("append").partitionBy("version", "bucket", "start_day").parquet(self.segments_path))
         self._commit(batch_id, version, changed)
         return cut
 
+    def _write_cut(self, new: DataFrame, touched: set[int], batch_id: int, current: list[Row]) -> DataFrame:
+        """Find and store the stretches that new points, in the touched buckets, can change."""
+        arrived = new.groupBy("id", "bucket", "day").agg(
+            F.min("time_ms").alias("m"), F.min("timestamp").alias("m_ts"), F.max("timestamp").alias("top_ts")).persist()
+        old = self._stored(lambda bucket, _: bucket in touched, current).select(
+            F.col("id").alias("__sid"), F.col("bucket").alias("__sb"), "start_ms", "start_ts", "end_ts")
+        earlier, reached = F.col("start_ms") < F.col("m"), F.col("start_ts") - F.col("top_ts") < self.gap_seconds
+        near = (arrived.join(old, arrived["id"].eqNullSafe(old["__sid"]) & (arrived["bucket"] == old["__sb"]), "left")
+                .groupBy(*arrived.columns).agg(F.max(F.when(earlier, F.col("start_ms"))).alias("before_ms"),
+                                               F.max(F.when(earlier, F.col("end_ts"))).alias("before_ts"),
+                                               F.max(F.when(reached, F.col("end_ts"))).alias("reached_ts")))
+        joins = F.col("m_ts") - F.col("before_ts") < self.gap_seconds
+        # Keep the cut of this batch: it is read several times when merging, and later
+        # steps see which segments can have changed.
+        cut_path = join_path(self.cuts_path, f"batch={batch_id}")
+        cut = near.select("id", "bucket", F.coalesce("before_ms", "m").alias("cutoff"), F.when(joins, F.col("before_ms")).otherwise(F.col("m")).alias("first_ms"),
+                          F.greatest("top_ts", "reached_ts").alias("last_ts"))
+        cut.write.mode("overwrite").parquet(cut_path)
+        arrived.unpersist()
+        return self.spark.read.schema(cut.schema).parquet(cut_path)
+
     def rebuilt_segments(self, cut: DataFrame) -> DataFrame:
         """Stored segments of the region a merge rebuilt (from each cutoff on)."""
         seg = self.segments()
