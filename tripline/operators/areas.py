area_visits: gather only the first and last fix of each visit

Symptom: The query spilled to disk. Every fix was paired with each area that holds it, and all pairs were sorted again by area and device before visits were cut.
Evidence: Over 3.65 million fixes (0.10 GB) it spilled 111 MB, all in the stage that sorts the pairs; its largest task took 923 MB of execution memory.
Fix: While a device's fixes are in order, each also gets the positions before and after it. A fix between two others of the same visit is then left out before the sort, and visits are read off their ends without an aggregation.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 910 -> 609 s, shuffle 2.12 -> 1.46 GB, spill 4.78 -> 0.00 GB, read 2.52 -> 2.52 GB, longest task 34 -> 13 s, peak JVM execution memory of a task 1460 -> 503 MB; at 6 GB of input CPU 3959 -> 2379 s, shuffle 12.44 -> 8.62 GB, spill 20.09 -> 0.00 GB, read 15.12 -> 15.12 GB, longest task 29 -> 15 s, peak JVM execution memory of a task 1275 -> 570 MB; with hot keys, at 1 GB of input CPU 1029 -> 932 s, shuffle 3.45 -> 2.35 GB, spill 3.90 -> 0.00 GB, read 2.51 -> 2.51 GB, longest task 33 -> 16 s, peak JVM execution memory of a task 1242 -> 537 MB.

@@ -79,10 +79,13 @@ def area_cells(valid_areas: DataFrame) -> DataFrame:
 
 
 def fix_area_pairs(fixes: DataFrame, valid_areas: DataFrame, lon_col: str = "longitude",
-                   lat_col: str = "latitude", keep: tuple[str, ...] | None = None) -> DataFrame:
+                   lat_col: str = "latitude", keep: tuple[str, ...] | None = None,
+                   also: dict[str, tuple[str, str]] | None = None) -> DataFrame:
     """One row per (fix row, area) whose box contains the fix.
 
     Output: ``area_id`` plus the fix columns in ``keep`` (default: all).
+    ``also`` maps names of flags to the columns of further positions, such as
+    the one before; each flag tells whether the area contains that position too.
     Repeated fix rows give repeated pairs; null and NaN coordinates pair
     with nothing.
     """
@@ -96,10 +99,11 @@ def fix_area_pairs(fixes: DataFrame, valid_areas: DataFrame, lon_col: str = "lon
     if n_cells <= BROADCAST_MAX_CELLS:
         cell_bounds = F.broadcast(cell_bounds)
     keep = list(fixes.columns) if keep is None else list(keep)
+    also = also or {}
     lon, lat = F.col(lon_col), F.col(lat_col)
     located = fixes.where(lon.isNotNull() & lat.isNotNull() & ~F.isnan(lon) & ~F.isnan(lat))
     if not levels:
-        return located.select(F.lit(None).cast("bigint").alias("area_id"), *keep).where(F.lit(False))
+        return located.select(F.lit(None).cast("bigint").alias("area_id"), *keep, *[F.lit(False).alias(flag) for flag in also]).where(F.lit(False))
 
     def cell(value: F.Column, level: int) -> F.Column:
         if level == EVERYWHERE:
@@ -108,7 +112,8 @@ def fix_area_pairs(fixes: DataFrame, valid_areas: DataFrame, lon_col: str = "lon
 
     probes = F.array(*[
         F.struct(F.lit(lv).alias("level"), cell(lon, lv).alias("cx"), cell(lat, lv).alias("cy")) for lv in levels])
-    probed = located.select(*keep, *[c for c in (lon_col, lat_col) if c not in keep],
+    positions = dict.fromkeys(c for place in ((lon_col, lat_col), *also.values()) for c in place)
+    probed = located.select(*keep, *[c for c in positions if c not in keep],
                             F.explode(probes).alias("__p"))
     probed = probed.select("*", F.col("__p.level").alias("__lv"), F.col("__p.cx").alias("__cx"),
                            F.col("__p.cy").alias("__cy")).drop("__p")
@@ -117,5 +122,8 @@ def fix_area_pairs(fixes: DataFrame, valid_areas: DataFrame, lon_col: str = "lon
         (probed["__lv"] == cell_bounds["level"]) & (probed["__cx"] == cell_bounds["cx"])
         & (probed["__cy"] == cell_bounds["cy"]),
     )
-    inside = box_contains(joined[lon_col], joined[lat_col], "__x0", "__y0", "__x1", "__y1")
-    return joined.where(inside).select("area_id", *keep)
+
+    def inside(x: str, y: str) -> F.Column:
+        return box_contains(joined[x], joined[y], "__x0", "__y0", "__x1", "__y1")
+
+    return joined.where(inside(lon_col, lat_col)).select("area_id", *keep, *[inside(*place).alias(flag) for flag, place in also.items()])

@@ -14,18 +14,27 @@ def area_visits(points: DataFrame, valid_areas: DataFrame, gap_seconds: int = 30
     """One row per visit: area_id, id, visit (from 1), enter_ts, exit_ts and n_fixes.
 
     A visit is a run of a device's neighbouring fixes inside the area without
-    a pause of ``gap_seconds``.  Each fix gets a step number that grows by one
-    to the next fix and by two over a pause.  Within an area, visits are then
-    cut where steps are missing, just as trips are cut where time is missing,
-    so large devices are divided here in the same way.
+    a pause of ``gap_seconds``.  Only the fixes that begin or end one are
+    gathered by area: those whose neighbour is outside or a pause away.  In time
+    order they are first and last in turn, which numbers the visits, and a
+    visit's fixes are counted by their positions among those of the device.  A
+    fix that is a visit of its own takes both turns.  ``valid_areas`` has each
+    area_id once.
     """
     large = find_large_groups(points, policy=policy)
-    ordered = sequence_points(points, gap_seconds=gap_seconds, policy=policy, large=large)
-    steps = ordered.select("id", "split", "lon_d", "lat_d", F.col("timestamp").alias("at"), (F.col("seq") + F.col("segment")).alias("step"))
-    inside = fix_area_pairs(steps, valid_areas, "lon_d", "lat_d").withColumn("time_ms", F.col("step")).withColumnRenamed("step", "timestamp")
-    visits = sequence_points(inside, ("area_id", "id"), 2, policy, large.with_width(policy.part_ms if policy else DEFAULT_PART_MS), divided=True)
-    return visits.groupBy("area_id", "id", (F.col("segment") + 1).alias("visit")).agg(
-        F.min("at").alias("enter_ts"), F.max("at").alias("exit_ts"), F.count(F.lit(1)).alias("n_fixes"))
+    ordered = sequence_points(points, gap_seconds=gap_seconds, policy=policy, large=large, beside=("lon_d", "lat_d"))
+    near = {"previous": F.col("gap_s") < gap_seconds, "next": F.col("next_gap_s") < gap_seconds}
+    steps = ordered.select("id", "split", "lon_d", "lat_d", F.col("timestamp").alias("at"), F.col("seq").alias("step"),
+                           *[F.when(near[side], F.col(f"{side}_{c}")).alias(f"{side}_{c}") for side in near for c in ("lon_d", "lat_d")])
+    inside = fix_area_pairs(steps, valid_areas, "lon_d", "lat_d", keep=("id", "split", "lon_d", "lat_d", "at", "step"),
+                            also={"was_inside": ("previous_lon_d", "previous_lat_d"), "stays_inside": ("next_lon_d", "next_lat_d")})
+    turns = F.when(F.col("was_inside") | F.col("stays_inside"), 1).otherwise(2)
+    ends = inside.where("NOT (was_inside AND stays_inside)").select(
+        "area_id", "id", "split", "lon_d", "lat_d", "at", F.col("step").alias("time_ms"), F.col("step").alias("timestamp"), F.explode(F.sequence(F.lit(1), turns)).alias("turn"))
+    in_turn = sequence_points(ends.drop("turn"), ("area_id", "id"), policy=policy, large=large.with_width(policy.part_ms if policy else DEFAULT_PART_MS),
+                              divided=True, beside=("at", "timestamp"))
+    return in_turn.where("seq % 2 = 1").selectExpr(
+        "area_id", "id", "(seq + 1) div 2 AS visit", "at AS enter_ts", "next_at AS exit_ts", "next_timestamp - timestamp + 1 AS n_fixes")
 
 
 def area_trip_flows(sequenced: DataFrame, valid_areas: DataFrame, gap_seconds: int = 300) -> DataFrame:

@@ -119,11 +119,14 @@ def divided_groups(sequenced: DataFrame, keys: tuple[str, ...] | list[str] = ("i
     return LargeGroups(tuple(keys), _small(found, BROADCAST_MAX_ROWS)).with_width(part_ms)
 
 
-def _with_local_order(rows: DataFrame, part_keys: list[str], gap_seconds: int) -> DataFrame:
-    """Position, gaps, break flags and local segment numbers within ``part_keys``."""
+def _with_local_order(rows: DataFrame, part_keys: list[str], gap_seconds: int, beside: tuple[str, ...] = ()) -> DataFrame:
+    """Position, gaps, break flags and local segment numbers within ``part_keys``, and fields of the points before and after."""
     w = Window.partitionBy(*part_keys).orderBy(*ORDER_COLS)
     w_run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     w_all = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    if beside:
+        # Field by field: a struct of them would be made before the shuffle and sent along.
+        rows = rows.withColumns({f"previous_{c}": F.lag(c).over(w) for c in beside} | {f"next_{c}": F.lead(c).over(w) for c in beside})
     return (
         rows.withColumn("__lseq", F.row_number().over(w).cast("bigint"))
         .withColumn("__lgap", F.col("timestamp") - F.lag("timestamp").over(w))
@@ -134,9 +137,9 @@ def _with_local_order(rows: DataFrame, part_keys: list[str], gap_seconds: int) -
     )
 
 
-def _whole_groups(rows: DataFrame, keys: list[str], gap_seconds: int) -> DataFrame:
+def _whole_groups(rows: DataFrame, keys: list[str], gap_seconds: int, beside: tuple[str, ...] = ()) -> DataFrame:
     """Sequencing of groups that fit one task: one exchange on the keys and one sort."""
-    local = _with_local_order(rows.withColumn("part", F.lit(0).cast("bigint")), keys, gap_seconds)
+    local = _with_local_order(rows.withColumn("part", F.lit(0).cast("bigint")), keys, gap_seconds, beside)
     return (
         local.withColumn("seq", F.col("__lseq"))
         .withColumn("gap_s", F.col("__lgap"))
@@ -156,6 +159,7 @@ def sequence_points(
     policy: SplitPolicy | None = None,
     large: LargeGroups | None = None,
     divided: bool = False,
+    beside: tuple[str, ...] = (),
 ) -> DataFrame:
     """Order, gap and segment every group's points.
 
@@ -175,6 +179,10 @@ def sequence_points(
     without a join, and other groups stay where they are instead of being
     shuffled again.
 
+    ``beside`` names fields of which output also has the values of the group's
+    points before and after, as ``previous_<field>`` and ``next_<field>``; null
+    at its ends.
+
     When some group is hot, its rows are sequenced per time part and written
     once to the session's checkpoint folder; the small per-part boundary
     table and the final row values are both read from that copy, so the hot
@@ -184,27 +192,30 @@ def sequence_points(
     keys = list(keys)
     large = large or find_large_groups(points, keys, policy)
     if large.rows is None:
-        return mark_split(_whole_groups(points, keys, gap_seconds), False)
+        return mark_split(_whole_groups(points, keys, gap_seconds, beside), False)
 
     if divided:
         ordinary, points = points.where(~F.col("split")), points.where("split")
     else:
         ordinary = points.join(large.rows, large.matching(points), "left_anti")
-    ordinary = _whole_groups(ordinary, keys, gap_seconds)
+    ordinary = _whole_groups(ordinary, keys, gap_seconds, beside)
 
     # Filtered before the widths are added: Spark can do that ahead of earlier aggregations, which then read these groups only.
     points = points.join(large.rows, large.matching(points), "left_semi")
     hot_rows = points.join(large.rows, large.matching(points)).select(
         *[points[c] for c in points.columns], F.floor(F.col("time_ms") / F.col("__width")).cast("bigint").alias("part"))
     ensure_checkpoint_dir(points.sparkSession)
-    local = _with_local_order(hot_rows, keys + ["part"], gap_seconds).checkpoint(eager=True)
-    bounds = _part_boundaries(local, keys, gap_seconds).checkpoint(eager=True)
+    local = _with_local_order(hot_rows, keys + ["part"], gap_seconds, beside).checkpoint(eager=True)
+    bounds = _part_boundaries(local, keys, gap_seconds, beside).checkpoint(eager=True)
     if bounds.count() <= policy.broadcast_max_rows:
         bounds = F.broadcast(bounds)
     on_b = _null_safe_on(local, bounds, [(k, f"__b_{k}") for k in keys] + [("part", "__b_part")])
     j = local.join(bounds, on_b, "inner")
     first = F.col("__lseq") == 1
     segment = F.col("__lseg") + F.col("__seg_base")
+    if beside:
+        ends = {"previous": first, "next": F.col("__lnext").isNull()}
+        j = j.withColumns({f"{side}_{c}": F.when(end, F.col(f"__{side}")[c]).otherwise(F.col(f"{side}_{c}")) for side, end in ends.items() for c in beside})
     split = (
         j.withColumn("seq", F.col("__lseq") + F.col("__seq_off"))
         .withColumn("gap_s", F.when(first, F.col("__first_gap")).otherwise(F.col("__lgap")))
@@ -222,16 +233,18 @@ def sequence_points(
     return mark_split(ordinary.unionByName(split), True)
 
 
-def _part_boundaries(rows: DataFrame, keys: list[str], gap_seconds: int) -> DataFrame:
+def _part_boundaries(rows: DataFrame, keys: list[str], gap_seconds: int, beside: tuple[str, ...] = ()) -> DataFrame:
     """One row per part of a hot group with the offsets that chain parts.
 
     Built from per-part aggregates, so its size is the number of non-empty
     parts, not the number of rows.
     """
+    point = F.struct("__lseq", F.struct(*beside).alias("point"))
     parts = (
         rows.groupBy(*keys, "part")
         .agg(F.count(F.lit(1)).alias("n"), F.min("timestamp").alias("first_ts"),
-             F.max("timestamp").alias("last_ts"), F.sum("__lbrk").alias("n_brk"))
+             F.max("timestamp").alias("last_ts"), F.sum("__lbrk").alias("n_brk"),
+             *([F.min(point).alias("first"), F.max(point).alias("last")] if beside else []))
     )
     wp = Window.partitionBy(*keys).orderBy("part")
     before = wp.rowsBetween(Window.unboundedPreceding, -1)
@@ -259,6 +272,7 @@ def _part_boundaries(rows: DataFrame, keys: list[str], gap_seconds: int) -> Data
         F.col("dev_last").cast("bigint").alias("__dev_last"),
         (F.col("first_gap").isNotNull() & ~F.col("first_brk")).alias("__cont_from"),
         F.coalesce(~F.col("next_brk"), F.lit(False)).alias("__cont_to"),
+        *([F.lag("last.point").over(wp).alias("__previous"), F.lead("first.point").over(wp).alias("__next")] if beside else []),
     )
 
 
