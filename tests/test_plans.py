@@ -33,6 +33,12 @@ def test_trajectories_read_four_columns_and_shuffle_once(spark, sf001):
     assert "EvalPython" not in plan and "PythonUDF" not in plan
 
 
+def test_trips_per_area_shuffle_each_position_once(spark, sf001):
+    plan = fleet.trajectories_per_area(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    below = plan.split("Exchange hashpartitioning", 1)[1]
+    assert "lon_d" in below and "as float" in plan and "as float" not in below
+
+
 def test_split_devices_shuffle_ordinary_rows_once(spark, sf001):
     policy = SplitPolicy(rows_per_part=1000, part_ms=3_600_000)
     trips = build_trajectories(fleet.fixes(spark, sf001), policy=policy)
